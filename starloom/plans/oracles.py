@@ -1,3 +1,593 @@
-"""Reference SQL for some jobs, over the landed tables registered as views under their names."""
+"""Reference SQL for jobs whose result plain SQL can state, over the landed tables as views.
 
-ORACLES: dict[str, str] = {}
+Each statement recomputes a job's result from the flat landed tables with a
+different engine (DuckDB) and a different formulation (window ranks instead
+of aggregates, unnest instead of array folds), so that tests compare two
+independent derivations. Views are named after the landed tables.
+"""
+
+# Shared definitions, prefixed to statements that use them.
+_CUR_ML = """
+cur AS (
+  SELECT * FROM ml_order_records
+  QUALIFY row_number() OVER (PARTITION BY store, id ORDER BY page_seq DESC, position DESC) = 1
+)"""
+
+_CUR_SHP = """
+good AS (
+  SELECT * FROM shopee_order_details WHERE page_error IS NULL OR page_error = ''
+),
+lst AS (SELECT DISTINCT store, order_sn FROM shopee_order_list WHERE order_sn <> ''),
+cur AS (
+  SELECT g.* FROM good g
+  WHERE g.order_sn <> '' AND EXISTS (SELECT 1 FROM lst WHERE lst.store = g.store AND lst.order_sn = g.order_sn)
+  QUALIFY row_number() OVER (PARTITION BY g.store, g.order_sn ORDER BY g.page_seq DESC, g.position DESC) = 1
+),
+esc AS (
+  SELECT * FROM shopee_escrow WHERE error IS NULL OR error = ''
+  QUALIFY row_number() OVER (PARTITION BY store, order_sn
+                             ORDER BY landed_at DESC, order_income.commission_fee DESC NULLS LAST,
+                                      order_income.buyer_total_amount DESC NULLS LAST,
+                                      order_income.seller_transaction_fee DESC NULLS LAST,
+                                      order_income.service_fee DESC NULLS LAST,
+                                      order_income.actual_shipping_fee DESC NULLS LAST,
+                                      order_income.fbs_fee DESC NULLS LAST,
+                                      order_income.order_ams_commission_fee DESC NULLS LAST,
+                                      buyer_payment_info.buyer_total_amount DESC NULLS LAST) = 1
+)"""
+
+_SHIP = """
+ship AS (
+  SELECT store, shipment_id,
+         CASE WHEN list_cost > 0 THEN list_cost ELSE coalesce(base_cost, 0) END AS cost
+  FROM ml_shipments WHERE http_status = 200
+  QUALIFY row_number() OVER (PARTITION BY store, shipment_id ORDER BY landed_at DESC,
+          CASE WHEN list_cost > 0 THEN list_cost ELSE coalesce(base_cost, 0) END DESC) = 1
+)"""
+
+_ML_ID = "CASE WHEN buyer.id IS NULL OR buyer.id IN ('', '0') THEN 0 ELSE try_cast(buyer.id AS BIGINT) END"
+_SHP_ID = "CASE WHEN buyer_user_id IS NULL OR buyer_user_id IN ('', '0') THEN 0 ELSE try_cast(buyer_user_id AS BIGINT) END"
+_UNKNOWN = "'CLIENTE NÃO INFORMADO'"
+
+# White space at the edges of text, as str.strip() sees it.
+_WS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{0b}]"
+
+
+def _norm(col: str) -> str:
+    stripped = f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"regexp_replace({stripped}, '\\.0$', '')"
+
+
+def _cut(col: str, n: int) -> str:
+    return f"CASE WHEN {col} IS NULL OR {col} = '' THEN '' ELSE substr({col}, 1, {n}) END"
+
+
+ML_ORDERS_TO_STAR = f"""
+WITH {_CUR_ML}
+SELECT store, id AS order_id, {_ML_ID} AS customer_id, 1 AS channel_id,
+       CASE WHEN regexp_full_match(date_created,
+            '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?([+-][0-9]{{2}}:[0-9]{{2}})?)?')
+            THEN try_cast(date_created AS TIMESTAMPTZ) END AS created_at,
+       status,
+       round(coalesce(total_amount, 0), 2)::DECIMAL(18,2) AS goods_amount,
+       round(coalesce(paid_amount, 0), 2)::DECIMAL(18,2) AS buyer_paid,
+       'MERCADO LIVRE' AS origin
+FROM cur
+"""
+
+ML_CUSTOMERS = f"""
+WITH {_CUR_ML}
+SELECT store, id AS order_id, {_ML_ID} AS customer_id,
+       substr(CASE WHEN buyer.nickname IS NULL OR buyer.nickname = '' THEN {_UNKNOWN} ELSE buyer.nickname END, 1, 100)
+         AS nickname,
+       '' AS full_name
+FROM cur
+"""
+
+ML_ITEMS = f"""
+WITH {_CUR_ML},
+lines AS (SELECT store, id, generate_subscripts(order_items, 1) - 1 AS line_pos, unnest(order_items) AS l FROM cur)
+SELECT store, id AS order_id, line_pos::INT AS line_pos, coalesce(l.item.id, '') AS listing_id,
+       (CASE WHEN l.quantity IS NULL OR l.quantity = 0 THEN 1 ELSE trunc(l.quantity) END)::INT AS quantity,
+       round(coalesce(l.unit_price, 0), 2)::DECIMAL(18,2) AS unit_price
+FROM lines
+"""
+
+ML_LISTINGS = f"""
+WITH {_CUR_ML},
+lines AS (SELECT store, id, generate_subscripts(order_items, 1) - 1 AS line_pos, unnest(order_items) AS l FROM cur)
+SELECT store, id AS order_id, line_pos::INT AS line_pos, coalesce(l.item.id, '') AS listing_id, 1 AS channel_id,
+       {_cut('l.item.seller_sku', 100)} AS sku, {_cut('l.item.title', 255)} AS title,
+       {_cut('l.item.listing_type_id', 50)} AS listing_type
+FROM lines
+"""
+
+LAST_LISTING = f"""
+WITH {_CUR_ML},
+lines AS (SELECT store, id, page_seq, position, generate_subscripts(order_items, 1) AS line_pos,
+                 unnest(order_items) AS l FROM cur)
+SELECT store, coalesce(l.item.id, '') AS listing_id, 1 AS channel_id,
+       {_cut('l.item.seller_sku', 100)} AS sku, {_cut('l.item.title', 255)} AS title,
+       {_cut('l.item.listing_type_id', 50)} AS listing_type
+FROM lines
+QUALIFY row_number() OVER (PARTITION BY store, coalesce(l.item.id, '')
+                           ORDER BY page_seq DESC, position DESC, line_pos DESC) = 1
+"""
+
+LAST_CUSTOMER = f"""
+WITH {_CUR_ML}
+SELECT store, {_ML_ID} AS customer_id,
+       substr(CASE WHEN buyer.nickname IS NULL OR buyer.nickname = '' THEN {_UNKNOWN} ELSE buyer.nickname END, 1, 100)
+         AS nickname,
+       '' AS full_name
+FROM cur
+QUALIFY row_number() OVER (PARTITION BY store, {_ML_ID} ORDER BY page_seq DESC, position DESC) = 1
+"""
+
+ENRICH_SHIPPING = f"""
+WITH {_CUR_ML}, {_SHIP}
+SELECT c.store, c.id AS order_id, c.shipping.id AS shipping_id,
+       round(coalesce(s.cost, 0), 2)::DECIMAL(18,2) AS shipment_cost, s.cost IS NOT NULL AS matched
+FROM cur c LEFT JOIN ship s ON s.store = c.store AND s.shipment_id = c.shipping.id
+"""
+
+ML_FEE_TOTALS = f"""
+WITH {_CUR_ML},
+fees AS (SELECT store, id, unnest(fee_details) AS f FROM cur),
+comm AS (
+  SELECT store, id, coalesce((SELECT sum(coalesce(x.sale_fee, 0)) FROM unnest(order_items) t(x)), 0) AS amount
+  FROM cur
+),
+decl AS (
+  SELECT c.store, c.id, coalesce(sum(coalesce(f.f.amount, 0)), 0) AS amount
+  FROM cur c LEFT JOIN fees f ON f.store = c.store AND f.id = c.id AND f.f.type IN ('shipping_fee', 'shipping_cost')
+  GROUP BY 1, 2
+),
+other AS (
+  SELECT store, id, CASE WHEN f.type IS NULL OR f.type = '' THEN 'OUTROS' ELSE upper(f.type) END AS fee_type,
+         sum(coalesce(f.amount, 0)) AS amount
+  FROM fees WHERE f.type IS NULL OR f.type NOT IN ('shipping_fee', 'shipping_cost')
+  GROUP BY 1, 2, 3
+)
+SELECT store, id AS order_id, 'commission' AS fee_type, amount::DECIMAL(18,4) AS amount FROM comm
+UNION ALL SELECT store, id, 'declared_shipping', amount::DECIMAL(18,4) FROM decl
+UNION ALL SELECT store, id, fee_type, amount::DECIMAL(18,4) FROM other
+"""
+
+ML_FEES = f"""
+WITH {_CUR_ML}, {_SHIP},
+fees AS (SELECT store, id, unnest(fee_details) AS f FROM cur),
+base AS (
+  SELECT c.store, c.id, c.date_created,
+         coalesce((SELECT sum(coalesce(x.sale_fee, 0)) FROM unnest(c.order_items) t(x)), 0) AS commission,
+         coalesce((SELECT sum(coalesce(y.amount, 0)) FROM unnest(c.fee_details) t(y)
+                   WHERE y.type IN ('shipping_fee', 'shipping_cost')), 0) AS declared,
+         coalesce(s.cost, 0) AS ship
+  FROM cur c LEFT JOIN ship s ON s.store = c.store AND s.shipment_id = c.shipping.id
+),
+other AS (
+  SELECT store, id, CASE WHEN f.type IS NULL OR f.type = '' THEN 'OUTROS' ELSE upper(f.type) END AS category,
+         sum(coalesce(f.amount, 0)) AS amount
+  FROM fees WHERE f.type IS NULL OR f.type NOT IN ('shipping_fee', 'shipping_cost')
+  GROUP BY 1, 2, 3
+),
+computed AS (
+  SELECT store, id, date_created, 'COMISSAO' AS category, commission AS amount FROM base
+  UNION ALL SELECT store, id, date_created, 'FRETE', greatest(declared, ship) FROM base
+),
+rows AS (
+  SELECT store, id, date_created, category, amount FROM computed c
+  WHERE NOT EXISTS (SELECT 1 FROM other o WHERE o.store = c.store AND o.id = c.id AND o.category = c.category)
+  UNION ALL
+  SELECT o.store, o.id, b.date_created, o.category, o.amount FROM other o JOIN base b USING (store, id)
+)
+SELECT store, 'ML-' || id || '-' || category AS fee_id, id AS order_id, 1 AS channel_id,
+       try_strptime(substr(date_created, 1, 10), '%Y-%m-%d')::DATE AS fee_date, category,
+       round(amount, 2)::DECIMAL(18,2) AS amount
+FROM rows WHERE amount <> 0
+"""
+
+SHOPEE_ORDERS_TO_STAR = f"""
+WITH {_CUR_SHP},
+val AS (
+  SELECT store, order_sn,
+         coalesce((SELECT sum((CASE WHEN x.model_quantity_purchased IS NULL OR x.model_quantity_purchased = 0 THEN 1
+                                   ELSE trunc(x.model_quantity_purchased) END)::INT
+                              * coalesce(x.model_discounted_price, 0))
+                   FROM unnest(item_list) t(x)), 0) AS goods
+  FROM cur
+)
+SELECT c.store, c.order_sn AS order_id, {_SHP_ID.replace('buyer_user_id', 'c.buyer_user_id')} AS customer_id,
+       2 AS channel_id,
+       CASE WHEN c.create_time IS NULL OR c.create_time = 0 THEN NULL ELSE to_timestamp(c.create_time) END
+         AS created_at,
+       c.order_status AS status,
+       round(v.goods, 2)::DECIMAL(18,2) AS goods_amount,
+       round(coalesce(nullif(e.buyer_payment_info.buyer_total_amount, 0), nullif(e.order_income.buyer_total_amount, 0),
+                      nullif(CASE WHEN regexp_full_match(trim(c.total_amount), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                                  THEN try_cast(trim(c.total_amount) AS DECIMAL(18,4)) END, 0), 0), 2)::DECIMAL(18,2)
+         AS buyer_paid,
+       'SHOPEE' AS origin
+FROM cur c JOIN val v USING (store, order_sn) LEFT JOIN esc e ON e.store = c.store AND e.order_sn = c.order_sn
+"""
+
+SHOPEE_CUSTOMERS = f"""
+WITH {_CUR_SHP}
+SELECT store, order_sn AS order_id, {_SHP_ID} AS customer_id,
+       substr(CASE WHEN buyer_username IS NULL OR buyer_username = '' THEN {_UNKNOWN} ELSE buyer_username END, 1, 100)
+         AS nickname,
+       '' AS full_name
+FROM cur
+"""
+
+SHOPEE_ITEMS = f"""
+WITH {_CUR_SHP},
+lines AS (SELECT store, order_sn, generate_subscripts(item_list, 1) - 1 AS line_pos, unnest(item_list) AS l FROM cur)
+SELECT store, order_sn AS order_id, line_pos::INT AS line_pos, coalesce(l.item_id, '') AS listing_id,
+       (CASE WHEN l.model_quantity_purchased IS NULL OR l.model_quantity_purchased = 0 THEN 1
+             ELSE trunc(l.model_quantity_purchased) END)::INT AS quantity,
+       round(coalesce(l.model_discounted_price, 0), 2)::DECIMAL(18,2) AS unit_price
+FROM lines
+"""
+
+SHOPEE_LISTINGS = f"""
+WITH {_CUR_SHP},
+lines AS (SELECT store, order_sn, generate_subscripts(item_list, 1) - 1 AS line_pos, unnest(item_list) AS l FROM cur)
+SELECT store, order_sn AS order_id, line_pos::INT AS line_pos, coalesce(l.item_id, '') AS listing_id, 2 AS channel_id,
+       {_cut('l.item_sku', 100)} AS sku, {_cut('l.item_name', 255)} AS title, '' AS listing_type
+FROM lines
+"""
+
+SHOPEE_FEES = f"""
+WITH {_CUR_SHP},
+unp AS (
+  SELECT c.store, c.order_sn, c.create_time, u.category, u.amount
+  FROM cur c JOIN esc e ON e.store = c.store AND e.order_sn = c.order_sn,
+  LATERAL (VALUES ('COMISSAO', e.order_income.commission_fee),
+                  ('TAXA_TRANSACAO', e.order_income.seller_transaction_fee),
+                  ('TAXA_SERVICO', e.order_income.service_fee),
+                  ('FRETE', e.order_income.actual_shipping_fee),
+                  ('CUSTO_FULL', e.order_income.fbs_fee),
+                  ('AFILIADOS', e.order_income.order_ams_commission_fee)) u(category, amount)
+)
+SELECT store, 'SHP-' || order_sn || '-' || category AS fee_id, order_sn AS order_id, 2 AS channel_id,
+       CASE WHEN create_time IS NULL OR create_time = 0 THEN NULL ELSE to_timestamp(create_time)::DATE END AS fee_date,
+       category, round(amount, 2)::DECIMAL(18,2) AS amount
+FROM unp WHERE amount IS NOT NULL AND amount <> 0
+"""
+
+SHOPEE_ORDER_VALUE = f"""
+WITH {_CUR_SHP}
+SELECT store, order_sn,
+       round(coalesce((SELECT sum((CASE WHEN x.model_quantity_purchased IS NULL OR x.model_quantity_purchased = 0
+                                        THEN 1 ELSE trunc(x.model_quantity_purchased) END)::INT
+                                  * coalesce(x.model_discounted_price, 0)) FROM unnest(item_list) t(x)), 0), 2)
+         ::DECIMAL(18,2) AS goods_amount,
+       coalesce(len(item_list), 0)::INT AS n_lines
+FROM cur
+"""
+
+ENRICH_ESCROW = f"""
+WITH {_CUR_SHP}
+SELECT c.store, c.order_sn,
+       e.order_income.commission_fee, e.order_income.seller_transaction_fee, e.order_income.service_fee,
+       e.order_income.actual_shipping_fee, e.order_income.fbs_fee, e.order_income.order_ams_commission_fee,
+       e.order_income.buyer_total_amount, e.buyer_payment_info.buyer_total_amount AS buyer_payment_total,
+       e.order_sn IS NOT NULL AS matched
+FROM cur c LEFT JOIN esc e ON e.store = c.store AND e.order_sn = c.order_sn
+"""
+
+SHOPEE_LISTING_GAPS = """
+WITH lst AS (SELECT store, order_sn, min(landed_at) AS first_listed_at FROM shopee_order_list
+             WHERE order_sn <> '' GROUP BY 1, 2),
+det AS (SELECT store, order_sn, bool_or(page_error IS NULL OR page_error = '') AS any_good
+        FROM shopee_order_details GROUP BY 1, 2)
+SELECT l.store, l.order_sn, CASE WHEN d.order_sn IS NULL THEN 'missing' ELSE 'failed_page' END AS reason,
+       l.first_listed_at
+FROM lst l LEFT JOIN det d USING (store, order_sn)
+WHERE d.order_sn IS NULL OR NOT d.any_good
+"""
+
+MERGE_ORDER_ITEMS = f"""
+WITH ml AS (
+  WITH {_CUR_ML}
+  SELECT store, 1 AS channel_id, id AS order_id, coalesce(l.item.id, '') AS listing_id,
+         (CASE WHEN l.quantity IS NULL OR l.quantity = 0 THEN 1 ELSE trunc(l.quantity) END)::INT AS q,
+         round(coalesce(l.unit_price, 0), 2) AS p
+  FROM (SELECT store, id, unnest(order_items) AS l FROM cur)
+),
+shp AS (
+  WITH {_CUR_SHP}
+  SELECT store, 2 AS channel_id, order_sn AS order_id, coalesce(l.item_id, '') AS listing_id,
+         (CASE WHEN l.model_quantity_purchased IS NULL OR l.model_quantity_purchased = 0 THEN 1
+               ELSE trunc(l.model_quantity_purchased) END)::INT AS q,
+         round(coalesce(l.model_discounted_price, 0), 2) AS p
+  FROM (SELECT store, order_sn, unnest(item_list) AS l FROM cur)
+)
+SELECT store, channel_id, order_id, listing_id, sum(q)::BIGINT AS quantity, max(p)::DECIMAL(18,2) AS unit_price
+FROM (SELECT * FROM ml UNION ALL SELECT * FROM shp)
+GROUP BY 1, 2, 3, 4
+"""
+
+_SHEET_COST = (
+    "CASE WHEN regexp_full_match(replace(regexp_replace(cost, '^{ws}+|{ws}+$', '', 'g'), ',', '.'),"
+    " '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')"
+    " THEN try_cast(replace(regexp_replace(cost, '^{ws}+|{ws}+$', '', 'g'), ',', '.') AS DECIMAL(18,4)) END"
+).format(ws=_WS)
+_JSON_COST = (
+    "CASE WHEN regexp_full_match(regexp_replace(cost, '^{ws}+|{ws}+$', '', 'g'),"
+    " '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')"
+    " THEN try_cast(regexp_replace(cost, '^{ws}+|{ws}+$', '', 'g') AS DECIMAL(18,4)) END"
+).format(ws=_WS)
+
+SCAN_COST_SHEET = f"""
+SELECT store, row_num, {_norm('sku')} AS sku, {_SHEET_COST} AS cost
+FROM cost_lists
+WHERE source = 'sheet' AND sku IS NOT NULL AND {_norm('sku')} <> 'nan' AND {_SHEET_COST} IS NOT NULL
+"""
+
+SCAN_COST_JSON = f"""
+SELECT store, row_num, {_norm('sku')} AS sku, {_JSON_COST} AS cost
+FROM cost_lists
+WHERE source = 'json' AND sku IS NOT NULL AND {_norm('sku')} <> 'nan' AND {_JSON_COST} IS NOT NULL
+"""
+
+LAST_COST = f"""
+SELECT store, {_norm('sku')} AS sku, {_SHEET_COST} AS cost, row_num
+FROM cost_lists
+WHERE source = 'bulk_sheet' AND sku IS NOT NULL AND {_norm('sku')} <> 'nan' AND {_SHEET_COST} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY store, {_norm('sku')} ORDER BY row_num DESC) = 1
+"""
+
+MERGE_COST_SOURCES = f"""
+WITH v AS (
+  SELECT store, row_num, {_norm('sku')} AS sku, {_SHEET_COST} AS cost, 'sheet' AS winning_source, 0 AS r
+  FROM cost_lists WHERE source = 'sheet'
+  UNION ALL
+  SELECT store, row_num, {_norm('sku')}, {_JSON_COST}, 'json', 1 FROM cost_lists WHERE source = 'json'
+)
+SELECT store, sku, cost, winning_source FROM v
+WHERE sku IS NOT NULL AND sku <> 'nan' AND cost IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY store, sku ORDER BY r DESC, row_num DESC) = 1
+"""
+
+VALID_COST_ROWS = f"""
+WITH c AS (
+  SELECT row_num, store, source, sku AS raw_sku, cost AS raw_cost,
+         CASE WHEN source = 'json' THEN {_JSON_COST} ELSE {_SHEET_COST} END AS parsed
+  FROM cost_lists WHERE source IN ('sheet', 'bulk_sheet', 'json')
+)
+SELECT row_num, store, source, raw_sku, raw_cost,
+       CASE WHEN raw_sku IS NULL THEN 'null_sku' WHEN {_norm('raw_sku')} = 'nan' THEN 'nan_sku' ELSE 'bad_cost' END
+         AS reason
+FROM c WHERE raw_sku IS NULL OR {_norm('raw_sku')} = 'nan' OR parsed IS NULL
+"""
+
+SCAN_BILLING_PERIODS = """
+SELECT DISTINCT store, period_key FROM billing_periods WHERE period_key IS NOT NULL AND period_key <> ''
+"""
+
+BILLING_PERIODS_IN_RANGE = """
+WITH cat AS (SELECT DISTINCT store, period_key FROM billing_periods WHERE period_key IS NOT NULL AND period_key <> ''),
+stores AS (SELECT DISTINCT store FROM billing_periods),
+keyed AS (
+  SELECT store, period_key,
+         CASE WHEN regexp_full_match(period_key, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(period_key, '%Y-%m-%d')::DATE END AS period_date
+  FROM cat
+)
+SELECT store, period_key, period_date FROM keyed
+WHERE period_date BETWEEN DATE '2025-01-01' AND DATE '2026-06-01'
+UNION ALL
+SELECT s.store, strftime(m, '%Y-%m-%d') AS period_key, m::DATE AS period_date
+FROM stores s, generate_series(DATE '2025-01-01', DATE '2026-06-01', INTERVAL 1 MONTH) g(m)
+WHERE s.store NOT IN (SELECT store FROM cat)
+"""
+
+_CLASSIFY = """
+CASE
+  WHEN upper(regexp_replace(charge_type, '^{ws}+|{ws}+$', '', 'g')) = 'STORAGE' THEN 'ARMAZENAMENTO_FULL'
+  WHEN upper(regexp_replace(charge_type, '^{ws}+|{ws}+$', '', 'g')) = 'FULFILLMENT' THEN 'COLETA_FULL'
+  WHEN upper(regexp_replace(charge_type, '^{ws}+|{ws}+$', '', 'g')) = 'RETURN' THEN 'DEVOLUCAO'
+  WHEN upper(regexp_replace(charge_type, '^{ws}+|{ws}+$', '', 'g'))
+       IN ('AFFILIATES', 'PADS_AFFILIATES', 'AFFILIATE_PROGRAM', 'PRODUCT_ADS_AFFILIATES') THEN 'CUSTO_AFILIADO'
+  WHEN contains(lower(label), 'full storage') OR contains(lower(label), 'storage')
+    OR contains(lower(label), 'armazenamento') OR contains(lower(label), 'almacenamiento') THEN 'ARMAZENAMENTO_FULL'
+  WHEN contains(lower(label), 'fulfillment') OR contains(lower(label), 'inbound')
+    OR contains(lower(label), 'coleta') THEN 'COLETA_FULL'
+  WHEN contains(lower(label), 'return') OR contains(lower(label), 'devolução')
+    OR contains(lower(label), 'devolucion') OR contains(lower(label), 'devolucao') THEN 'DEVOLUCAO'
+  WHEN contains(lower(label), 'afiliado') OR contains(lower(label), 'affiliate')
+    OR contains(lower(label), 'porcentagem de parceria') THEN 'CUSTO_AFILIADO'
+END""".format(ws=_WS)
+
+_SLOTS = """
+slots AS (
+  SELECT * FROM billing_charges
+  QUALIFY row_number() OVER (PARTITION BY store, page_seq, position ORDER BY landed_at) = 1
+)"""
+
+CLASSIFY_CHARGES = f"""
+WITH {_SLOTS}
+SELECT store, page_seq, position, period_key, {_CLASSIFY} AS cost_type,
+       abs(coalesce(amount, 0))::DECIMAL(18,4) AS amount
+FROM slots WHERE {_CLASSIFY} IS NOT NULL
+"""
+
+MONTHLY_OPERATING_COSTS = f"""
+WITH {_SLOTS},
+sel AS ({BILLING_PERIODS_IN_RANGE}),
+c AS (SELECT s.* FROM slots s JOIN sel USING (store, period_key)),
+has_summary AS (SELECT DISTINCT store, period_key FROM c WHERE source = 'summary'),
+kept AS (
+  SELECT * FROM c WHERE source = 'summary'
+  UNION ALL
+  SELECT * FROM c WHERE source = 'details' AND (store, period_key) NOT IN (SELECT store, period_key FROM has_summary)
+)
+SELECT store, try_strptime(period_key, '%Y-%m-%d')::DATE AS metric_date, cost_type,
+       round(sum(amount), 2)::DECIMAL(18,2) AS amount
+FROM (SELECT store, period_key, {_CLASSIFY} AS cost_type, abs(coalesce(amount, 0)) AS amount FROM kept)
+WHERE cost_type IS NOT NULL
+GROUP BY store, period_key, cost_type
+"""
+
+SCAN_ML_ADS = """
+SELECT store, campaign_id, coalesce(campaign_name, 'Campanha Sem Nome') AS campaign_name
+FROM ad_campaigns WHERE channel_id = 1
+QUALIFY row_number() OVER (PARTITION BY store, campaign_id ORDER BY landed_at DESC, campaign_name DESC NULLS LAST) = 1
+"""
+
+SCAN_SHOPEE_ADS = """
+SELECT store, 'SHP_' || campaign_id AS campaign_id, campaign_id AS source_id,
+       coalesce(campaign_name, 'Campanha_Sem_Nome') AS campaign_name
+FROM ad_campaigns WHERE channel_id = 2 AND campaign_id IS NOT NULL AND campaign_id <> ''
+QUALIFY row_number() OVER (PARTITION BY store, campaign_id ORDER BY landed_at DESC, campaign_name DESC NULLS LAST) = 1
+"""
+
+
+def _first_present(keys: list[str], absent: str) -> str:
+    expr = absent
+    for k in reversed(keys):
+        expr = f"CASE WHEN map_contains(fields, '{k}') THEN fields['{k}'] ELSE {expr} END"
+    return expr
+
+
+def _ml_measures() -> str:
+    return (
+        f"try_cast(trunc(try_cast({_first_present(['impressions', 'prints'], chr(39) + '0' + chr(39))} AS DECIMAL(38,6)))"
+        " AS BIGINT) AS impressions, "
+        f"try_cast(trunc(try_cast({_first_present(['clicks'], chr(39) + '0' + chr(39))} AS DECIMAL(38,6))) AS BIGINT)"
+        " AS clicks, "
+        f"round(try_cast({_first_present(['cost', 'consumed_budget'], chr(39) + '0' + chr(39))} AS DECIMAL(28,6)), 2)"
+        "::DECIMAL(18,2) AS cost, "
+        f"round(try_cast({_first_present(['amount_total', 'amount', 'gmv'], chr(39) + '0' + chr(39))}"
+        " AS DECIMAL(28,6)), 2)::DECIMAL(18,2) AS revenue"
+    )
+
+
+ML_AD_METRICS = f"""
+WITH recs AS (
+  SELECT * FROM ad_metric_records WHERE channel_id = 1
+  QUALIFY row_number() OVER (PARTITION BY store, page_seq, position ORDER BY landed_at) = 1
+),
+names AS ({SCAN_ML_ADS}),
+m AS (
+  SELECT store, page_seq, position, campaign_id,
+         CASE WHEN coalesce(nullif(fields['date'], ''), nullif(fields['day'], '')) IS NOT NULL
+              THEN try_strptime(coalesce(nullif(fields['date'], ''), nullif(fields['day'], '')), '%Y-%m-%d')::DATE
+              ELSE request_to END AS metric_date,
+         {_ml_measures()}
+  FROM recs
+)
+SELECT m.store, m.page_seq, m.position, m.metric_date, m.campaign_id,
+       substr(coalesce(n.campaign_name, 'Campanha Sem Nome'), 1, 255) AS campaign_name,
+       impressions, clicks, cost, revenue
+FROM m LEFT JOIN names n ON n.store = m.store AND n.campaign_id = m.campaign_id
+WHERE m.metric_date IS NOT NULL
+"""
+
+ADS_ACCOUNT_FALLBACK = f"""
+WITH acct AS (
+  SELECT * FROM ad_account_metrics
+  QUALIFY row_number() OVER (PARTITION BY store, request_date, landed_at ORDER BY advertiser_id DESC) = 1
+),
+covered AS (SELECT DISTINCT store, request_to AS request_date FROM ad_metric_records WHERE channel_id = 1),
+q AS (SELECT a.* FROM acct a WHERE NOT EXISTS
+        (SELECT 1 FROM covered c WHERE c.store = a.store AND c.request_date = a.request_date)),
+m AS (
+  SELECT store, request_date, landed_at,
+         CASE WHEN coalesce(nullif(fields['date'], ''), nullif(fields['day'], '')) IS NOT NULL
+              THEN try_strptime(coalesce(nullif(fields['date'], ''), nullif(fields['day'], '')), '%Y-%m-%d')::DATE
+              ELSE request_date END AS metric_date,
+         {_ml_measures()}
+  FROM q
+)
+SELECT store, metric_date, 'CONSOLIDADO' AS campaign_id, 'Custos Gerais da Conta' AS campaign_name,
+       impressions, clicks, cost, revenue
+FROM m WHERE metric_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY store, metric_date ORDER BY landed_at DESC, request_date DESC) = 1
+"""
+
+DAY_SPINE = """
+WITH r AS (SELECT store, min(request_from) AS s, max(request_to) AS e FROM ad_metric_records GROUP BY store)
+SELECT store, d::DATE AS day FROM r, generate_series(s, e, INTERVAL 1 DAY) g(d) WHERE s <= e
+"""
+
+MONTH_SPINE = """
+WITH s AS (SELECT DISTINCT store FROM billing_periods)
+SELECT store, m::DATE AS month_start, strftime(m, '%Y-%m-%d') AS period_key
+FROM s, generate_series(DATE '2025-01-01', DATE '2026-06-01', INTERVAL 1 MONTH) g(m)
+"""
+
+DUPLICATE_LANDING_REPORT = """
+WITH t AS (
+  SELECT 'ml_order_records' AS table_name, store, page_seq, position, id AS id FROM ml_order_records
+  UNION ALL SELECT 'shopee_order_list', store, page_seq, position, order_sn FROM shopee_order_list
+  UNION ALL SELECT 'shopee_order_details', store, page_seq, position, order_sn FROM shopee_order_details
+  UNION ALL SELECT 'ad_metric_records', store, page_seq, position, campaign_id FROM ad_metric_records
+  UNION ALL SELECT 'billing_charges', store, page_seq, position, period_key FROM billing_charges
+),
+ids AS (
+  SELECT table_name, store, id, count(DISTINCT (page_seq, position)) AS n FROM t WHERE id IS NOT NULL GROUP BY ALL
+),
+ids_per AS (SELECT table_name, store, count(*) AS n_ids, count(*) FILTER (WHERE n > 1) AS multi FROM ids GROUP BY ALL)
+SELECT t.table_name, t.store, count(*)::BIGINT AS n_rows, count(DISTINCT (page_seq, position))::BIGINT AS n_slots,
+       (count(*) - count(DISTINCT (page_seq, position)))::BIGINT AS copy_rows,
+       coalesce(any_value(i.n_ids), 0)::BIGINT AS n_ids, coalesce(any_value(i.multi), 0)::BIGINT AS multi_slot_ids
+FROM t LEFT JOIN ids_per i USING (table_name, store)
+GROUP BY t.table_name, t.store
+"""
+
+ORDER_STATUS_HISTORY = """
+WITH r AS (
+  SELECT * FROM ml_order_records
+  QUALIFY row_number() OVER (PARTITION BY store, page_seq, position ORDER BY landed_at) = 1
+),
+f AS (
+  SELECT *, lag(status) OVER (PARTITION BY store, id ORDER BY page_seq, position) AS prev,
+         row_number() OVER (PARTITION BY store, id ORDER BY page_seq, position) AS rn
+  FROM r
+)
+SELECT store, id AS order_id,
+       row_number() OVER (PARTITION BY store, id ORDER BY page_seq, position)::INT AS change_no,
+       status, paid_amount, page_seq, landed_at
+FROM f WHERE rn = 1 OR status IS DISTINCT FROM prev
+"""
+
+ORACLES: dict[str, str] = {
+    "ml_orders_to_star": ML_ORDERS_TO_STAR,
+    "ml_customers": ML_CUSTOMERS,
+    "ml_items": ML_ITEMS,
+    "ml_listings": ML_LISTINGS,
+    "last_listing": LAST_LISTING,
+    "last_customer": LAST_CUSTOMER,
+    "enrich_shipping": ENRICH_SHIPPING,
+    "ml_fee_totals": ML_FEE_TOTALS,
+    "ml_fees": ML_FEES,
+    "shopee_orders_to_star": SHOPEE_ORDERS_TO_STAR,
+    "shopee_customers": SHOPEE_CUSTOMERS,
+    "shopee_items": SHOPEE_ITEMS,
+    "shopee_listings": SHOPEE_LISTINGS,
+    "shopee_fees": SHOPEE_FEES,
+    "shopee_order_value": SHOPEE_ORDER_VALUE,
+    "enrich_escrow": ENRICH_ESCROW,
+    "shopee_listing_gaps": SHOPEE_LISTING_GAPS,
+    "merge_order_items": MERGE_ORDER_ITEMS,
+    "scan_cost_sheet": SCAN_COST_SHEET,
+    "scan_cost_json": SCAN_COST_JSON,
+    "last_cost": LAST_COST,
+    "merge_cost_sources": MERGE_COST_SOURCES,
+    "valid_cost_rows": VALID_COST_ROWS,
+    "scan_billing_periods": SCAN_BILLING_PERIODS,
+    "billing_periods_in_range": BILLING_PERIODS_IN_RANGE,
+    "classify_charges": CLASSIFY_CHARGES,
+    "monthly_operating_costs": MONTHLY_OPERATING_COSTS,
+    "scan_ml_ads": SCAN_ML_ADS,
+    "scan_shopee_ads": SCAN_SHOPEE_ADS,
+    "ml_ad_metrics": ML_AD_METRICS,
+    "ads_account_fallback": ADS_ACCOUNT_FALLBACK,
+    "day_spine": DAY_SPINE,
+    "month_spine": MONTH_SPINE,
+    "duplicate_landing_report": DUPLICATE_LANDING_REPORT,
+    "order_status_history": ORDER_STATUS_HISTORY,
+}

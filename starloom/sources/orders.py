@@ -126,7 +126,25 @@ def shopee_listing_gaps(order_list: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+SETTLEMENT_ORDER = [
+    "commission_fee",
+    "buyer_total_amount",
+    "seller_transaction_fee",
+    "service_fee",
+    "actual_shipping_fee",
+    "fbs_fee",
+    "order_ams_commission_fee",
+]
+
+
 def current_settlements(escrow: DataFrame) -> DataFrame:
     """Per (store, order_sn), the good settlement landed last (then the greatest commission)."""
     good = escrow.filter(is_good_page("error"))
-    return latest_per_key(good, ["store", "order_sn"], ["landed_at", F.col("order_income.commission_fee")])
+    # Ties beyond the commission are broken by the remaining amounts, greater first and nulls last,
+    # so the choice never depends on file order.
+    tie_breaks = [F.col(f"order_income.{f}") for f in SETTLEMENT_ORDER]
+    return latest_per_key(
+        good,
+        ["store", "order_sn"],
+        ["landed_at", *tie_breaks, F.col("buyer_payment_info.buyer_total_amount")],
+    )
