@@ -70,7 +70,7 @@ def _replace_table(txn: Txn, table: str, rows: DataFrame, parents: DataFrame, st
 def commit(txn: Txn, audit_tables: list[str]) -> LoadReport:
     """Audit the transaction's view of the tables, then publish all its versions together."""
     report = LoadReport()
-    if not any(txn.staged.values()):
+    if not any(txn.staged.values()) and not txn.marks:
         return report
     if audit_tables:
         report.audit = check_before_publish({t: txn.read(t) for t in audit_tables})

@@ -111,10 +111,14 @@ class Warehouse:
         metrics = obs.get
         return Staged(table, version, sorted(touched), sorted(metrics["stores"]), int(metrics["rows"]))
 
-    def publish(self, staged: list[Staged]) -> int:
-        """Make the staged versions visible together; returns the manifest sequence number."""
+    def publish(self, staged: list[Staged], marks: dict[str, str] | None = None) -> int:
+        """Make the staged versions (and marks) visible together; returns the manifest sequence number.
+
+        A mark is a named value published atomically with the data, such as
+        the last micro-batch a stream committed.
+        """
         self._load_manifest()
-        entries = {}
+        entries = {(f"mark:{k}", ALL_STORES): v for k, v in (marks or {}).items()}
         for s in staged:
             written = set(s.written)
             for store in s.touched:
@@ -127,6 +131,9 @@ class Warehouse:
         self._seq = seq
         return seq
 
+    def mark(self, name: str) -> str | None:
+        return self.versions().get((f"mark:{name}", ALL_STORES))
+
     def begin(self) -> "Txn":
         return Txn(self)
 
@@ -138,6 +145,7 @@ class Txn:
     wh: Warehouse
     staged: dict[str, list[Staged]] = field(default_factory=dict)
     overlay: Versions = field(default_factory=dict)
+    marks: dict[str, str] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -177,7 +185,7 @@ class Txn:
         return out
 
     def publish(self) -> int:
-        return self.wh.publish(self.final_staged())
+        return self.wh.publish(self.final_staged(), self.marks)
 
     def child(self) -> "Txn":
         """A nested transaction that sees this one's versions; ``absorb`` it only when it succeeded."""

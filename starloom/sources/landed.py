@@ -87,3 +87,16 @@ class Landed:
 
     def after(self, cut) -> "Landed":
         return Landed(self.spark, self.tables_dir, cut, self.until)
+
+
+class BatchLanded(Landed):
+    """Landed tables where some tables are given DataFrames (a micro-batch), the rest read whole."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, batches: dict[str, DataFrame]):
+        super().__init__(spark, tables_dir)
+        self.batches = batches
+
+    def table(self, name: str) -> DataFrame:
+        if name in self.batches:
+            return self.batches[name]
+        return super().table(name)
