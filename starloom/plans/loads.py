@@ -57,14 +57,16 @@ def batch_stores(batch: DataFrame) -> list[str]:
     return sorted(r["store"] for r in batch.select("store").distinct().collect())
 
 
-def _upsert_table(txn: Txn, table: str, batch: DataFrame, stores: list[str]) -> None:
-    stored = txn.read(table, stores)
-    txn.stage(table, upsert(stored, batch, STAR_KEYS[table], UPDATABLE[table]), stores)
+def _upserted(txn: Txn, table: str, batch: DataFrame, stores: list[str]) -> DataFrame:
+    return upsert(txn.read(table, stores), batch, STAR_KEYS[table], UPDATABLE[table])
+
 
+def _replaced(txn: Txn, table: str, rows: DataFrame, parents: DataFrame, stores: list[str]) -> DataFrame:
+    return replace_children(txn.read(table, stores), rows, parents, ["store", "channel_id", "order_id"])
 
-def _replace_table(txn: Txn, table: str, rows: DataFrame, parents: DataFrame, stores: list[str]) -> None:
-    stored = txn.read(table, stores)
-    txn.stage(table, replace_children(stored, rows, parents, ["store", "channel_id", "order_id"]), stores)
+
+def _upsert_table(txn: Txn, table: str, batch: DataFrame, stores: list[str]) -> None:
+    txn.stage(table, _upserted(txn, table, batch, stores), stores)
 
 
 def commit(txn: Txn, audit_tables: list[str]) -> LoadReport:
@@ -76,7 +78,7 @@ def commit(txn: Txn, audit_tables: list[str]) -> LoadReport:
         report.audit = check_before_publish({t: txn.read(t) for t in audit_tables})
         for r in report.audit:
             if r["violations"]:
-                log.warning("audit %s.%s: %d", r["table_name"], r["rule"], r["violations"])
+                log.info("audit %s.%s: %d", r["table_name"], r["rule"], r["violations"])
     report.seq = txn.publish()
     return report
 
@@ -90,11 +92,15 @@ def stage_channel(txn: Txn, spec: ChannelSpec, landed: Landed) -> list[str]:
             return []
         bundle = orders_to_star(spec, prepared)
         parents = bundle.sales_orders.select("store", "channel_id", "order_id")
-        _upsert_table(txn, "customers", bundle.customers, stores)
-        _upsert_table(txn, "listings", bundle.listings, stores)
-        _upsert_table(txn, "sales_orders", bundle.sales_orders, stores)
-        _replace_table(txn, "order_items", bundle.order_items, parents, stores)
-        _replace_table(txn, "order_fees", bundle.order_fees, parents, stores)
+        txn.stage_all(
+            {
+                "customers": (_upserted(txn, "customers", bundle.customers, stores), stores),
+                "listings": (_upserted(txn, "listings", bundle.listings, stores), stores),
+                "sales_orders": (_upserted(txn, "sales_orders", bundle.sales_orders, stores), stores),
+                "order_items": (_replaced(txn, "order_items", bundle.order_items, parents, stores), stores),
+                "order_fees": (_replaced(txn, "order_fees", bundle.order_fees, parents, stores), stores),
+            }
+        )
         return stores
     finally:
         prepared.unpersist()

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -161,11 +162,29 @@ class Txn:
 
     def stage(self, table: str, rows: DataFrame, touched: list[str]) -> Staged:
         s = self.wh.write_version(table, rows, touched)
-        self.staged.setdefault(table, []).append(s)
+        self._record(s)
+        return s
+
+    def stage_all(self, items: dict[str, tuple[DataFrame, list[str]]]) -> list[Staged]:
+        """Stage several independent tables at once: their writes run as concurrent Spark jobs.
+
+        Each table's new rows must not read another table staged in the same
+        call (they would not see each other's versions).
+        """
+        if len(items) <= 1:
+            return [self.stage(t, rows, touched) for t, (rows, touched) in items.items()]
+        with ThreadPoolExecutor(max_workers=len(items)) as pool:
+            futures = {t: pool.submit(self.wh.write_version, t, rows, touched) for t, (rows, touched) in items.items()}
+            written = {t: f.result() for t, f in futures.items()}
+        for t, s in written.items():
+            self._record(s)
+        return list(written.values())
+
+    def _record(self, s: Staged) -> None:
+        self.staged.setdefault(s.table, []).append(s)
         written = set(s.written)
         for store in s.touched:
-            self.overlay[(table, store)] = s.version if store in written else None
-        return s
+            self.overlay[(s.table, store)] = s.version if store in written else None
 
     def final_staged(self) -> list[Staged]:
         """The last staged version per table and store (earlier ones are superseded)."""

@@ -16,12 +16,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Private folders of local sessions started without a shared folder, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "starloom") -> SparkSession:
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "starloom", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session with the settings the library expects (tests, benchmarks)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -55,14 +62,16 @@ def shared_root(spark: SparkSession) -> str:
     a private folder (and the setting is filled in); a cluster session fails,
     because a machine-local folder is not visible to its executors.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
     if root:
         return root.rstrip("/")
+    if _LOCAL_ROOTS.get(sc.applicationId):
+        return _LOCAL_ROOTS[sc.applicationId]
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running loads on a cluster")
     root = tempfile.mkdtemp(prefix="starloom-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    _LOCAL_ROOTS[sc.applicationId] = root
     return root
 
 
