@@ -18,6 +18,8 @@ own transaction and commit it.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
@@ -57,16 +59,16 @@ def batch_stores(batch: DataFrame) -> list[str]:
     return sorted(r["store"] for r in batch.select("store").distinct().collect())
 
 
-def _upserted(txn: Txn, table: str, batch: DataFrame, stores: list[str]) -> DataFrame:
+def upserted_rows(txn: Txn, table: str, batch: DataFrame, stores: list[str]) -> DataFrame:
     return upsert(txn.read(table, stores), batch, STAR_KEYS[table], UPDATABLE[table])
 
 
-def _replaced(txn: Txn, table: str, rows: DataFrame, parents: DataFrame, stores: list[str]) -> DataFrame:
+def replaced_rows(txn: Txn, table: str, rows: DataFrame, parents: DataFrame, stores: list[str]) -> DataFrame:
     return replace_children(txn.read(table, stores), rows, parents, ["store", "channel_id", "order_id"])
 
 
 def _upsert_table(txn: Txn, table: str, batch: DataFrame, stores: list[str]) -> None:
-    txn.stage(table, _upserted(txn, table, batch, stores), stores)
+    txn.stage(table, upserted_rows(txn, table, batch, stores), stores)
 
 
 def commit(txn: Txn, audit_tables: list[str]) -> LoadReport:
@@ -83,27 +85,96 @@ def commit(txn: Txn, audit_tables: list[str]) -> LoadReport:
     return report
 
 
-def stage_channel(txn: Txn, spec: ChannelSpec, landed: Landed) -> list[str]:
-    """Stage one channel's five order tables; returns the stores it touched."""
-    prepared = spec.prepare(landed).persist()
+def run_concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent driver-side steps (each submitting Spark jobs) at the same time."""
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
+@dataclass
+class Prepared:
+    """A channel's prepared current orders, cached, with the stores they touch."""
+
+    spec: ChannelSpec
+    rows: DataFrame
+    stores: list[str]
+
+    def release(self) -> None:
+        self.rows.unpersist()
+
+
+def prepare_channels(specs: list[ChannelSpec], landed: Landed, skip_failed: bool = False) -> list[Prepared]:
+    """Prepare and cache each channel's orders concurrently; a failed channel is skipped when asked."""
+
+    def prep(spec: ChannelSpec):
+        rows = spec.prepare(landed).persist()
+        try:
+            return Prepared(spec, rows, batch_stores(rows))
+        except Exception:
+            rows.unpersist()
+            if not skip_failed:
+                raise
+            log.exception("channel %s failed to load; the others go on", spec.name)
+            return None
+
+    done = run_concurrently({s.name: (lambda s=s: prep(s)) for s in specs})
+    return [p for p in (done[s.name] for s in specs) if p is not None and p.stores]
+
+
+def order_table_rows(txn: Txn, prepared: list[Prepared]) -> dict[str, tuple[DataFrame, list[str]]]:
+    """The next content of the five order tables for the channels' batches, in channel order.
+
+    Channel batches combine by upserting later channels into earlier ones,
+    which equals loading them one after the other (customer and listing keys
+    are shared across channels; order keys carry the channel).
+    """
+    if not prepared:
+        return {}
+    stores = sorted({s for p in prepared for s in p.stores})
+    bundles = [orders_to_star(p.spec, p.rows) for p in prepared]
+
+    def combined(table: str, attr: str) -> DataFrame:
+        frames = [getattr(b, attr) for b in bundles]
+        out = frames[0]
+        for f in frames[1:]:
+            out = upsert(out, f, STAR_KEYS[table], UPDATABLE[table])
+        return out
+
+    def stacked(attr: str) -> DataFrame:
+        frames = [getattr(b, attr) for b in bundles]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    orders = stacked("sales_orders")
+    parents = orders.select("store", "channel_id", "order_id")
+    return {
+        "customers": (upserted_rows(txn, "customers", combined("customers", "customers"), stores), stores),
+        "listings": (upserted_rows(txn, "listings", combined("listings", "listings"), stores), stores),
+        "sales_orders": (upserted_rows(txn, "sales_orders", orders, stores), stores),
+        "order_items": (replaced_rows(txn, "order_items", stacked("order_items"), parents, stores), stores),
+        "order_fees": (replaced_rows(txn, "order_fees", stacked("order_fees"), parents, stores), stores),
+    }
+
+
+def stage_channels(txn: Txn, specs: list[ChannelSpec], landed: Landed) -> list[str]:
+    """Stage the five order tables for several channels at once; returns the stores touched."""
+    prepared = prepare_channels(specs, landed)
     try:
-        stores = batch_stores(prepared)
-        if not stores:
-            return []
-        bundle = orders_to_star(spec, prepared)
-        parents = bundle.sales_orders.select("store", "channel_id", "order_id")
-        txn.stage_all(
-            {
-                "customers": (_upserted(txn, "customers", bundle.customers, stores), stores),
-                "listings": (_upserted(txn, "listings", bundle.listings, stores), stores),
-                "sales_orders": (_upserted(txn, "sales_orders", bundle.sales_orders, stores), stores),
-                "order_items": (_replaced(txn, "order_items", bundle.order_items, parents, stores), stores),
-                "order_fees": (_replaced(txn, "order_fees", bundle.order_fees, parents, stores), stores),
-            }
-        )
-        return stores
+        txn.stage_all(order_table_rows(txn, prepared))
+        return sorted({s for p in prepared for s in p.stores})
     finally:
-        prepared.unpersist()
+        for p in prepared:
+            p.release()
+
+
+def stage_channel(txn: Txn, spec: ChannelSpec, landed: Landed) -> list[str]:
+    """Stage one channel's five order tables; returns the stores it touched."""
+    return stage_channels(txn, [spec], landed)
 
 
 def load_channel(wh: Warehouse, spec: ChannelSpec, landed: Landed) -> LoadReport:
