@@ -202,16 +202,42 @@ def top_skus_by_month(spark: SparkSession, tables_dir: str, k: int = TOP_SKUS) -
     return ranked.select("store", "month", F.col("rank").cast("int").alias("rank"), "sku", "quantity", "n_orders")
 
 
-def approx_distinct_buyers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact orders and a HyperLogLog estimate of identified buyers per store, channel and month.
-
-    The sketch merges map-side, so a month's buyers never gather in one task.
+def approx_distinct_buyers(
+    spark: SparkSession, tables_dir: str, rsd: float = 0.01, exact_below: int = 200
+) -> DataFrame:
+    """Exact orders and the number of identified buyers per store, channel and month.
+
+    A HyperLogLog sketch (merged map-side) estimates every group. Groups whose
+    estimate is below ``exact_below`` are then counted exactly from distinct
+    (group, buyer) pairs, which the aggregate also reduces map-side, so a
+    small group is exact and no group's buyers gather in one task.
     """
-    orders = sales_orders_view(_landed(spark, tables_dir)).filter(F.col("created_at").isNotNull())
-    buyer = F.when(F.col("customer_id") != 0, F.col("customer_id"))
-    return orders.groupBy("store", "channel_id", utc_month("created_at").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.approx_count_distinct(buyer, rsd).cast("double").alias("buyers"),
+    groups = ["store", "channel_id", "month"]
+    orders = (
+        sales_orders_view(_landed(spark, tables_dir))
+        .filter(F.col("created_at").isNotNull())
+        .select("store", "channel_id", utc_month("created_at").alias("month"),
+                F.when(F.col("customer_id") != 0, F.col("customer_id")).alias("buyer"))
+    )
+    est = orders.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n_orders"), F.approx_count_distinct("buyer", rsd).alias("estimate")
+    )
+    small = est.filter(F.col("estimate") < exact_below).select(*groups)
+    exact = (
+        orders.filter(F.col("buyer").isNotNull())
+        .join(small, groups, "left_semi")
+        .select(*groups, "buyer")
+        .distinct()
+        .groupBy(*groups)
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return est.join(exact, groups, "left").select(
+        *groups,
+        "n_orders",
+        F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
+        .otherwise(F.col("estimate"))
+        .cast("double")
+        .alias("buyers"),
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -106,4 +105,3 @@ def test_timestamps_round_trip(spark, data_root):
     a = ml_order_headers(L).select("store", "order_id", F.unix_micros("created_at").alias("t"))
     b = wh.read("sales_orders").select("store", "order_id", F.unix_micros("created_at").alias("t"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    assert isinstance(dt.datetime.now(), dt.datetime)
