@@ -29,11 +29,18 @@ def _landed(spark: SparkSession, tables_dir: str) -> Landed:
 
 # -- shared views -----------------------------------------------------------
 def ml_current(landed: Landed) -> DataFrame:
-    return src.ml_current_records(landed.table("ml_order_records"))
+    """Current ML records (last arrival per order); computed once per ``landed`` when it shares results."""
+    return landed.shared_result(
+        "ml_current", lambda: src.ml_current_records(landed.table("ml_order_records"))
+    )
 
 
 def shopee_current(landed: Landed) -> DataFrame:
-    return src.shopee_listed_current(landed.table("shopee_order_details"), landed.whole("shopee_order_list"))
+    """Current listed Shopee details; computed once per ``landed`` when it shares results."""
+    return landed.shared_result(
+        "shopee_current",
+        lambda: src.shopee_listed_current(landed.table("shopee_order_details"), landed.whole("shopee_order_list")),
+    )
 
 
 def ml_order_headers(landed: Landed) -> DataFrame:

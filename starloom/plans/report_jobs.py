@@ -27,9 +27,16 @@ from starloom.sources.landed import Landed
 TOP_SKUS = 10
 
 
-def _landed(spark: SparkSession, tables_dir: str) -> Landed:
+def _landed(spark: SparkSession, tables_dir: str, share: bool = False) -> Landed:
+    """Landed tables for a report.
+
+    Report branches read the current orders with different columns, so each
+    scans and shuffles only its own columns; together they move about one
+    wide copy. Materializing the current orders once (``share=True``) adds
+    a full write and read and was slower when measured, so it is opt-in.
+    """
     ensure_utc(spark)
-    return Landed(spark, tables_dir)
+    return Landed(spark, tables_dir, share=share)
 
 
 def costed_products_view(L: Landed) -> DataFrame:

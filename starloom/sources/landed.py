@@ -63,11 +63,34 @@ class Landed:
     before a cut is one load, everything at or after it the next.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, since=None, until=None):
+    def __init__(self, spark: SparkSession, tables_dir: str, since=None, until=None, share: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
         self.since = since
         self.until = until
+        self.share = share
+        self._shared: dict[str, DataFrame] = {}
+
+    def shared_result(self, name: str, build) -> DataFrame:
+        """``build()``, or with sharing on, its result written once as a table and read back.
+
+        A job that derives several outputs from the same intermediate (the
+        current orders) would otherwise recompute it per output, because
+        each branch prunes different columns and Spark cannot reuse the
+        shuffle. The table goes to a fresh folder under the shared root, is
+        written in one job, and cuts the lineage; each branch then reads
+        only the columns it needs.
+        """
+        if not self.share:
+            return build()
+        if name not in self._shared:
+            from starloom.session import fresh_dir
+
+            df = build()
+            path = fresh_dir(self.spark, f"shared-{name}")
+            df.write.mode("errorifexists").parquet(path)
+            self._shared[name] = self.spark.read.schema(df.schema).parquet(path)
+        return self._shared[name]
 
     def whole(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.tables_dir, name)
@@ -83,10 +106,10 @@ class Landed:
         return df
 
     def before(self, cut) -> "Landed":
-        return Landed(self.spark, self.tables_dir, self.since, cut)
+        return Landed(self.spark, self.tables_dir, self.since, cut, self.share)
 
     def after(self, cut) -> "Landed":
-        return Landed(self.spark, self.tables_dir, cut, self.until)
+        return Landed(self.spark, self.tables_dir, cut, self.until, self.share)
 
 
 class BatchLanded(Landed):
