@@ -83,8 +83,8 @@ def shopee_order_value(current: DataFrame) -> DataFrame:
         "store",
         "order_sn",
         money(goods_value(F.col("item_list"))).alias("goods_amount"),
-        F.coalesce(F.size("item_list"), F.lit(0)).cast("int").alias("n_lines"),
-    ).withColumn("n_lines", F.greatest(F.col("n_lines"), F.lit(0)))
+        F.coalesce(F.array_size("item_list"), F.lit(0)).cast("int").alias("n_lines"),
+    )
 
 
 def shopee_orders(current_with_settlement: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from starloom.session import ensure_utc, fresh_dir
 from starloom.sources import orders as src
 from starloom.sources.landed import Landed
 
+log = logging.getLogger(__name__)
+
 
 def _landed(spark: SparkSession, tables_dir: str) -> Landed:
     ensure_utc(spark)
@@ -202,7 +206,15 @@ def shopee_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shopee_orders_to_star(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load Shopee orders into a fresh warehouse's five order tables; returns the orders table."""
+    """Load Shopee orders into a fresh warehouse's five order tables; returns the orders table.
+
+    Listed ids that have no usable detail are counted and logged, since the
+    load keeps only listed orders with a good detail page.
+    """
+    L = _landed(spark, tables_dir)
+    gaps = src.shopee_listing_gaps(L.whole("shopee_order_list"), L.table("shopee_order_details"))
+    for r in gaps.groupBy("reason").count().collect():
+        log.warning("%d listed Shopee orders without a usable detail (%s)", r["count"], r["reason"])
     return _star_load(spark, tables_dir, SHOPEE).select(
         "store", "order_id", "customer_id", "channel_id", "created_at", "status", "goods_amount", "buyer_paid",
         "origin",

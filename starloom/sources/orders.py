@@ -43,16 +43,16 @@ def scan_ml_orders(records: DataFrame, date_from=None, date_to=None) -> DataFram
         F.col("buyer.id").alias("buyer_id"),
         F.col("buyer.nickname").alias("nickname"),
         F.col("shipping.id").alias("shipping_id"),
-        F.coalesce(F.size("order_items"), F.lit(-1)).alias("_ni"),
-        F.coalesce(F.size("fee_details"), F.lit(-1)).alias("_nf"),
-    ).select(
-        "store", "order_id", "page_seq", "position", "date_created", "status", "total_amount",
-        "paid_amount", "buyer_id", "nickname", "shipping_id",
-        F.greatest(F.col("_ni"), F.lit(0)).cast("int").alias("n_items"),
-        F.greatest(F.col("_nf"), F.lit(0)).cast("int").alias("n_fees"),
+        _count_of("order_items").alias("n_items"),
+        _count_of("fee_details").alias("n_fees"),
     )
 
 
+def _count_of(array_col: str) -> F.Column:
+    """Elements of an array column, 0 when it is null."""
+    return F.coalesce(F.array_size(array_col), F.lit(0)).cast("int")
+
+
 def is_good_page(error_col: str) -> F.Column:
     e = F.col(error_col)
     return e.isNull() | (e == "")
@@ -76,8 +76,8 @@ def scan_shopee_orders(details: DataFrame, time_from: int | None = None, time_to
     return cur.select(
         "store", "order_sn", "page_seq", "position", "create_time", "order_status", "total_amount",
         "buyer_user_id",
-        F.coalesce(F.size("item_list"), F.lit(0)).cast("int").alias("n_items"),
-    ).withColumn("n_items", F.greatest(F.col("n_items"), F.lit(0)))
+        _count_of("item_list").alias("n_items"),
+    )
 
 
 def listed_ids(order_list: DataFrame) -> DataFrame:
