@@ -277,3 +277,14 @@ def load_operating_costs(wh: Warehouse, rows: DataFrame) -> LoadReport:
     report = commit(txn, [])
     report.extra["totals"] = totals
     return report
+
+
+def create_star_schema(wh: Warehouse, specs: list[ChannelSpec]) -> LoadReport:
+    """Start a warehouse: publish the channel dimension from the specs.
+
+    The other eight tables need no creation step: a table with no published
+    version reads as an empty DataFrame of its declared schema.
+    """
+    txn = wh.begin()
+    stage_channels_table(txn, specs)
+    return commit(txn, [])
