@@ -1,4 +1,7 @@
-"""Build small landed tables in a temporary folder, as the jobs read them."""
+"""Build small landed tables in a temporary folder, as the jobs read them.
+
+Every order, buyer, shipment and settlement built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import calendars
 from starloom.plans import ads_jobs, billing_jobs, incremental_jobs, order_jobs, product_jobs
-from tests.landed import T0, escrow, fee, listed, ml_line, ml_order, shopee_detail, shopee_item, write_tables
+from tests.landed import T0, escrow, fee, listed, ml_line, ml_order, shopee_detail, write_tables
 
 
 def test_quantity_zero_counts_one_and_paid_falls_through(spark):
