@@ -591,3 +591,289 @@ ORACLES: dict[str, str] = {
     "duplicate_landing_report": DUPLICATE_LANDING_REPORT,
     "order_status_history": ORDER_STATUS_HISTORY,
 }
+
+# -- further statements ---------------------------------------------------------------------------
+
+_ORDERS = f"""
+orders AS (
+  SELECT * FROM ({ML_ORDERS_TO_STAR})
+  UNION ALL
+  SELECT * FROM ({SHOPEE_ORDERS_TO_STAR})
+)"""
+
+UNION_CHANNELS = f"""
+WITH {_ORDERS}
+SELECT store, order_id, channel_id, customer_id, created_at, status, goods_amount, buyer_paid, origin FROM orders
+"""
+
+CHANNEL_CURSOR = f"""
+WITH {_ORDERS},
+d AS (SELECT * FROM orders WHERE created_at IS NOT NULL),
+per AS (
+  SELECT store, channel_id, max(created_at) AS last_created FROM d GROUP BY 1, 2
+  UNION ALL
+  SELECT store, NULL::INT, max(created_at) FROM d GROUP BY 1
+)
+SELECT store, channel_id, last_created,
+       strftime(last_created AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || '.000-00:00' AS cursor
+FROM per
+"""
+
+CUSTOMER_ORDER_COUNTS = f"""
+WITH {_ORDERS},
+per AS (
+  SELECT store, channel_id, customer_id, count(*) AS n_orders, sum(buyer_paid)::DECIMAL(18,2) AS total_paid,
+         min(created_at) AS first_order, max(created_at) AS last_order
+  FROM orders GROUP BY 1, 2, 3
+)
+SELECT store, channel_id, customer_id, n_orders, total_paid, first_order, last_order,
+       n_orders / sum(n_orders) OVER (PARTITION BY store, channel_id) AS share
+FROM per
+"""
+
+LATE_LANDINGS = f"""
+WITH {_ORDERS},
+first AS (
+  SELECT store, 1 AS channel_id, id AS order_id, min(landed_at) AS first_landed FROM ml_order_records GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT store, 2, order_sn, min(landed_at) FROM shopee_order_details GROUP BY 1, 2, 3
+),
+d AS (
+  SELECT o.store, o.channel_id, date_trunc('month', o.created_at AT TIME ZONE 'UTC')::DATE AS month,
+         floor((epoch_us(f.first_landed) - epoch_us(o.created_at)) / 86400000000.0)::INT AS delay
+  FROM orders o LEFT JOIN first f USING (store, channel_id, order_id)
+  WHERE o.created_at IS NOT NULL
+)
+SELECT store, channel_id, month, count(*) AS n_orders, count(*) FILTER (WHERE delay > 7) AS n_late,
+       max(delay)::INT AS max_delay_days
+FROM d GROUP BY 1, 2, 3
+"""
+
+_LISTINGS = f"""
+ml_lst AS (
+  WITH {_CUR_ML}
+  SELECT store, 1 AS channel_id, coalesce(l.item.id, '') AS listing_id, {_cut('l.item.seller_sku', 100)} AS sku,
+         {_cut('l.item.title', 255)} AS title
+  FROM (SELECT store, page_seq, position, generate_subscripts(order_items, 1) AS p, unnest(order_items) AS l FROM cur)
+  QUALIFY row_number() OVER (PARTITION BY store, coalesce(l.item.id, '') ORDER BY page_seq DESC, position DESC,
+                             p DESC) = 1
+),
+shp_lst AS (
+  WITH {_CUR_SHP}
+  SELECT store, 2 AS channel_id, coalesce(l.item_id, '') AS listing_id, {_cut('l.item_sku', 100)} AS sku,
+         {_cut('l.item_name', 255)} AS title
+  FROM (SELECT store, page_seq, position, generate_subscripts(item_list, 1) AS p, unnest(item_list) AS l FROM cur)
+  QUALIFY row_number() OVER (PARTITION BY store, coalesce(l.item_id, '') ORDER BY page_seq DESC, position DESC,
+                             p DESC) = 1
+),
+listings AS (SELECT * FROM ml_lst UNION ALL SELECT * FROM shp_lst)"""
+
+VALID_PRODUCT_SKUS = f"""
+WITH {_LISTINGS}
+SELECT store, channel_id, listing_id, sku, {_norm('sku')} AS product_sku
+FROM listings WHERE {_norm('sku')} <> '' AND lower({_norm('sku')}) <> 'nan'
+"""
+
+CONSOLIDATE_PRODUCTS = f"""
+WITH {_LISTINGS},
+v AS (SELECT store, {_norm('sku')} AS product_sku, title FROM listings
+      WHERE {_norm('sku')} <> '' AND lower({_norm('sku')}) <> 'nan')
+SELECT store, product_sku AS product_id, product_sku AS sku, substr(max(coalesce(title, '')), 1, 255) AS description,
+       0::DECIMAL(18,2) AS unit_cost
+FROM v GROUP BY store, product_sku
+"""
+
+_MERGED = MERGE_COST_SOURCES.strip()
+
+UPDATE_PRODUCT_COSTS = f"""
+WITH p AS ({CONSOLIDATE_PRODUCTS}), c AS ({_MERGED})
+SELECT p.store, p.product_id, p.sku, p.description,
+       CASE WHEN c.sku IS NOT NULL THEN round(c.cost, 2)::DECIMAL(18,2) ELSE p.unit_cost END AS unit_cost
+FROM p LEFT JOIN c ON c.store = p.store AND c.sku = p.sku
+"""
+
+ENRICH_PRODUCT_COSTS = f"""
+WITH p AS ({CONSOLIDATE_PRODUCTS}), c AS ({_MERGED})
+SELECT p.store, p.product_id, p.sku, p.description,
+       CASE WHEN c.sku IS NOT NULL THEN round(c.cost, 2)::DECIMAL(18,2) ELSE p.unit_cost END AS unit_cost,
+       c.sku IS NOT NULL AS matched
+FROM p LEFT JOIN c ON c.store = p.store AND c.sku = p.sku
+"""
+
+BULK_COST_UPDATE = f"""
+WITH p AS ({CONSOLIDATE_PRODUCTS}), c AS ({LAST_COST.strip()})
+SELECT p.store, p.product_id, p.sku, p.description,
+       CASE WHEN c.sku IS NOT NULL THEN round(c.cost, 2)::DECIMAL(18,2) ELSE p.unit_cost END AS unit_cost
+FROM p LEFT JOIN c ON c.store = p.store AND c.sku = p.sku
+"""
+
+TOP_SKUS_BY_MONTH = f"""
+WITH {_ORDERS}, {_LISTINGS}, items AS ({MERGE_ORDER_ITEMS}),
+lines AS (
+  SELECT i.store, i.channel_id, i.order_id, i.quantity, {_norm('l.sku')} AS sku,
+         date_trunc('month', o.created_at AT TIME ZONE 'UTC')::DATE AS month
+  FROM items i
+  JOIN orders o ON o.store = i.store AND o.channel_id = i.channel_id AND o.order_id = i.order_id
+  LEFT JOIN listings l ON l.store = i.store AND l.channel_id = i.channel_id AND l.listing_id = i.listing_id
+  WHERE o.created_at IS NOT NULL
+),
+per AS (
+  SELECT store, month, sku, sum(quantity)::BIGINT AS quantity, count(DISTINCT (channel_id, order_id)) AS n_orders
+  FROM lines WHERE sku IS NOT NULL AND sku <> '' AND lower(sku) <> 'nan' GROUP BY 1, 2, 3
+)
+SELECT store, month, rank::INT AS rank, sku, quantity, n_orders FROM (
+  SELECT *, row_number() OVER (PARTITION BY store, month ORDER BY quantity DESC, sku ASC) AS rank FROM per
+) WHERE rank <= 10
+"""
+
+SHOPEE_LISTED_ORDERS = """
+WITH good AS (
+  SELECT * FROM shopee_order_details WHERE page_error IS NULL OR page_error = ''
+  QUALIFY row_number() OVER (PARTITION BY store, order_sn ORDER BY page_seq DESC, position DESC) = 1
+),
+times AS (
+  SELECT store, order_sn, count(DISTINCT (page_seq, position)) AS times_listed
+  FROM shopee_order_list WHERE order_sn <> '' GROUP BY 1, 2
+)
+SELECT g.store, g.order_sn, g.page_seq, g.position, t.times_listed
+FROM good g JOIN times t USING (store, order_sn) WHERE g.order_sn <> ''
+"""
+
+SCAN_ML_ORDERS = f"""
+WITH {_CUR_ML}
+SELECT store, id AS order_id, page_seq, position, date_created, status, total_amount, paid_amount,
+       buyer.id AS buyer_id, buyer.nickname AS nickname, shipping.id AS shipping_id,
+       coalesce(len(order_items), 0)::INT AS n_items, coalesce(len(fee_details), 0)::INT AS n_fees
+FROM cur
+"""
+
+SCAN_SHOPEE_ORDERS = """
+SELECT store, order_sn, page_seq, position, create_time, order_status, total_amount, buyer_user_id,
+       coalesce(len(item_list), 0)::INT AS n_items
+FROM shopee_order_details WHERE page_error IS NULL OR page_error = ''
+QUALIFY row_number() OVER (PARTITION BY store, order_sn ORDER BY page_seq DESC, position DESC) = 1
+"""
+
+SCAN_BILLING_CHARGES = f"""
+WITH {_SLOTS}
+SELECT store, page_seq, position, period_key, source, billing_group, charge_type, label, amount FROM slots
+"""
+
+BILLING_DETAIL_FALLBACK = f"""
+WITH {_SLOTS},
+sel AS ({BILLING_PERIODS_IN_RANGE}),
+c AS (SELECT s.* FROM slots s WHERE (s.store, s.period_key) IN (SELECT store, period_key FROM sel)),
+has_summary AS (SELECT DISTINCT store, period_key FROM c WHERE source = 'summary')
+SELECT store, page_seq, position, period_key, source, billing_group, charge_type, label, amount FROM c
+WHERE source = 'summary'
+   OR (source = 'details' AND (store, period_key) NOT IN (SELECT store, period_key FROM has_summary))
+"""
+
+OPERATING_COST_SUMMARY = f"""
+WITH m AS ({MONTHLY_OPERATING_COSTS})
+SELECT store, cost_type, sum(amount)::DECIMAL(18,2) AS total, count(*) AS n_periods FROM m GROUP BY 1, 2
+"""
+
+BACKWARD_WINDOWS = """
+WITH r AS (SELECT store, min(request_from) AS s, max(request_to) AS e FROM ad_metric_records
+           WHERE channel_id = 2 GROUP BY store),
+w AS (SELECT store, s, g.e::DATE AS window_to FROM r, generate_series(r.e, r.s, -INTERVAL 15 DAY) g(e) WHERE s <= r.e)
+SELECT store, row_number() OVER (PARTITION BY store ORDER BY window_to)::INT AS window_no,
+       greatest(s, window_to - INTERVAL 14 DAY)::DATE AS window_from, window_to
+FROM w
+"""
+
+FORWARD_WINDOWS = """
+WITH r AS (SELECT store, min(window_from) AS s, max(window_to) AS e FROM shopee_order_list GROUP BY store)
+SELECT store, g.k AS window_from, least(g.k + 1296000, e) AS window_to
+FROM r, generate_series(s, e - 1, 1296000) g(k) WHERE s < e
+UNION ALL
+SELECT store, s, e FROM r WHERE s >= e
+"""
+
+
+def _shp_measure(keys: list[str], integer: bool) -> str:
+    v = f"coalesce({_first_present(keys, 'NULL')}, '0')"
+    if integer:
+        return f"try_cast(trunc(try_cast({v} AS DECIMAL(38,6))) AS BIGINT)"
+    return f"round(try_cast({v} AS DECIMAL(28,6)), 2)::DECIMAL(18,2)"
+
+
+SHOPEE_AD_METRICS = f"""
+WITH recs AS (
+  SELECT * FROM ad_metric_records WHERE channel_id = 2 AND campaign_id IS NOT NULL AND campaign_id <> ''
+  QUALIFY row_number() OVER (PARTITION BY store, page_seq, position ORDER BY landed_at) = 1
+),
+names AS ({SCAN_SHOPEE_ADS}),
+m AS (
+  SELECT store, page_seq, position, 'SHP_' || campaign_id AS campaign_id,
+         CASE
+           WHEN map_contains(fields, 'timestamp') AND fields['timestamp'] IS NOT NULL AND fields['timestamp'] <> ''
+                AND try_cast(fields['timestamp'] AS DECIMAL(38,6)) IS DISTINCT FROM 0
+             THEN to_timestamp(try_cast(try_cast(fields['timestamp'] AS DECIMAL(38,6)) AS BIGINT))::DATE
+           WHEN map_contains(fields, 'date') THEN
+             CASE WHEN regexp_full_match(fields['date'], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                  THEN try_strptime(fields['date'], '%Y-%m-%d')::DATE END
+           ELSE request_to
+         END AS metric_date,
+         {_shp_measure(['impression', 'views'], True)} AS impressions,
+         {_shp_measure(['click', 'clicks'], True)} AS clicks,
+         {_shp_measure(['expense', 'cost'], False)} AS cost,
+         {_shp_measure(['gmv', 'direct_gmv'], False)} AS revenue,
+         request_from, request_to
+  FROM recs
+)
+SELECT m.store, m.page_seq, m.position, m.metric_date, m.campaign_id,
+       substr(coalesce(n.campaign_name, 'Campanha_Sem_Nome'), 1, 255) AS campaign_name,
+       impressions, clicks, cost, revenue
+FROM m LEFT JOIN names n ON n.store = m.store AND n.campaign_id = m.campaign_id
+WHERE m.metric_date IS NOT NULL
+"""
+
+SUM_SHOPEE_ADS = f"""
+WITH s AS ({SHOPEE_AD_METRICS})
+SELECT store, metric_date, campaign_id, campaign_name, sum(impressions)::BIGINT AS impressions,
+       sum(clicks)::BIGINT AS clicks, sum(cost)::DECIMAL(18,2) AS cost, sum(revenue)::DECIMAL(18,2) AS revenue
+FROM s GROUP BY 1, 2, 3, 4
+"""
+
+UNION_AD_METRICS = f"""
+WITH ml AS ({ML_AD_METRICS}),
+ml_rows AS (
+  SELECT store, metric_date, campaign_id, campaign_name, impressions, clicks, cost, revenue FROM ml
+  QUALIFY row_number() OVER (PARTITION BY store, metric_date, campaign_id ORDER BY page_seq DESC, position DESC) = 1
+),
+fb AS ({ADS_ACCOUNT_FALLBACK}),
+shp AS ({SUM_SHOPEE_ADS}),
+shp_rows AS (
+  SELECT * FROM shp
+  QUALIFY row_number() OVER (PARTITION BY store, metric_date, campaign_id ORDER BY campaign_name DESC) = 1
+)
+SELECT * FROM ml_rows UNION ALL SELECT * FROM fb UNION ALL SELECT * FROM shp_rows
+"""
+
+ORACLES.update(
+    {
+        "union_channels": UNION_CHANNELS,
+        "channel_cursor": CHANNEL_CURSOR,
+        "customer_order_counts": CUSTOMER_ORDER_COUNTS,
+        "late_landings": LATE_LANDINGS,
+        "valid_product_skus": VALID_PRODUCT_SKUS,
+        "consolidate_products": CONSOLIDATE_PRODUCTS,
+        "update_product_costs": UPDATE_PRODUCT_COSTS,
+        "enrich_product_costs": ENRICH_PRODUCT_COSTS,
+        "bulk_cost_update": BULK_COST_UPDATE,
+        "top_skus_by_month": TOP_SKUS_BY_MONTH,
+        "shopee_listed_orders": SHOPEE_LISTED_ORDERS,
+        "scan_ml_orders": SCAN_ML_ORDERS,
+        "scan_shopee_orders": SCAN_SHOPEE_ORDERS,
+        "scan_billing_charges": SCAN_BILLING_CHARGES,
+        "billing_detail_fallback": BILLING_DETAIL_FALLBACK,
+        "operating_cost_summary": OPERATING_COST_SUMMARY,
+        "backward_windows": BACKWARD_WINDOWS,
+        "forward_windows": FORWARD_WINDOWS,
+        "shopee_ad_metrics": SHOPEE_AD_METRICS,
+        "sum_shopee_ads": SUM_SHOPEE_ADS,
+        "union_ad_metrics": UNION_AD_METRICS,
+    }
+)
