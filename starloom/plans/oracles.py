@@ -877,3 +877,145 @@ ORACLES.update(
         "union_ad_metrics": UNION_AD_METRICS,
     }
 )
+
+# -- composite reports and loads ----------------------------------------------------------------
+
+_FEES = f"""
+fees AS (
+  SELECT store, fee_id, order_id, channel_id, fee_date, category, amount FROM ({ML_FEES})
+  UNION ALL
+  SELECT store, fee_id, order_id, channel_id, fee_date, category, amount FROM ({SHOPEE_FEES})
+)"""
+
+ORDER_MARGIN = f"""
+WITH {_ORDERS}, {_FEES}, {_LISTINGS},
+items AS ({MERGE_ORDER_ITEMS}),
+products AS ({UPDATE_PRODUCT_COSTS}),
+f AS (SELECT store, channel_id, order_id, sum(amount) AS fees FROM fees GROUP BY ALL),
+l AS (
+  SELECT i.store, i.channel_id, i.order_id, i.quantity, p.unit_cost
+  FROM items i
+  LEFT JOIN listings ls ON ls.store = i.store AND ls.channel_id = i.channel_id AND ls.listing_id = i.listing_id
+  LEFT JOIN products p ON p.store = i.store AND p.sku = {_norm('ls.sku')}
+),
+c AS (
+  SELECT store, channel_id, order_id, sum(coalesce(quantity * unit_cost, 0)) AS product_cost,
+         count(*) FILTER (WHERE unit_cost IS NULL) AS uncosted_lines
+  FROM l GROUP BY ALL
+)
+SELECT o.store, o.channel_id, o.order_id, o.buyer_paid,
+       coalesce(f.fees, 0)::DECIMAL(18,2) AS fees, coalesce(c.product_cost, 0)::DECIMAL(18,2) AS product_cost,
+       (o.buyer_paid - coalesce(f.fees, 0) - coalesce(c.product_cost, 0))::DECIMAL(18,2) AS margin,
+       coalesce(c.uncosted_lines, 0)::INT AS uncosted_lines
+FROM orders o
+LEFT JOIN f ON f.store = o.store AND f.channel_id = o.channel_id AND f.order_id = o.order_id
+LEFT JOIN c ON c.store = o.store AND c.channel_id = o.channel_id AND c.order_id = o.order_id
+"""
+
+MONTHLY_STORE_TOTALS = f"""
+WITH {_ORDERS}, {_FEES},
+ads AS ({UNION_AD_METRICS}),
+opc AS ({MONTHLY_OPERATING_COSTS}),
+parts AS (
+  SELECT store, date_trunc('month', created_at AT TIME ZONE 'UTC')::DATE AS month, buyer_paid AS sales,
+         0 AS fees, 0 AS ad_cost, 0 AS operating_costs FROM orders WHERE created_at IS NOT NULL
+  UNION ALL SELECT store, date_trunc('month', fee_date)::DATE, 0, amount, 0, 0 FROM fees WHERE fee_date IS NOT NULL
+  UNION ALL SELECT store, date_trunc('month', metric_date)::DATE, 0, 0, cost, 0 FROM ads
+  UNION ALL SELECT store, date_trunc('month', metric_date)::DATE, 0, 0, 0, amount FROM opc
+)
+SELECT store, month, sum(sales)::DECIMAL(18,2) AS sales, sum(fees)::DECIMAL(18,2) AS fees,
+       sum(ad_cost)::DECIMAL(18,2) AS ad_cost, sum(operating_costs)::DECIMAL(18,2) AS operating_costs
+FROM parts GROUP BY 1, 2
+"""
+
+AD_RETURN_BY_DAY = f"""
+WITH {_ORDERS}, ads AS ({UNION_AD_METRICS}),
+parts AS (
+  SELECT store, CASE WHEN starts_with(campaign_id, 'SHP_') THEN 2 ELSE 1 END AS channel_id, metric_date AS day,
+         cost AS ad_cost, revenue AS ad_revenue, 0 AS sales, 0 AS n FROM ads
+  UNION ALL
+  SELECT store, channel_id, (created_at AT TIME ZONE 'UTC')::DATE, 0, 0, buyer_paid, 1 FROM orders
+  WHERE created_at IS NOT NULL
+),
+g AS (
+  SELECT store, channel_id, day, sum(ad_cost)::DECIMAL(18,2) AS ad_cost, sum(ad_revenue)::DECIMAL(18,2) AS ad_revenue,
+         sum(sales)::DECIMAL(18,2) AS sales, sum(n)::BIGINT AS n_orders
+  FROM parts GROUP BY 1, 2, 3
+)
+SELECT store, channel_id::INT AS channel_id, day, ad_cost, ad_revenue, sales, n_orders,
+       CASE WHEN ad_cost <> 0 THEN ad_revenue::DOUBLE / ad_cost::DOUBLE END AS roas
+FROM g
+"""
+
+PERIOD_FILTER = f"""
+WITH {_ORDERS}
+SELECT store, order_id, channel_id, customer_id, created_at, status, goods_amount, buyer_paid, origin FROM orders
+WHERE created_at BETWEEN TIMESTAMPTZ '2025-01-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+"""
+
+ML_ADS_LOAD = f"""
+WITH ml AS ({ML_AD_METRICS}),
+ml_rows AS (
+  SELECT store, metric_date, campaign_id, campaign_name, impressions, clicks, cost, revenue FROM ml
+  QUALIFY row_number() OVER (PARTITION BY store, metric_date, campaign_id ORDER BY page_seq DESC, position DESC) = 1
+)
+SELECT * FROM ml_rows UNION ALL SELECT * FROM ({ADS_ACCOUNT_FALLBACK})
+"""
+
+SHOPEE_ADS_LOAD = f"""
+SELECT * FROM ({SUM_SHOPEE_ADS})
+QUALIFY row_number() OVER (PARTITION BY store, metric_date, campaign_id ORDER BY campaign_name DESC) = 1
+"""
+
+OPERATING_COSTS_LOAD = MONTHLY_OPERATING_COSTS
+
+CAMPAIGN_WINDOWS = f"""
+WITH ml AS ({SCAN_ML_ADS}), shp AS ({SCAN_SHOPEE_ADS}),
+camps AS (SELECT store, 1 AS channel_id, campaign_id FROM ml UNION ALL SELECT store, 2, source_id FROM shp),
+days AS (SELECT 1 AS channel_id, d::DATE AS period_from, d::DATE AS period_to
+         FROM generate_series(DATE '2025-01-01', DATE '2026-06-30', INTERVAL 1 DAY) g(d)),
+wins AS (SELECT 2 AS channel_id, greatest(DATE '2025-01-01', e - INTERVAL 14 DAY)::DATE AS period_from,
+                e::DATE AS period_to
+         FROM generate_series(DATE '2026-06-30', DATE '2025-01-01', -INTERVAL 15 DAY) g(e)),
+spine AS (SELECT * FROM days UNION ALL SELECT * FROM wins),
+counts AS (
+  SELECT store, channel_id, campaign_id, request_from, request_to, count(DISTINCT (page_seq, position)) AS n
+  FROM ad_metric_records GROUP BY ALL
+)
+SELECT c.store, c.channel_id, c.campaign_id, s.period_from, s.period_to, coalesce(n.n, 0)::BIGINT AS n_records
+FROM camps c JOIN spine s USING (channel_id)
+LEFT JOIN counts n ON n.store = c.store AND n.channel_id = c.channel_id AND n.campaign_id = c.campaign_id
+                  AND n.request_from = s.period_from AND n.request_to = s.period_to
+"""
+
+NORMALIZE_SKU = f"""
+WITH raw AS (
+  SELECT store, unnest(order_items).item.seller_sku AS raw_sku FROM ml_order_records
+  UNION ALL SELECT store, unnest(item_list).item_sku FROM shopee_order_details
+  UNION ALL SELECT store, sku FROM cost_lists
+)
+SELECT store, raw_sku, {_norm('raw_sku')} AS sku, count(*) AS n_occurrences
+FROM raw WHERE raw_sku IS NOT NULL GROUP BY store, raw_sku
+"""
+
+FEE_ID = f"""
+WITH {_FEES}
+SELECT store, fee_id, channel_id, order_id, category FROM fees
+"""
+
+ORACLES.update(
+    {
+        "order_margin": ORDER_MARGIN,
+        "monthly_store_totals": MONTHLY_STORE_TOTALS,
+        "ad_return_by_day": AD_RETURN_BY_DAY,
+        "period_filter": PERIOD_FILTER,
+        "ml_ads_load": ML_ADS_LOAD,
+        "shopee_ads_load": SHOPEE_ADS_LOAD,
+        "operating_costs_load": OPERATING_COSTS_LOAD,
+        "campaign_windows": CAMPAIGN_WINDOWS,
+        "normalize_sku": NORMALIZE_SKU,
+        "ml_orders": ML_ORDERS_TO_STAR,
+        "shopee_orders": SHOPEE_ORDERS_TO_STAR,
+        "fee_id": FEE_ID,
+    }
+)
