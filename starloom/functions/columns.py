@@ -28,6 +28,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def col_of(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -110,6 +110,7 @@ def monthly_operating_costs(classified: DataFrame) -> DataFrame:
 
 
 def operating_cost_summary(monthly: DataFrame) -> DataFrame:
+    """Total per (store, cost type) over the loaded periods, with the number of periods."""
     return monthly.groupBy("store", "cost_type").agg(
         F.sum("amount").cast("decimal(18,2)").alias("total"),
         F.count(F.lit(1)).alias("n_periods"),

@@ -55,6 +55,7 @@ def attach_settlement(current: DataFrame, escrow: DataFrame) -> DataFrame:
 
 
 def enrich_escrow(current: DataFrame, escrow: DataFrame) -> DataFrame:
+    """Each current order with the income fields of its settlement, null when it has none."""
     return attach_settlement(current.select("store", "order_sn"), escrow).select(
         "store", "order_sn", *INCOME_FIELDS, "buyer_payment_total", "matched"
     )
@@ -79,6 +80,7 @@ def goods_value(item_list) -> F.Column:
 
 
 def shopee_order_value(current: DataFrame) -> DataFrame:
+    """Each current order's goods value from its item list, with the number of lines."""
     return current.select(
         "store",
         "order_sn",
@@ -110,6 +112,7 @@ def shopee_orders(current_with_settlement: DataFrame) -> DataFrame:
 
 
 def shopee_customers(current: DataFrame) -> DataFrame:
+    """One customer row per current order from its buyer fields, with defaults and width."""
     nick = F.col("buyer_username")
     return current.select(
         "store",
@@ -132,6 +135,7 @@ def _lines(current: DataFrame) -> DataFrame:
 
 
 def shopee_items(current: DataFrame) -> DataFrame:
+    """One order line per item element; quantity 0 or null counts 1, price null counts 0."""
     return _lines(current).select(
         "store",
         "order_id",
@@ -143,6 +147,7 @@ def shopee_items(current: DataFrame) -> DataFrame:
 
 
 def shopee_listings(current: DataFrame, keep_arrival: bool = False) -> DataFrame:
+    """One listing row per order line, SKU and title cut to the column widths."""
     out = _lines(current).select(
         "store",
         "order_id",

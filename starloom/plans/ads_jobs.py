@@ -29,22 +29,27 @@ def _landed(spark: SparkSession, tables_dir: str) -> Landed:
 
 # -- views ------------------------------------------------------------------
 def ml_metrics_view(L: Landed) -> DataFrame:
+    """ML campaign metric rows of the landed records, named from the campaign list."""
     return ads.ml_ad_metrics(L.table("ad_metric_records"), ads_src.scan_ml_ads(L.whole("ad_campaigns")))
 
 
 def shopee_metrics_view(L: Landed, zone: str = "UTC") -> DataFrame:
+    """Shopee campaign metric rows of the landed records, prefixed and named."""
     return ads.shopee_ad_metrics(L.table("ad_metric_records"), ads_src.scan_shopee_ads(L.whole("ad_campaigns")), zone)
 
 
 def fallback_view(L: Landed) -> DataFrame:
+    """Consolidated account rows for requested ML days without campaign records."""
     return ads.account_fallback(L.table("ad_account_metrics"), L.table("ad_metric_records"))
 
 
 def ml_ads_view(L: Landed, date_from=None, date_to=None) -> DataFrame:
+    """ML rows an ads load writes for a range of requested days."""
     return ads.ml_ads_rows(ml_metrics_view(L), fallback_view(L), date_from, date_to)
 
 
 def shopee_ads_view(L: Landed, date_from=None, date_to=None) -> DataFrame:
+    """Shopee rows an ads load writes for request windows within a range."""
     return ads.shopee_ads_rows(shopee_metrics_view(L), date_from, date_to)
 
 
@@ -65,18 +70,22 @@ def scan_shopee_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ml_ad_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One dated campaign metric row per ML metric record, whatever its field names."""
     return ml_metrics_view(_landed(spark, tables_dir)).drop("request_from", "request_to")
 
 
 def shopee_ad_metrics(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
+    """One dated, prefixed campaign metric row per Shopee metric record (dates in ``zone``)."""
     return shopee_metrics_view(_landed(spark, tables_dir), zone).drop("request_from", "request_to")
 
 
 def sum_shopee_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shopee metric rows summed per day, campaign and name."""
     return ads.sum_shopee_ads(shopee_metrics_view(_landed(spark, tables_dir)))
 
 
 def ads_account_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account-level rows as campaign CONSOLIDADO for requested days without campaign records."""
     return fallback_view(_landed(spark, tables_dir)).drop("request_date")
 
 

@@ -21,6 +21,7 @@ def _landed(spark: SparkSession, tables_dir: str) -> Landed:
 
 
 def selected_periods(L: Landed, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Billing periods chosen for ``[start, end]``."""
     return bill.billing_periods_in_range(L.whole("billing_periods"), start, end)
 
 
@@ -32,31 +33,38 @@ def monthly_view(L: Landed, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
 
 
 def scan_billing_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's distinct non-empty period keys, ordered."""
     return bill.scan_billing_periods(_landed(spark, tables_dir).whole("billing_periods"))
 
 
 def scan_billing_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per landed charge slot, columns as landed."""
     return bill.scan_billing_charges(_landed(spark, tables_dir).table("billing_charges"))
 
 
 def billing_periods_in_range(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Catalogue periods within the month range, or every month for a store without a catalogue."""
     return selected_periods(_landed(spark, tables_dir), start, end)
 
 
 def billing_detail_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges of the chosen periods: summaries, or details where a period has no summary."""
     L = _landed(spark, tables_dir)
     return bill.billing_detail_fallback(bill.scan_billing_charges(L.table("billing_charges")), selected_periods(L))
 
 
 def classify_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every charge classified into an operating cost type; unmatched charges dropped."""
     return bill.classify_charges(bill.scan_billing_charges(_landed(spark, tables_dir).table("billing_charges")))
 
 
 def monthly_operating_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classified charges summed per store, period and cost type."""
     return monthly_view(_landed(spark, tables_dir))
 
 
 def operating_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operating cost per store and type over the loaded periods."""
     return bill.operating_cost_summary(monthly_view(_landed(spark, tables_dir)))
 
 

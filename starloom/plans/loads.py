@@ -60,10 +60,12 @@ def batch_stores(batch: DataFrame) -> list[str]:
 
 
 def upserted_rows(txn: Txn, table: str, batch: DataFrame, stores: list[str]) -> DataFrame:
+    """The next content of ``table`` for ``stores`` with ``batch`` upserted."""
     return upsert(txn.read(table, stores), batch, STAR_KEYS[table], UPDATABLE[table])
 
 
 def replaced_rows(txn: Txn, table: str, rows: DataFrame, parents: DataFrame, stores: list[str]) -> DataFrame:
+    """The next content of ``table`` for ``stores`` with the parents' children replaced."""
     return replace_children(txn.read(table, stores), rows, parents, ["store", "channel_id", "order_id"])
 
 
@@ -185,6 +187,7 @@ def load_channel(wh: Warehouse, spec: ChannelSpec, landed: Landed) -> LoadReport
 
 
 def stage_channels_table(txn: Txn, specs: list[ChannelSpec]) -> None:
+    """Stage the channel dimension from the specs."""
     txn.stage("channels", channels_table(txn.spark, specs), [])
 
 
@@ -229,12 +232,14 @@ def stage_costs(txn: Txn, costs: DataFrame, stores: list[str] | None = None) ->
 
 
 def load_products(wh: Warehouse, products: DataFrame) -> LoadReport:
+    """Upsert products in their own transaction."""
     txn = wh.begin()
     stage_products(txn, products)
     return commit(txn, ["products"])
 
 
 def apply_costs(wh: Warehouse, costs: DataFrame) -> LoadReport:
+    """Apply costs to stored products in their own transaction; reports the matched count."""
     txn = wh.begin()
     n = stage_costs(txn, costs)
     report = commit(txn, ["products"])
@@ -243,6 +248,7 @@ def apply_costs(wh: Warehouse, costs: DataFrame) -> LoadReport:
 
 
 def stage_ad_metrics(txn: Txn, rows: DataFrame) -> list[str]:
+    """Stage ad metric rows (upserted by store, day and campaign); returns the stores touched."""
     stores = batch_stores(rows)
     if stores:
         _upsert_table(txn, "ad_metrics", rows, stores)
@@ -250,6 +256,7 @@ def stage_ad_metrics(txn: Txn, rows: DataFrame) -> list[str]:
 
 
 def load_ad_metrics(wh: Warehouse, rows: DataFrame) -> LoadReport:
+    """Upsert ad metric rows in their own transaction."""
     txn = wh.begin()
     stage_ad_metrics(txn, rows)
     return commit(txn, ["ad_metrics"])
@@ -272,6 +279,7 @@ def stage_operating_costs(txn: Txn, rows: DataFrame) -> dict:
 
 
 def load_operating_costs(wh: Warehouse, rows: DataFrame) -> LoadReport:
+    """Upsert monthly operating costs in their own transaction; reports totals per type."""
     txn = wh.begin()
     totals = stage_operating_costs(txn, rows)
     report = commit(txn, [])

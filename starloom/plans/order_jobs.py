@@ -48,10 +48,12 @@ def shopee_current(landed: Landed) -> DataFrame:
 
 
 def ml_order_headers(landed: Landed) -> DataFrame:
+    """ML sales order headers of the current records."""
     return ml.ml_orders(ml_current(landed))
 
 
 def shopee_order_headers(landed: Landed) -> DataFrame:
+    """Shopee sales order headers of the current listed details with their settlements."""
     return shp.shopee_orders(shp.attach_settlement(shopee_current(landed), landed.whole("shopee_escrow")))
 
 
@@ -61,24 +63,29 @@ def sales_orders_view(landed: Landed) -> DataFrame:
 
 
 def ml_merged_items(landed: Landed) -> DataFrame:
+    """ML order lines merged per order and listing."""
     items = ml.ml_items(ml_current(landed)).withColumn("channel_id", F.lit(ml.CHANNEL_ID))
     return merge_order_items(items)
 
 
 def shopee_merged_items(landed: Landed) -> DataFrame:
+    """Shopee order lines merged per order and listing."""
     items = shp.shopee_items(shopee_current(landed)).withColumn("channel_id", F.lit(shp.CHANNEL_ID))
     return merge_order_items(items)
 
 
 def merged_items_view(landed: Landed) -> DataFrame:
+    """Both channels' merged order lines."""
     return ml_merged_items(landed).unionByName(shopee_merged_items(landed))
 
 
 def ml_last_listings(landed: Landed) -> DataFrame:
+    """ML listings, one per listing id by last arrival."""
     return last_listing(ml.ml_listings(ml_current(landed), keep_arrival=True))
 
 
 def shopee_last_listings(landed: Landed) -> DataFrame:
+    """Shopee listings, one per listing id by last arrival."""
     return last_listing(shp.shopee_listings(shopee_current(landed), keep_arrival=True))
 
 
@@ -88,14 +95,17 @@ def listings_view(landed: Landed) -> DataFrame:
 
 
 def ml_fees_view(landed: Landed) -> DataFrame:
+    """The ML fee ledger."""
     return ml.ml_fees(ml_current(landed), landed.whole("ml_shipments"))
 
 
 def shopee_fees_view(landed: Landed) -> DataFrame:
+    """The Shopee fee ledger."""
     return shp.shopee_fees(shp.attach_settlement(shopee_current(landed), landed.whole("shopee_escrow")))
 
 
 def fees_view(landed: Landed) -> DataFrame:
+    """Both channels' fee ledgers."""
     return ml_fees_view(landed).unionByName(shopee_fees_view(landed))
 
 
@@ -186,22 +196,27 @@ def enrich_escrow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shopee_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One customer row per current listed Shopee order."""
     return shp.shopee_customers(shopee_current(_landed(spark, tables_dir))).drop("page_seq", "position")
 
 
 def shopee_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shopee order lines, one per item element, before merging repeated listings."""
     return shp.shopee_items(shopee_current(_landed(spark, tables_dir)))
 
 
 def shopee_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One listing row per Shopee order line, cut to column widths."""
     return shp.shopee_listings(shopee_current(_landed(spark, tables_dir)))
 
 
 def shopee_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Shopee fee ledger: nonzero settlement income fields per order."""
     return shopee_fees_view(_landed(spark, tables_dir))
 
 
 def shopee_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listed Shopee order's goods value from its item list."""
     return shp.shopee_order_value(shopee_current(_landed(spark, tables_dir)))
 
 

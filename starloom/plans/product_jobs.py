@@ -27,6 +27,7 @@ def _landed(spark: SparkSession, tables_dir: str) -> Landed:
 
 
 def products_view(landed: Landed) -> DataFrame:
+    """The consolidated products of the landed listings."""
     return prod.consolidate_products(listings_view(landed))
 
 

@@ -112,8 +112,10 @@ WIDTHS = {
 
 
 def landed_schema(name: str) -> StructType:
+    """The declared schema of a landed table."""
     return StructType.fromDDL(LANDED_DDL[name])
 
 
 def star_schema(name: str) -> StructType:
+    """The schema of a star table."""
     return StructType.fromDDL(STAR_DDL[name])

@@ -21,6 +21,7 @@ def _named(campaigns: DataFrame, default: str) -> DataFrame:
 
 
 def scan_ml_ads(campaigns: DataFrame) -> DataFrame:
+    """ML campaigns, one per store and id, with their display names."""
     return _named(campaigns.filter(F.col("channel_id") == 1), ML_UNNAMED)
 
 

@@ -27,6 +27,7 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 
 
 def require_columns(df: DataFrame, required: list[str], what: str) -> DataFrame:
+    """Fail with a clear message when a cost list lacks a required column."""
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise MissingColumnError(f"{what} lacks required column(s) {missing}; found {df.columns}")
@@ -77,6 +78,7 @@ def scan_cost_json(cost_lists: DataFrame) -> DataFrame:
 
 
 def scan_cost_kind(cost_lists: DataFrame, kind: str) -> DataFrame:
+    """Valid rows of one cost list kind."""
     return scan_cost_json(cost_lists) if kind == JSON_KIND else scan_cost_sheet(cost_lists, kind)
 
 

@@ -31,6 +31,7 @@ TABLES = (
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where a landed table lives under a folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

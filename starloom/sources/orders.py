@@ -54,6 +54,7 @@ def _count_of(array_col: str) -> F.Column:
 
 
 def is_good_page(error_col: str) -> F.Column:
+    """True for records of a page without an error code."""
     e = F.col(error_col)
     return e.isNull() | (e == "")
 
