@@ -131,19 +131,27 @@ def sum_shopee_ads(rows: DataFrame) -> DataFrame:
     )
 
 
-def account_fallback(account: DataFrame, records: DataFrame) -> DataFrame:
-    """Account-level rows, as campaign ``CONSOLIDADO``, for requested days without any ML campaign record.
-
-    The requested days with campaign records are a distinct (store, day)
-    set, bounded by stores x days, joined as an anti join.
-    """
-    acct = latest_per_key(account, ["store", "request_date", "landed_at"], ["advertiser_id"])
-    covered = (
+def covered_days(records: DataFrame) -> DataFrame:
+    """Distinct (store, request_date) days that have at least one ML campaign record."""
+    return (
         records.filter(F.col("channel_id") == 1)
         .select("store", F.col("request_to").alias("request_date"))
         .distinct()
     )
-    qualifying = acct.join(covered, ["store", "request_date"], "left_anti")
+
+
+def account_fallback(account: DataFrame, records: DataFrame) -> DataFrame:
+    """Account-level rows, as campaign ``CONSOLIDADO``, for requested days without any ML campaign record."""
+    return account_fallback_for(account, covered_days(records))
+
+
+def account_fallback_for(account: DataFrame, covered: DataFrame) -> DataFrame:
+    """The account fallback against a given set of covered (store, request_date) days.
+
+    The covered days are bounded by stores x days and joined as an anti join.
+    """
+    acct = latest_per_key(account, ["store", "request_date", "landed_at"], ["advertiser_id"])
+    qualifying = acct.join(covered.select("store", "request_date"), ["store", "request_date"], "left_anti")
     mapped = qualifying.select(
         "store", "request_date", "landed_at",
         _ml_date(F.col("request_date")).alias("metric_date"),

@@ -2,10 +2,12 @@
 
 Each micro-batch maps its records to campaign rows (the last slot per day and
 campaign wins, and later batches overwrite earlier ones), then decides the
-account fallback against every campaign record landed so far: the landing
-folder filtered to rows landed no later than the batch. A consolidated row
-written before campaign records of its day arrived stays, as in repeated
-batch runs. Batch ids are published with the data, so replays are skipped.
+account fallback against every campaign record landed so far. Those days are
+kept as a small state table beside the warehouse, one folder per batch id
+(rewritten whole on a replay), bounded by stores x days, so a batch never
+rereads the landed history. A consolidated row written before campaign
+records of its day arrived stays, as in repeated batch runs. Batch ids are
+published with the data, so replays are skipped.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ def stream_ml_ads(
     """Process every landed metric file available now, resuming from the checkpoint."""
     mark = f"stream:{TABLE}:ml"
     schema = landed_schema(TABLE)
+    days_dir = f"{wh.root}/stream_state/{TABLE}-ml-days"
 
     def load(batch: DataFrame, batch_id: int) -> None:
         done = wh.mark(mark)
@@ -47,13 +50,17 @@ def stream_ml_ads(
         s = batch.sparkSession
         recs = batch.filter(F.col("channel_id") == 1).persist()
         try:
-            upto = recs.agg(F.max("landed_at")).first()[0]
+            ads.covered_days(recs).write.mode("overwrite").parquet(f"{days_dir}/batch={batch_id}")
+            covered = (
+                s.read.schema("store string, request_date date, batch bigint")
+                .parquet(days_dir)
+                .filter(F.col("batch") <= batch_id)
+                .select("store", "request_date")
+                .distinct()
+            )
             campaigns = ads_src.scan_ml_ads(read_landed(s, side_tables_dir, "ad_campaigns"))
             metrics = ads.ml_ad_metrics(recs, campaigns)
-            landed_so_far = s.read.schema(schema).parquet(landing_dir)
-            if upto is not None:
-                landed_so_far = landed_so_far.filter(F.col("landed_at") <= F.lit(upto))
-            fallback = ads.account_fallback(read_landed(s, side_tables_dir, "ad_account_metrics"), landed_so_far)
+            fallback = ads.account_fallback_for(read_landed(s, side_tables_dir, "ad_account_metrics"), covered)
             rows = ads.ml_ads_rows(metrics, fallback)
             txn = wh.begin()
             stage_ad_metrics(txn, rows)
