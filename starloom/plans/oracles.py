@@ -6,6 +6,8 @@ of aggregates, unnest instead of array folds), so that tests compare two
 independent derivations. Views are named after the landed tables.
 """
 
+import re
+
 # Shared definitions, prefixed to statements that use them.
 _CUR_ML = """
 cur AS (
@@ -1019,3 +1021,139 @@ ORACLES.update(
         "fee_id": FEE_ID,
     }
 )
+
+# -- second loads: the same statements over the rows landed before and after a cut -----------------
+
+_CUT = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+
+
+def _landed_split(sql: str, tables: list[str], op: str) -> str:
+    """``sql`` with each of ``tables`` limited to rows whose landed_at compares to the cut by ``op``."""
+    for t in tables:
+        sql = re.sub(
+            rf"\b(FROM|JOIN)\s+{t}\b",
+            rf"\1 (SELECT * FROM {t} WHERE landed_at {op} {_CUT}) AS {t}",
+            sql,
+        )
+    return sql
+
+
+_ORDER_TABLES = ["ml_order_records", "shopee_order_details"]
+_AD_TABLES = ["ad_metric_records", "ad_account_metrics"]
+
+UPSERT_AD_METRICS = f"""
+WITH a AS ({_landed_split(UNION_AD_METRICS, _AD_TABLES, '<')}),
+b AS ({_landed_split(UNION_AD_METRICS, _AD_TABLES, '>=')})
+SELECT * FROM b
+UNION ALL
+SELECT * FROM a WHERE NOT EXISTS (
+  SELECT 1 FROM b WHERE b.store = a.store AND b.metric_date = a.metric_date AND b.campaign_id = a.campaign_id)
+"""
+
+UPSERT_OPERATING_COSTS = f"""
+WITH a AS ({_landed_split(MONTHLY_OPERATING_COSTS, ['billing_charges'], '<')}),
+b AS ({_landed_split(MONTHLY_OPERATING_COSTS, ['billing_charges'], '>=')})
+SELECT * FROM b
+UNION ALL
+SELECT * FROM a WHERE NOT EXISTS (
+  SELECT 1 FROM b WHERE b.store = a.store AND b.metric_date = a.metric_date AND b.cost_type = a.cost_type)
+"""
+
+UPSERT_PRODUCTS = f"""
+WITH stored AS ({_landed_split(UPDATE_PRODUCT_COSTS, _ORDER_TABLES, '<')}),
+batch AS ({_landed_split(CONSOLIDATE_PRODUCTS, _ORDER_TABLES, '>=')})
+SELECT b.store, b.product_id, b.sku, b.description, coalesce(s.unit_cost, b.unit_cost) AS unit_cost
+FROM batch b LEFT JOIN stored s ON s.store = b.store AND s.product_id = b.product_id
+UNION ALL
+SELECT * FROM stored s WHERE NOT EXISTS (
+  SELECT 1 FROM batch b WHERE b.store = s.store AND b.product_id = s.product_id)
+"""
+
+_HISTORY_ORDERS = _landed_split(UNION_CHANNELS, _ORDER_TABLES, "<")
+_NEW_ORDERS = _landed_split(UNION_CHANNELS, _ORDER_TABLES, ">=")
+
+INCREMENTAL_ORDERS = f"""
+WITH h AS ({_HISTORY_ORDERS}),
+cur AS (SELECT store, channel_id, max(created_at) AS cursor FROM h WHERE created_at IS NOT NULL GROUP BY 1, 2),
+n AS ({_NEW_ORDERS})
+SELECT n.store, n.channel_id, n.order_id, n.created_at, n.status
+FROM n LEFT JOIN cur c ON c.store = n.store AND c.channel_id = n.channel_id
+WHERE n.created_at IS NOT NULL AND (
+  (c.cursor IS NOT NULL AND n.created_at >= c.cursor)
+  OR (c.cursor IS NULL AND n.channel_id = 1)
+  OR (c.cursor IS NULL AND n.channel_id = 2 AND n.created_at >= {_CUT} - INTERVAL 15 DAY))
+"""
+
+ORACLES.update(
+    {
+        "upsert_ad_metrics": UPSERT_AD_METRICS,
+        "upsert_operating_costs": UPSERT_OPERATING_COSTS,
+        "upsert_products": UPSERT_PRODUCTS,
+        "incremental_orders": INCREMENTAL_ORDERS,
+    }
+)
+
+_ML = ["ml_order_records"]
+
+
+def _newer_wins(a: str, b: str, keys: list[str]) -> str:
+    match = " AND ".join(f"b.{k} IS NOT DISTINCT FROM a.{k}" for k in keys)
+    return f"""
+WITH a AS ({a}), b AS ({b})
+SELECT * FROM b
+UNION ALL
+SELECT * FROM a WHERE NOT EXISTS (SELECT 1 FROM b WHERE {match})
+"""
+
+
+UPSERT_CUSTOMERS = _newer_wins(
+    _landed_split(LAST_CUSTOMER, _ML, "<"), _landed_split(LAST_CUSTOMER, _ML, ">="), ["store", "customer_id"]
+)
+
+UPSERT_LISTINGS = _newer_wins(
+    _landed_split(LAST_LISTING, _ML, "<"), _landed_split(LAST_LISTING, _ML, ">="), ["store", "listing_id"]
+)
+
+UPSERT_ORDERS = f"""
+WITH a AS ({_landed_split(ML_ORDERS_TO_STAR, _ML, '<')}),
+b AS ({_landed_split(ML_ORDERS_TO_STAR, _ML, '>=')})
+SELECT coalesce(a.store, b.store) AS store, coalesce(a.order_id, b.order_id) AS order_id,
+       CASE WHEN a.order_id IS NOT NULL THEN a.customer_id ELSE b.customer_id END AS customer_id,
+       1 AS channel_id,
+       CASE WHEN a.order_id IS NOT NULL THEN a.created_at ELSE b.created_at END AS created_at,
+       CASE WHEN b.order_id IS NOT NULL THEN b.status ELSE a.status END AS status,
+       CASE WHEN a.order_id IS NOT NULL THEN a.goods_amount ELSE b.goods_amount END AS goods_amount,
+       CASE WHEN b.order_id IS NOT NULL THEN b.buyer_paid ELSE a.buyer_paid END AS buyer_paid,
+       CASE WHEN b.order_id IS NOT NULL THEN b.origin ELSE a.origin END AS origin
+FROM a FULL OUTER JOIN b ON a.store = b.store AND a.order_id = b.order_id
+"""
+
+_ML_MERGED = f"""
+SELECT store, order_id, listing_id, sum(quantity)::BIGINT AS quantity, max(unit_price)::DECIMAL(18,2) AS unit_price
+FROM ({ML_ITEMS}) GROUP BY 1, 2, 3
+"""
+
+
+def _replaced(children: str) -> str:
+    return f"""
+WITH a AS ({_landed_split(children, _ML, '<')}),
+b AS ({_landed_split(children, _ML, '>=')}),
+b_orders AS (SELECT DISTINCT store, id AS order_id FROM ml_order_records WHERE landed_at >= {_CUT})
+SELECT * FROM a WHERE NOT EXISTS (SELECT 1 FROM b_orders o WHERE o.store = a.store AND o.order_id = a.order_id)
+UNION ALL
+SELECT * FROM b
+"""
+
+
+REPLACE_ORDER_ITEMS = _replaced(_ML_MERGED)
+REPLACE_ORDER_FEES = _replaced(ML_FEES)
+
+ORACLES.update(
+    {
+        "upsert_customers": UPSERT_CUSTOMERS,
+        "upsert_listings": UPSERT_LISTINGS,
+        "upsert_orders": UPSERT_ORDERS,
+        "replace_order_items": REPLACE_ORDER_ITEMS,
+        "replace_order_fees": REPLACE_ORDER_FEES,
+    }
+)
