@@ -4,6 +4,7 @@ Layout under ``root``::
 
     <table>/v=<version>/store=<store>/part-*.parquet   data, one folder per write
     manifest/seq=<n>/part-*.parquet                     (table_name, store, version)
+    manifest_snapshots/seq=<n>/part-*.parquet           the whole state after publish n
 
 A load runs in a ``Txn``: it computes the next content of each table for the
 stores it touches only, writes it to a fresh ``v=`` folder (never over a path
@@ -28,6 +29,9 @@ from pyspark.sql.types import StructType
 from starloom.schemas import star_schema
 
 ALL_STORES = "*"
+# Every this many publishes, the whole manifest state is also written as a snapshot, so a reader
+# reads the latest snapshot and the few entries after it instead of every entry ever published.
+SNAPSHOT_EVERY = 20
 _MANIFEST_DDL = "table_name string, store string, version string"
 
 Versions = dict[tuple[str, str], "str | None"]
@@ -55,18 +59,38 @@ class Warehouse:
     def _manifest_path(self) -> str:
         return f"{self.root}/manifest"
 
+    def _snapshot_path(self) -> str:
+        return f"{self.root}/manifest_snapshots"
+
     def _load_manifest(self) -> None:
+        """Latest snapshot (if any) plus the manifest entries published after it."""
         if self._entries is not None:
             return
         schema = StructType.fromDDL(_MANIFEST_DDL + ", seq bigint")
-        m = self.spark.read.schema(schema).parquet(self._manifest_path())
+        base: Versions = {}
+        since = -1
+        try:
+            snaps = self.spark.read.schema(schema).parquet(self._snapshot_path())
+            last = snaps.agg(F.max("seq")).first()[0]
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            last = None
+        if last is not None:
+            since = int(last)
+            base = {
+                (r["table_name"], r["store"]): r["version"]
+                for r in snaps.filter(F.col("seq") == since).collect()
+            }
+        m = self.spark.read.schema(schema).parquet(self._manifest_path()).filter(F.col("seq") > since)
         rows = (
             m.groupBy("table_name", "store")
             .agg(F.max_by("version", "seq").alias("version"), F.max("seq").alias("seq"))
             .collect()
         )
-        self._entries = {(r["table_name"], r["store"]): r["version"] for r in rows}
-        self._seq = max([r["seq"] for r in rows], default=-1)
+        base.update({(r["table_name"], r["store"]): r["version"] for r in rows})
+        self._entries = base
+        self._seq = max([r["seq"] for r in rows], default=since)
 
     def versions(self) -> Versions:
         self._load_manifest()
@@ -130,6 +154,11 @@ class Warehouse:
         df.coalesce(1).write.mode("errorifexists").parquet(f"{self._manifest_path()}/seq={seq}")
         self._entries.update(entries)
         self._seq = seq
+        if seq > 0 and seq % SNAPSHOT_EVERY == 0:
+            state = [(t, st, v) for (t, st), v in self._entries.items()]
+            self.spark.createDataFrame(state, _MANIFEST_DDL).coalesce(1).write.mode("errorifexists").parquet(
+                f"{self._snapshot_path()}/seq={seq}"
+            )
         return seq
 
     def mark(self, name: str) -> str | None:
