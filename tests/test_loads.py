@@ -122,3 +122,13 @@ def test_manifest_snapshots_give_the_same_state(spark):
     got = sorted((r.store, r.description) for r in fresh.read("products").collect())
     n = W.SNAPSHOT_EVERY + 3
     assert got == sorted((f"s{k}", f"d{max(i for i in range(n) if i % 3 == k)}") for k in range(3))
+
+
+def test_refresh_audit_equals_the_audit_of_the_published_tables(spark, data_root):
+    from starloom.plans.refresh import audit_tables, refresh_stores
+
+    wh = new_warehouse(spark, fresh_dir(spark, "t-star"))
+    report = refresh_stores(wh, Landed(spark, f"{data_root}/sf0.001"))
+    before = sorted((r["table_name"], r["rule"], r["violations"]) for r in report.audit)
+    after = sorted(tuple(r) for r in audit_tables(warehouse_at(spark, wh.root)).collect())
+    assert before == after and len(before) == 8
