@@ -7,6 +7,8 @@ as empty.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +47,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, s
     salt = F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def id_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """Add ``block``: runs of neighbouring ids with about ``block_bytes`` of text each, numbered in id order."""
+    total, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    blocks = max(1, min(rows, -(-(total or 0) // block_bytes)))
+    if blocks == 1:
+        return docs.withColumn("block", F.lit(0))
+    cuts = docs.agg(F.percentile_approx("doc_id", [i / blocks for i in range(1, blocks)], max(10_000, 20 * blocks))).first()[0]
+    bounds = np.unique(np.array(cuts, dtype=np.int64))
+
+    @F.pandas_udf("int")
+    def block_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, ids.to_numpy(np.int64)).astype(np.int32))
+
+    return docs.withColumn("block", block_of("doc_id"))

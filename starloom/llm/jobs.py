@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.llm.common import read_table
 from starloom.llm.exact_dedup import exact_duplicates
+from starloom.llm.license_scan import license_labels, scan_licenses
 from starloom.llm.mixing import mix_sources
+from starloom.llm.packing import pack_documents
+from starloom.llm.repeated_windows import remove_repeated_windows
 
 
 def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,3 +21,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words each document gives to a mix of the sources weighted 5, 2, 1 in turn."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return mix_sources(docs).select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken")
+
+
+def token_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in training sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents carry license notices, where, and how sure that is."""
+    return license_labels(scan_licenses(read_table(spark, tables_dir, "documents")))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat a passage of 20 words seen earlier, and what remains without them."""
+    return remove_repeated_windows(read_table(spark, tables_dir, "documents")).drop("kept_text")

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.common import WORD
+from starloom.llm.common import WORD, written
 
 MAX_PASSES = 2
 
@@ -75,7 +75,7 @@ def mix_sources(
         F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(blocks)).alias("block"),
     )
     sized = docs.where(F.col("doc_id").isNotNull()).select(F.struct("*").alias("_row"), drawn.alias("_in"))
-    held = sized.groupBy("_in.source", "_in.block").agg(F.sum("_in.size").alias("words"))
+    held = written(sized.groupBy("_in.source", "_in.block").agg(F.sum("_in.size").alias("words")), "mix-blocks")
     sums = held.groupBy("source").agg(F.sum("words").alias("size")).collect()
     sums = sorted(sums, key=lambda r: (r["source"] == "-", r["source"]))
     sizes = [r["size"] for r in sums]
