@@ -63,3 +63,25 @@ def id_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
         return pd.Series(np.searchsorted(bounds, ids.to_numpy(np.int64)).astype(np.int32))
 
     return docs.withColumn("block", block_of("doc_id"))
+
+
+def bounded_sample(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
+    """About ``rows`` rows at most, chosen by a hash of ``key``, so that reruns choose alike; all of a smaller table."""
+    total = df.count()
+    bound = int((rows / max(total, rows)) * (1 << 32))
+    return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 32)) < bound)
+
+
+def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, steps: int = 400) -> np.ndarray:
+    """Weights of a logistic regression (the last one is the intercept); labels may be probabilities."""
+    x = np.hstack([features, np.ones((len(features), 1), features.dtype)])
+    weights, mean, square = np.zeros(x.shape[1]), np.zeros(x.shape[1]), np.zeros(x.shape[1])
+    for step in range(1, steps + 1):
+        gradient = (logistic(x @ weights) - labels) @ x / len(x) + penalty * np.append(weights[:-1], 0)
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    return weights
+
+
+def logistic(values: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(values, -40, 40)))

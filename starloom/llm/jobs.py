@@ -8,8 +8,11 @@ from starloom.llm.common import read_table
 from starloom.llm.exact_dedup import exact_duplicates
 from starloom.llm.license_scan import license_labels, scan_licenses
 from starloom.llm.mixing import mix_sources
+from starloom.llm.neighbours import nearest
 from starloom.llm.packing import pack_documents
+from starloom.llm.quality import score_quality
 from starloom.llm.repeated_windows import remove_repeated_windows
+from starloom.llm.toxicity import score_toxicity
 
 
 def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,3 +39,18 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document repeat a passage of 20 words seen earlier, and what remains without them."""
     return remove_repeated_windows(read_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones outside a held-out fifth."""
+    return score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good each document's text is, learned from heuristics that vote, without any labels."""
+    return score_quality(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest(read_table(spark, tables_dir, "embeddings"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +25,14 @@ END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 # Pieces of one length are ranked in this many parts, so that no length meets in one task.
 RANK_PARTS = 256
-CACHED_WORDS = 1_000_000
-_WORD_IDS: dict[str, dict[str, bytes]] = {}
+# A worker keeps the ids of the words met last, in two generations of this size.
+CACHED_WORDS = 300_000
+CLOSING = tuple(",.;:!?")
+_TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
-class WordTokenizer:
-    """Token ids of a text, as little-endian 32-bit bytes; a worker keeps the ids of the words it has met.
+class WordTokenizer(dict):
+    """Token ids of texts, as little-endian 32-bit bytes; a dictionary that remembers the ids of recurring words.
 
     The vocabulary never joins text across white space, so words can be encoded apart.
     """
@@ -39,20 +42,32 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known = _WORD_IDS.setdefault(path, {})
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None and word[-1:] in CLOSING and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]  # a mark after a letter is a token of its own
+        elif ids is None and word[:1].isupper() and word.isascii():
+            ids = self[word.lower()]  # the vocabulary has lower case only
+        elif ids is None:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
 
     def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join([self.known[w] for w in words])
-        except KeyError:
-            pass
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-        return b"".join([self.known[w] for w in words])
+        data = b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        return data
+
+
+def word_tokenizer(path: str) -> WordTokenizer:
+    """This worker's tokenizer for a vocabulary, with what it remembers from earlier tasks."""
+    if path not in _TOKENIZERS:
+        _TOKENIZERS[path] = WordTokenizer(path)
+    return _TOKENIZERS[path]
 
 
 def pack_lengths(histogram: dict[int, int], size: int) -> list[tuple[tuple[int, ...], int]]:
@@ -93,7 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end_id:
     """Tokenise whole texts and cut them into pieces of at most ``size`` ids; ``ids`` are kept on request."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = WordTokenizer(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = word_tokenizer(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):

@@ -18,21 +18,8 @@ from pyspark.sql import DataFrame
 from starloom.llm.common import id_blocks, texts
 
 WINDOW = 20
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be divided out modulo 2**64
-KNOWN_WORDS = 1_000_000
-_HASHES: dict[bytes, int] = {}
-
-
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word; the hashes of words met before are kept."""
-    try:
-        return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
-    except KeyError:
-        if len(_HASHES) > KNOWN_WORDS:
-            _HASHES.clear()
-        _HASHES.update((w, xxhash.xxh3_64_intdigest(w)) for w in words if w not in _HASHES)
-        return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
 
 
 def rolling_hashes(values: np.ndarray, window: int) -> np.ndarray:
@@ -48,10 +35,10 @@ def rolling_hashes(values: np.ndarray, window: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def block_windows(block: pd.DataFrame, window: int) -> tuple[list[list[bytes]], list[np.ndarray]]:
-    """Words and window hashes of each document of a block, which is in id order."""
-    words = [text.encode().split() for text in block["text"]]  # bytes split at ASCII white space only
-    return words, [rolling_hashes(word_hashes(w), window) for w in words]
+def window_hashes(text: str, window: int) -> np.ndarray:
+    """Hash of every window of a text; bytes split at ASCII white space only."""
+    words = text.encode().split()
+    return rolling_hashes(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), window)
 
 
 def slice_starts(distinct: np.ndarray, slices: int) -> np.ndarray:
@@ -73,8 +60,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW, block_bytes:
 
     def hashes_of(block: pd.DataFrame) -> pd.DataFrame:
         number = int(block["block"].iloc[0])
-        _, hashes = block_windows(block.sort_values(["doc_id", "text"]), window)
-        distinct = np.unique(np.concatenate(hashes))
+        distinct = np.unique(np.concatenate([window_hashes(text, window) for text in block["text"]]))
         parts = np.split(distinct.view(np.int64), slice_starts(distinct, slices))
         return pd.DataFrame({"slice": range(slices), "block": number, "hashes": parts})
 
@@ -90,7 +76,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW, block_bytes:
 
     def remove(block: pd.DataFrame, flags: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["doc_id", "text"])
-        words, hashes = block_windows(block, window)
+        hashes = [window_hashes(text, window) for text in block["text"]]
         flags = flags.sort_values("slice")
         seen = [np.unpackbits(np.frombuffer(b, np.uint8), count=n) for b, n in zip(flags["seen"], flags["count"], strict=True)]
         every = np.concatenate(hashes)
@@ -98,7 +84,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW, block_bytes:
         repeated = np.concatenate(seen).astype(bool)[which] if len(every) else np.empty(0, bool)
         repeated |= first[which] != np.arange(len(every)) if len(every) else False
         rows, at = [], 0
-        for doc_id, own, count in zip(block["doc_id"], words, map(len, hashes), strict=True):
+        for doc_id, text, count in zip(block["doc_id"], block["text"], map(len, hashes), strict=True):
+            own = text.encode().split()
             # +1 where a repeated window starts and -1 where it ends: positive sums are the intervals to remove.
             starts = repeated[at : at + count].astype(np.int64)
             edges = np.zeros(len(own) + 1, np.int64)
