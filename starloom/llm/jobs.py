@@ -9,6 +9,7 @@ from starloom.llm.exact_dedup import exact_duplicates
 from starloom.llm.license_scan import license_labels, scan_licenses
 from starloom.llm.mixing import mix_sources
 from starloom.llm.neighbours import nearest
+from starloom.llm.ngram_join import similar_documents
 from starloom.llm.packing import pack_documents
 from starloom.llm.quality import score_quality
 from starloom.llm.repeated_windows import remove_repeated_windows
@@ -54,3 +55,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest(read_table(spark, tables_dir, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents share at least 90 % of their three-word runs, directly or through others."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))
