@@ -12,6 +12,7 @@ from starloom.llm.neighbours import nearest
 from starloom.llm.ngram_join import similar_documents
 from starloom.llm.packing import pack_documents
 from starloom.llm.quality import score_quality
+from starloom.llm.repeated_bytes import remove_repeated_bytes
 from starloom.llm.repeated_windows import remove_repeated_windows
 from starloom.llm.toxicity import score_toxicity
 
@@ -60,3 +61,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents share at least 90 % of their three-word runs, directly or through others."""
     return similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of each document belong to a string of 200 bytes that stands somewhere else too."""
+    return remove_repeated_bytes(read_table(spark, tables_dir, "documents")).drop("spans")
