@@ -1,12 +1,13 @@
 """Link documents whose sets of word n-grams have a Jaccard similarity of at least a threshold, exactly.
 
 Most documents share nothing, so all lie at distance 1 from each other and no pivot can tell them apart. The first
-regions are therefore those of single n-grams: in any fixed order, two linked sets share one of their first few
-n-grams. Within such a region distances do differ. There, two far pivots split the documents into their Voronoi
+regions are therefore those of two n-grams that are neighbours in a fixed order. Where sets differ in ``a`` n-grams of
+the one and ``b`` of the other, at most ``2a + b`` pairs of neighbours of the first are broken, so linked sets share
+one of their first pairs; sets that are not alike hardly ever do. Within such a region distances do differ. There, two far pivots split the documents into their Voronoi
 regions; documents near the border, by the triangle inequality, join both; and the regions split on until they are
 small and every pair in them is compared.
 
-The first round compares each document in the region of its first shared n-gram only, which links most groups of near
+The first round compares each document in the region of its smallest shared pair only, which links most groups of near
 copies. The second round takes the remaining regions that still hold several groups.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import bounded_sample, salted_join, texts, written
 from starloom.llm.components import components
+from starloom.llm.repeated_bytes import mixed
 from starloom.llm.repeated_windows import rolling_hashes
 
 PERCENT = 90
@@ -39,17 +41,24 @@ def shingles(text: str, words: int) -> np.ndarray:
     if not found:
         return np.empty(0, np.uint64)
     values = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
-    return np.unique(rolling_hashes(values, min(words, len(found)))) >> np.uint64(1)
+    return np.unique(rolling_hashes(values, min(words, len(found))) >> np.uint64(2))
 
 
 def ordered(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The n-grams with common ones last: any order serves, but rare ones make small regions."""
     if len(common):
         at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-        hashes = np.sort(hashes | ((common[at] == hashes).astype(np.uint64) << np.uint64(63)))
+        hashes = np.sort(hashes | ((common[at] == hashes).astype(np.uint64) << np.uint64(62)))
     return hashes
 
 
+def neighbour_pairs(hashes: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the first pairs of neighbours; two sets of at least ``percent`` similarity (50 or more) share one."""
+    count = 2 * (100 - percent) * len(hashes) // 100 + 1
+    pairs = mixed(hashes[:-1][:count] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:][:count])
+    return (pairs >> np.uint64(1)).view(np.int64)
+
+
 class Region:
     """The sets of one region, joined recursively; ``groups`` holds the component of each."""
 
@@ -61,28 +70,30 @@ class Region:
         self.groups, self.percent = groups.copy(), percent
         self.links: list[tuple[int, int]] = []
 
-    def common(self, one: int) -> np.ndarray:
-        """How many elements each set shares with one of them."""
-        own = self.items[self.starts[one] : self.starts[one] + self.sizes[one]]
-        self.marked[own] = True
-        shared = np.add.reduceat(self.marked[self.items], self.starts, dtype=np.int64)
-        self.marked[own] = False
-        return shared
+    def own(self, one: int) -> np.ndarray:
+        return self.items[self.starts[one] : self.starts[one] + self.sizes[one]]
+
+    def shared(self, one: int, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """How many elements each of some sets, given one after another, shares with one set."""
+        self.marked[self.own(one)] = True
+        found = np.add.reduceat(self.marked[items], starts, dtype=np.int64)
+        self.marked[self.own(one)] = False
+        return found
 
-    def distances(self, one: int) -> np.ndarray:
-        shared = self.common(one)
-        return 1 - shared / (self.sizes + self.sizes[one] - shared)
+    def gathered(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The elements of some sets one after another, and where each set starts."""
+        return np.concatenate([self.own(r) for r in rows]), np.concatenate([[0], np.cumsum(self.sizes[rows])[:-1]])
 
     def compare(self, rows: np.ndarray) -> None:
         """Compare all pairs of different groups, joining the groups of linked ones."""
+        items, starts = self.gathered(rows)
         for at, one in enumerate(rows[:-1]):
             others = rows[at + 1 :]
-            others = others[self.groups[others] != self.groups[one]]
-            if not len(others):
+            if (self.groups[others] == self.groups[one]).all():
                 continue
-            shared = self.common(one)[others]
-            linked = others[100 * shared >= self.percent * (self.sizes[others] + self.sizes[one] - shared)]
-            for other in linked:
+            shared = self.shared(one, items[starts[at + 1] :], starts[at + 1 :] - starts[at + 1])
+            linked = 100 * shared >= self.percent * (self.sizes[others] + self.sizes[one] - shared)
+            for other in others[linked]:
                 if self.groups[other] != self.groups[one]:
                     self.links.append((one, other))
                     self.groups[self.groups == self.groups[other]] = self.groups[one]
@@ -92,13 +103,18 @@ class Region:
             return
         if len(rows) > LEAF:
             reach = 1 - self.percent / 100 + 1e-9
-            first = rows[np.argmax(self.distances(rows[0])[rows])]
-            to_first = self.distances(first)[rows]
-            second = rows[np.argmax(to_first)]
-            to_second = self.distances(second)[rows]
+            items, starts = self.gathered(rows)
+
+            def distances(one: int) -> np.ndarray:
+                shared = self.shared(one, items, starts)
+                return 1 - shared / (self.sizes[rows] + self.sizes[one] - shared)
+
+            to_first = distances(rows[np.argmax(distances(rows[0]))])
+            to_second = distances(rows[np.argmax(to_first)])
             near = to_first <= to_second
             window = near | (to_first - to_second <= 2 * reach)
-            if window.sum() < len(rows):
+            # Worth it only if the two parts hold clearly fewer pairs than the whole.
+            if window.sum() ** 2 + (~near).sum() ** 2 < 0.75 * len(rows) ** 2:
                 self.join(rows[~near])
                 self.join(rows[window])
                 return
@@ -144,12 +160,12 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [ordered(shingles(t, words), common) for t in batch["text"]]
-            firsts = [s[: len(s) - -(-percent * len(s) // 100) + 1].view(np.int64) if len(s) else [] for s in sets]
+            firsts = [neighbour_pairs(s, percent) for s in sets]
             digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "digest": digests, "firsts": firsts})
 
     sized = written(
-        source.mapInPandas(prefixes, "doc_id long, n_shingles long, digest binary, firsts array<long>"), "first-shingles"
+        source.mapInPandas(prefixes, "doc_id long, n_shingles long, digest binary, firsts array<long>"), "first-pairs"
     )
     # Equal sets are one from here on, under their smallest id.
     single = sized.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))

@@ -38,6 +38,12 @@ def powers(count: int) -> list[np.ndarray]:
     return _POWERS
 
 
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Spread hashes evenly, one to one."""
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """Smallest of every ``width`` neighbouring values."""
     reach = 1
@@ -66,18 +72,17 @@ class ByteStrings:
         least = sliding_least(shorts, width)
         firsts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
         self.sizes = np.diff(np.append(firsts, self.count))
-        self.anchors = least[firsts]
+        anchors = least[firsts]
+        self.anchors = mixed(anchors)  # smallest hashes lie close together; slices by range need them spread
         self.runs = self.hashes(firsts, self.sizes + length - 1)
         # A run may hold its anchor twice, and then equal strings too.
         places = np.add.reduceat(shorts[: self.count] == least, firsts)
-        tail = np.array([np.count_nonzero(shorts[e : e + width - 1] == a) for e, a in zip(firsts + self.sizes, self.anchors, strict=True)])
+        tail = np.array([np.count_nonzero(shorts[e : e + width - 1] == a) for e, a in zip(firsts + self.sizes, anchors, strict=True)])
         self.inner = places + tail > 1
 
     def hashes(self, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         found = (self.sums[starts + length] - self.sums[starts]) * self.up[starts] + np.uint64(1) * np.asarray(length, np.uint64)
-        found ^= found >> np.uint64(32)
-        found *= np.uint64(0xD6E8FEB86659FD93)
-        return found ^ (found >> np.uint64(32))
+        return mixed(found)
 
     def strings(self, runs: np.ndarray) -> np.ndarray:
         """Starts of all strings in the marked runs."""
