@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,6 @@ from starloom.sources.landed import Landed
 DEFAULT_START = "2025-01-01"
 DEFAULT_END = "2026-06-30"
 DEFAULT_CUT = "2026-01-01T00:00:00Z"
-# Longest range a coverage spine may span; the spine is broadcast, so its size is checked.
-MAX_SPINE_DAYS = 20_000
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> Landed:
@@ -93,33 +89,21 @@ def campaign_windows(spark: SparkSession, tables_dir: str, start: str = DEFAULT_
     """Every campaign x every request period of its channel, with how many metric records landed for it.
 
     Periods are the days of the range (ML) or the 15-day windows ending at
-    its end (Shopee). The spine depends only on the range, so it is built
-    once, size-checked and broadcast to the campaigns.
+    its end (Shopee); each campaign row is expanded by its own periods.
     """
     L = _landed(spark, tables_dir)
-    n_days = (_dt.date.fromisoformat(str(end)) - _dt.date.fromisoformat(str(start))).days
-    if n_days > MAX_SPINE_DAYS:
-        raise ValueError(f"range of {n_days} days exceeds {MAX_SPINE_DAYS}")
-    rng = spark.range(1).select(F.lit(start).cast("date").alias("start"), F.lit(end).cast("date").alias("end"))
-    ml_periods = rng.select(
-        F.lit(1).alias("channel_id"),
-        F.explode(
-            F.when(F.col("start") <= F.col("end"), F.sequence(F.col("start"), F.col("end"))).otherwise(F.array())
-        ).alias("period_from"),
-    ).withColumn("period_to", F.col("period_from"))
-    shp_periods = backward_windows(rng.withColumn("store", F.lit(""))).select(
-        F.lit(2).alias("channel_id"), F.col("window_from").alias("period_from"), F.col("window_to").alias("period_to")
+    span = [F.lit(start).cast("date").alias("start"), F.lit(end).cast("date").alias("end")]
+    days = F.when(F.col("start") <= F.col("end"), F.sequence("start", "end"))
+    ml = ads_src.scan_ml_ads(L.whole("ad_campaigns")).select("store", "campaign_id", F.lit(1).alias("channel_id"), *span)
+    ml = ml.select("store", "campaign_id", "channel_id", F.explode(days).alias("period_from"))
+    shopee = ads_src.scan_shopee_ads(L.whole("ad_campaigns")).select(
+        F.struct("store", F.col("source_id").alias("campaign_id"), F.lit(2).alias("channel_id")).alias("store"), *span
     )
-    spine = ml_periods.unionByName(shp_periods)
-    campaigns = (
-        ads_src.scan_ml_ads(L.whole("ad_campaigns")).select("store", "campaign_id", F.lit(1).alias("channel_id"))
-        .unionByName(
-            ads_src.scan_shopee_ads(L.whole("ad_campaigns")).select(
-                "store", F.col("source_id").alias("campaign_id"), F.lit(2).alias("channel_id")
-            )
+    grid = ml.withColumn("period_to", F.col("period_from")).unionByName(
+        backward_windows(shopee).select(
+            "store.*", F.col("window_from").alias("period_from"), F.col("window_to").alias("period_to")
         )
     )
-    grid = campaigns.join(F.broadcast(spine), "channel_id")
     counts = (
         L.table("ad_metric_records")
         .groupBy("store", "channel_id", "campaign_id", F.col("request_from").alias("period_from"),

@@ -18,6 +18,7 @@ from starloom.functions import (
     cursor_text,
     epoch_to_utc,
     iso_date_prefix,
+    map_first_present,
     parse_cost_comma,
     parse_cost_point,
     parse_decimal,
@@ -133,8 +134,7 @@ def first_present_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             key_used = F.lit(None).cast("string")
             for k in reversed(keys):
                 key_used = F.when(F.map_contains_key("fields", F.lit(k)), F.lit(k)).otherwise(key_used)
-            value = F.coalesce(*[F.when(F.map_contains_key("fields", F.lit(k)), F.try_element_at("fields", F.lit(k)))
-                                 for k in keys])
+            value = map_first_present("fields", keys)
             parts.append(
                 recs.filter(F.col("channel_id") == channel).select(
                     F.lit(channel).alias("channel_id"), F.lit(measure).alias("measure"),

@@ -16,7 +16,7 @@ from starloom.functions import normalize_sku, parse_iso_timestamp, utc_date, utc
 from starloom.operators import products as prod
 from starloom.operators.latest import distinct_slots
 from starloom.plans.ads_jobs import ad_metrics_view
-from starloom.plans.billing_jobs import monthly_view
+from starloom.plans.billing_jobs import DEFAULT_END, DEFAULT_START, monthly_view
 from starloom.plans.loads import update_costs
 from starloom.plans.order_jobs import fees_view, listings_view, merged_items_view, sales_orders_view
 from starloom.plans.product_jobs import products_view
@@ -79,8 +79,10 @@ def order_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def monthly_store_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per store and month: sales paid, order fees, advertising cost and operating costs."""
+def monthly_store_totals(
+    spark: SparkSession, tables_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
+) -> DataFrame:
+    """Per store and month: sales paid, order fees, advertising cost and operating costs billed from start to end."""
     L = _landed(spark, tables_dir)
     zero = F.lit(0).cast(MONEY)
 
@@ -95,7 +97,7 @@ def monthly_store_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = sales_orders_view(L).select("store", "created_at", F.col("buyer_paid").alias("_v"))
     fees = fees_view(L).select("store", "fee_date", F.col("amount").alias("_v"))
     adsm = ad_metrics_view(L).select("store", "metric_date", F.col("cost").alias("_v"))
-    opc = monthly_view(L).select("store", "metric_date", F.col("amount").alias("_v"))
+    opc = monthly_view(L, start, end).select("store", "metric_date", F.col("amount").alias("_v"))
     parts = [
         part(orders, utc_month("created_at"), "sales"),
         part(fees, F.trunc("fee_date", "MM"), "fees"),
@@ -209,15 +211,11 @@ def top_skus_by_month(spark: SparkSession, tables_dir: str, k: int = TOP_SKUS) -
     return ranked.select("store", "month", F.col("rank").cast("int").alias("rank"), "sku", "quantity", "n_orders")
 
 
-def approx_distinct_buyers(
-    spark: SparkSession, tables_dir: str, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
-    """Exact orders and the number of identified buyers per store, channel and month.
+def approx_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and the number of identified buyers per store, channel and month, both exact.
 
-    A HyperLogLog sketch (merged map-side) estimates every group. Groups whose
-    estimate is below ``exact_below`` are then counted exactly from distinct
-    (group, buyer) pairs, which the aggregate also reduces map-side, so a
-    small group is exact and no group's buyers gather in one task.
+    Orders are first counted per buyer, then per group; both steps reduce before their shuffle, so neither a
+    dominant buyer nor a large group gathers in one task.
     """
     groups = ["store", "channel_id", "month"]
     orders = (
@@ -226,25 +224,9 @@ def approx_distinct_buyers(
         .select("store", "channel_id", utc_month("created_at").alias("month"),
                 F.when(F.col("customer_id") != 0, F.col("customer_id")).alias("buyer"))
     )
-    est = orders.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n_orders"), F.approx_count_distinct("buyer", rsd).alias("estimate")
-    )
-    small = est.filter(F.col("estimate") < exact_below).select(*groups)
-    exact = (
-        orders.filter(F.col("buyer").isNotNull())
-        .join(small, groups, "left_semi")
-        .select(*groups, "buyer")
-        .distinct()
-        .groupBy(*groups)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, groups, "left").select(
-        *groups,
-        "n_orders",
-        F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
-        .otherwise(F.col("estimate"))
-        .cast("double")
-        .alias("buyers"),
+    per_buyer = orders.groupBy(*groups, "buyer").agg(F.count(F.lit(1)).alias("n"))
+    return per_buyer.groupBy(*groups).agg(
+        F.sum("n").alias("n_orders"), F.count("buyer").cast("double").alias("buyers")
     )
 
 

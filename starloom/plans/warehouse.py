@@ -21,8 +21,11 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -114,11 +117,16 @@ class Warehouse:
             live = {s: v for s, v in live.items() if s in wanted}
         if not live:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/{table}/v={v}/store={s}" for s, v in sorted(live.items())]
+        # Stores are filtered as partition values, since folder names escape some of their characters.
+        held: dict[str, list[str]] = {}
+        for store, v in sorted(live.items()):
+            held.setdefault(v, []).append(store)
+        paths = [f"{self.root}/{table}/v={v}" for v in held]
+        current = reduce(or_, [(F.col("v") == v) & F.col("store").isin(stores) for v, stores in held.items()])
         read_schema = StructType([f for f in schema.fields if f.name != "store"]).add("v", "string")
         read_schema = read_schema.add("store", "string")
         df = self.spark.read.schema(read_schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
-        return df.select(*schema.fieldNames())
+        return df.filter(current).select(*schema.fieldNames())
 
     # -- writing --------------------------------------------------------
     def write_version(self, table: str, rows: DataFrame, touched: list[str]) -> Staged:
@@ -151,7 +159,15 @@ class Warehouse:
         seq = self._seq + 1
         rows = [(t, st, v) for (t, st), v in entries.items()]
         df = self.spark.createDataFrame(rows, _MANIFEST_DDL)
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{self._manifest_path()}/seq={seq}")
+        while True:
+            try:
+                df.coalesce(1).write.mode("errorifexists").parquet(f"{self._manifest_path()}/seq={seq}")
+                break
+            except AnalysisException as exc:
+                # A folder without a finished entry is left from a stopped publish: take the next number.
+                if "PATH_ALREADY_EXISTS" not in str(exc) or self._finished(seq):
+                    raise
+                seq += 1
         self._entries.update(entries)
         self._seq = seq
         if seq > 0 and seq % SNAPSHOT_EVERY == 0:
@@ -161,6 +177,13 @@ class Warehouse:
             )
         return seq
 
+    def _finished(self, seq: int) -> bool:
+        try:
+            entry = self.spark.read.schema(_MANIFEST_DDL).parquet(f"{self._manifest_path()}/seq={seq}")
+        except AnalysisException:
+            return False
+        return bool(entry.take(1))
+
     def mark(self, name: str) -> str | None:
         return self.versions().get((f"mark:{name}", ALL_STORES))
 
