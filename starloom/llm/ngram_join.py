@@ -7,8 +7,7 @@ one of their first pairs; sets that are not alike hardly ever do. Within such a
 regions; documents near the border, by the triangle inequality, join both; and the regions split on until they are
 small and every pair in them is compared.
 
-The first round compares each document in the region of its smallest shared pair only, which links most groups of near
-copies. The second round takes the remaining regions that still hold several groups.
+Regions with documents in common are joined as one. A region that is too large for a task is joined in pairs of parts.
 """
 
 from __future__ import annotations
@@ -180,18 +179,14 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
 
     needed = members.select("doc_id").distinct()
     sets = written(
-        source.join(needed.hint("shuffle_hash"), "doc_id", "left_semi").mapInPandas(whole, "doc_id long, hashes array<long>"), "sets"
+        source.join(needed, "doc_id", "left_semi").mapInPandas(whole, "doc_id long, hashes array<long>"), "sets"
     ).dropDuplicates(["doc_id"])
 
-    start = members.groupBy("doc_id").agg(F.min("region").alias("region")).withColumn("group", F.col("doc_id"))
-    near = written(join_regions(start, sets, percent), "near")
-    groups = components(near).select(F.col("node").alias("doc_id"), "component")
-    grouped = members.join(groups, "doc_id", "left").select("region", "doc_id", F.coalesce("component", "doc_id").alias("group"))
-    # Regions with the same members need one look.
-    same = [F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("sum")]
-    several = grouped.groupBy("region").agg(*same, F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    several = several.groupBy("n", "sum").agg(F.min("region").alias("region")).select("region")
-    links = near.union(join_regions(written(grouped.join(several, "region"), "several"), sets, percent))
+    # Regions that have documents in common are joined as one, so that each set travels once.
+    leaders = members.groupBy("region").agg(F.min("doc_id").alias("b"))
+    touching = components(members.join(leaders, "region").select(F.col("doc_id").alias("a"), "b"))
+    regions = touching.select(F.col("component").alias("region"), F.col("node").alias("doc_id"), F.col("node").alias("group"))
+    links = join_regions(regions, sets, percent)
     final = components(links).select(F.col("node").alias("first_id"), "component")
     found = single.join(final, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component"))
     rows = sized.select("doc_id", "n_shingles", F.coalesce("digest", F.lit(b"")).alias("digest"))
