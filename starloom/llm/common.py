@@ -77,7 +77,7 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3
     x = np.hstack([features, np.ones((len(features), 1), features.dtype)])
     weights, mean, square = np.zeros(x.shape[1]), np.zeros(x.shape[1]), np.zeros(x.shape[1])
     for step in range(1, steps + 1):
-        gradient = (logistic(x @ weights) - labels) @ x / len(x) + penalty * np.append(weights[:-1], 0)
+        gradient = (logistic(x @ weights.astype(x.dtype)) - labels).astype(x.dtype) @ x / len(x) + penalty * np.append(weights[:-1], 0)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return weights
