@@ -32,6 +32,12 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
+def _orphans(rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose key is unknown; they are counted per key first, so that a frequent key joins as one row."""
+    per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
+    return per_key.join(known, keys, "left_anti").agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"))
+
+
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per rule, zeros included: ``(table_name, rule, violations)``."""
     parts = []
@@ -45,18 +51,15 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(_rule("sales_orders", "pk", _dup_keys(orders, ["store", "channel_id", "order_id"])))
         if customers is not None:
             known = customers.select("store", "customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-            orphan = orders.join(known, ["store", "customer_id"], "left_anti")
-            parts.append(_rule("sales_orders", "customer_fk", _count(orphan)))
+            parts.append(_rule("sales_orders", "customer_fk", _orphans(orders, known, ["store", "customer_id"])))
         parts.append(_rule("sales_orders", "created_at_not_null", _count(orders.filter(F.col("created_at").isNull()))))
     if items is not None:
         if orders is not None:
             o = orders.select("store", "order_id").distinct()
-            parts.append(_rule("order_items", "order_fk", _count(items.join(o, ["store", "order_id"], "left_anti"))))
+            parts.append(_rule("order_items", "order_fk", _orphans(items, o, ["store", "order_id"])))
         if listings is not None:
             lst = listings.select("store", "listing_id").distinct()
-            parts.append(
-                _rule("order_items", "listing_fk", _count(items.join(lst, ["store", "listing_id"], "left_anti")))
-            )
+            parts.append(_rule("order_items", "listing_fk", _orphans(items, lst, ["store", "listing_id"])))
     if customers is not None:
         parts.append(_rule("customers", "id_not_null", _count(customers.filter(F.col("customer_id").isNull()))))
     if products is not None:
@@ -77,7 +80,11 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 class IntegrityError(RuntimeError):
-    pass
+    """A publish was refused; ``counts`` holds every rule's violations."""
+
+    def __init__(self, message: str, counts: list[dict]) -> None:
+        super().__init__(message)
+        self.counts = counts
 
 
 def check_before_publish(tables: dict[str, DataFrame]) -> list[dict]:
@@ -85,5 +92,5 @@ def check_before_publish(tables: dict[str, DataFrame]) -> list[dict]:
     rows = [r.asDict() for r in integrity_audit(tables).collect()]
     bad = [r for r in rows if r["rule"] in BLOCKING_RULES and r["violations"] > 0]
     if bad:
-        raise IntegrityError(f"refusing to publish: {bad}")
+        raise IntegrityError(f"refusing to publish: {bad}", rows)
     return rows

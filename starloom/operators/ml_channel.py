@@ -161,25 +161,20 @@ def shipment_costs(shipments: DataFrame) -> DataFrame:
     )
 
 
-def attach_shipment_cost(orders: DataFrame, shipments: DataFrame, id_col: str = "shipping_id") -> DataFrame:
-    """Left join each order to its shipment cost; orders without an id skip the join.
+def attach_shipment_cost(orders: DataFrame, shipments: DataFrame, order_col: str = "id") -> DataFrame:
+    """Left join each order to the ``cost`` of its ``shipping_id``.
 
-    Orders lacking a shipment id would all hash to one join partition, so
-    they are set aside and unioned back with cost 0 instead.
+    Orders without a shipment would all meet in one join partition, so each gets a key of its own that matches nothing.
     """
-    costs = shipment_costs(shipments).withColumnRenamed("shipment_id", id_col)
-    with_id = orders.filter(F.col(id_col).isNotNull())
-    without = orders.filter(F.col(id_col).isNull()).select(
-        "*", F.lit(None).cast(MONEY_IN).alias("cost")
-    )
-    return with_id.join(costs, ["store", id_col], "left").unionByName(without)
+    key = F.coalesce("shipping_id", F.concat(F.lit("order "), F.col(order_col)))
+    costs = shipment_costs(shipments).withColumnRenamed("shipment_id", "_lookup")
+    return orders.withColumn("_lookup", key).join(costs, ["store", "_lookup"], "left").drop("_lookup")
 
 
 def enrich_shipping(current: DataFrame, shipments: DataFrame) -> DataFrame:
     """Each current order with its actual shipment cost and whether a lookup matched."""
     orders = current.select("store", F.col("id").alias("order_id"), F.col("shipping.id").alias("shipping_id"))
-    j = attach_shipment_cost(orders, shipments)
-    return j.select(
+    return attach_shipment_cost(orders, shipments, "order_id").select(
         "store",
         "order_id",
         "shipping_id",

@@ -43,7 +43,6 @@ class ChannelSpec:
     orders: Projection
     items: Projection
     fees: Projection
-    optional: bool = False
 
 
 @dataclass
@@ -101,18 +100,10 @@ SHOPEE = ChannelSpec(
 CHANNELS = [ML, SHOPEE]
 
 
-def find_channel(name: str, channels: list[ChannelSpec] | None = None) -> ChannelSpec:
-    """A channel by case-insensitive name."""
-    for spec in channels or CHANNELS:
-        if spec.name.lower() == name.strip().lower():
-            return spec
-    raise KeyError(f"unknown channel {name!r}")
-
-
-def channels_table(spark, channels: list[ChannelSpec] | None = None) -> DataFrame:
-    """The channel dimension, filled from the specs."""
-    rows = [(c.channel_id, c.name) for c in (channels or CHANNELS)]
-    return spark.createDataFrame(rows, "channel_id int, channel_name string")
+def channels_table(spark, channels: list[ChannelSpec], stores: list[str]) -> DataFrame:
+    """The channel dimension of some stores, filled from the specs."""
+    rows = [(store, c.channel_id, c.name) for store in stores for c in channels]
+    return spark.createDataFrame(rows, "store string, channel_id int, channel_name string")
 
 
 def orders_to_star(spec: ChannelSpec, prepared: DataFrame) -> StarBundle:

@@ -72,6 +72,9 @@ def truncate_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for table, path, column, width, in_array in WIDTH_FIELDS:
         values = F.explode(F.col(path)) if in_array else F.col(path)
+        stored = truncate_text("raw_text", width)
+        if column == "nickname":
+            stored = F.when(stored == "", F.lit(shp.UNKNOWN_BUYER)).otherwise(stored)
         raw = L.table(table).select("store", values.alias("raw_text")).distinct()
         parts.append(
             raw.select(
@@ -79,7 +82,7 @@ def truncate_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.lit(table).alias("source"),
                 F.lit(column).alias("column_name"),
                 "raw_text",
-                truncate_text("raw_text", width).alias("text"),
+                stored.alias("text"),
                 F.coalesce(F.char_length("raw_text"), F.lit(0)).alias("n_chars"),
                 (F.coalesce(F.char_length("raw_text"), F.lit(0)) > width).alias("was_cut"),
             )

@@ -31,6 +31,7 @@ from starloom.operators.upsert import replace_children, upsert
 from starloom.plans.channels import ChannelSpec, channels_table, orders_to_star
 from starloom.plans.warehouse import Txn, Warehouse
 from starloom.schemas import STAR_KEYS
+from starloom.session import fresh_dir
 from starloom.sources.landed import Landed
 
 log = logging.getLogger(__name__)
@@ -74,12 +75,13 @@ def _upsert_table(txn: Txn, table: str, batch: DataFrame, stores: list[str]) ->
 
 
 def commit(txn: Txn, audit_tables: list[str]) -> LoadReport:
-    """Audit the transaction's view of the tables, then publish all its versions together."""
+    """Audit the stores that the transaction touched, then publish all its versions together."""
     report = LoadReport()
     if not any(txn.staged.values()) and not txn.marks:
         return report
     if audit_tables:
-        report.audit = check_before_publish({t: txn.read(t) for t in audit_tables})
+        touched = sorted({store for versions in txn.staged.values() for s in versions for store in s.touched})
+        report.audit = check_before_publish({t: txn.read(t, touched) for t in audit_tables})
         for r in report.audit:
             if r["violations"]:
                 log.warning("audit %s.%s: %d", r["table_name"], r["rule"], r["violations"])
@@ -98,32 +100,55 @@ def run_concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object
 
 @dataclass
 class Prepared:
-    """A channel's prepared current orders, cached, with the stores they touch."""
+    """A channel's prepared current orders, with the stores they touch."""
 
     spec: ChannelSpec
     rows: DataFrame
     stores: list[str]
 
-    def release(self) -> None:
-        self.rows.unpersist()
 
+def prepare_channel(spec: ChannelSpec, landed: Landed) -> Prepared:
+    """Write a channel's prepared orders once to the shared work folder, for its five projections to read."""
+    rows = spec.prepare(landed)
+    path = fresh_dir(landed.spark, "prepared-orders")
+    rows.write.parquet(path)
+    rows = landed.spark.read.schema(rows.schema).parquet(path)
+    return Prepared(spec, rows, batch_stores(rows))
 
-def prepare_channels(specs: list[ChannelSpec], landed: Landed, skip_failed: bool = False) -> list[Prepared]:
-    """Prepare and cache each channel's orders concurrently; a failed channel is skipped when asked."""
 
-    def prep(spec: ChannelSpec):
-        rows = spec.prepare(landed).persist()
-        try:
-            return Prepared(spec, rows, batch_stores(rows))
-        except Exception:
-            rows.unpersist()
-            if not skip_failed:
-                raise
-            log.exception("channel %s failed to load; the others go on", spec.name)
-            return None
+def prepare_channels(parts: list[tuple[ChannelSpec, Landed]]) -> list[Prepared]:
+    """Prepare each channel's orders concurrently; channels without orders are left out."""
+    done = run_concurrently({spec.name: (lambda s=spec, d=landed: prepare_channel(s, d)) for spec, landed in parts})
+    return [p for p in done.values() if p.stores]
 
-    done = run_concurrently({s.name: (lambda s=s: prep(s)) for s in specs})
-    return [p for p in (done[s.name] for s in specs) if p is not None and p.stores]
+
+def can_load(spec: ChannelSpec, landed: Landed) -> bool:
+    """Whether all of a channel's star rows can be computed and no order key repeats."""
+    try:
+        tables = orders_to_star(spec, prepare_channel(spec, landed).rows).as_dict()
+        for rows in tables.values():
+            rows.write.format("noop").mode("overwrite").save()
+        return tables["sales_orders"].groupBy(*STAR_KEYS["sales_orders"]).count().where("count > 1").isEmpty()
+    except Exception:
+        log.exception("channel %s cannot load for %s", spec.name, landed.stores)
+        return False
+
+
+def loadable_parts(
+    specs: list[ChannelSpec], landed: Landed
+) -> tuple[list[tuple[ChannelSpec, Landed]], list[tuple[str, str]]]:
+    """Each channel limited to the stores it can load, and the (channel, store) pairs it cannot.
+
+    Meant for after a failure: it computes the rows of one store and channel after another.
+    """
+    stores = landed.order_stores()
+    parts, failed = [], []
+    for spec in specs:
+        good = [store for store in stores if can_load(spec, landed.of_stores([store]))]
+        failed += [(spec.name, store) for store in stores if store not in good]
+        if good:
+            parts.append((spec, landed.of_stores(good)))
+    return parts, failed
 
 
 def order_table_rows(txn: Txn, prepared: list[Prepared]) -> dict[str, tuple[DataFrame, list[str]]]:
@@ -165,13 +190,9 @@ def order_table_rows(txn: Txn, prepared: list[Prepared]) -> dict[str, tuple[Data
 
 def stage_channels(txn: Txn, specs: list[ChannelSpec], landed: Landed) -> list[str]:
     """Stage the five order tables for several channels at once; returns the stores touched."""
-    prepared = prepare_channels(specs, landed)
-    try:
-        txn.stage_all(order_table_rows(txn, prepared))
-        return sorted({s for p in prepared for s in p.stores})
-    finally:
-        for p in prepared:
-            p.release()
+    prepared = prepare_channels([(spec, landed) for spec in specs])
+    txn.stage_all(order_table_rows(txn, prepared))
+    return sorted({s for p in prepared for s in p.stores})
 
 
 def stage_channel(txn: Txn, spec: ChannelSpec, landed: Landed) -> list[str]:
@@ -186,11 +207,6 @@ def load_channel(wh: Warehouse, spec: ChannelSpec, landed: Landed) -> LoadReport
     return commit(txn, ORDER_AUDIT)
 
 
-def stage_channels_table(txn: Txn, specs: list[ChannelSpec]) -> None:
-    """Stage the channel dimension from the specs."""
-    txn.stage("channels", channels_table(txn.spark, specs), [])
-
-
 def stage_products(txn: Txn, products: DataFrame) -> list[str]:
     """Upsert products: SKU and description change, stored unit costs stay (new ones get the batch's)."""
     stores = batch_stores(products)
@@ -287,12 +303,11 @@ def load_operating_costs(wh: Warehouse, rows: DataFrame) -> LoadReport:
     return report
 
 
-def create_star_schema(wh: Warehouse, specs: list[ChannelSpec]) -> LoadReport:
-    """Start a warehouse: publish the channel dimension from the specs.
+def create_star_schema(wh: Warehouse, specs: list[ChannelSpec], stores: list[str]) -> LoadReport:
+    """Start a warehouse for some stores: publish their channel dimension.
 
-    The other eight tables need no creation step: a table with no published
-    version reads as an empty DataFrame of its declared schema.
+    The other tables need no creation step: without a published version they read as empty, with their schema.
     """
     txn = wh.begin()
-    stage_channels_table(txn, specs)
+    txn.stage("channels", channels_table(txn.spark, specs, stores), stores)
     return commit(txn, [])

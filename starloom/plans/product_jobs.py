@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import normalize_sku
 from starloom.operators import products as prod
-from starloom.plans.loads import apply_costs, load_products, update_costs
+from starloom.plans.loads import apply_costs, load_products
 from starloom.plans.order_jobs import listings_view
 from starloom.plans.warehouse import new_warehouse
 from starloom.session import ensure_utc, fresh_dir
@@ -94,22 +94,25 @@ def enrich_product_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prod.enrich_product_costs(products_view(L), prod.merge_cost_sources(L.table("cost_lists")))
 
 
+def _priced_products(landed: Landed, costs: DataFrame) -> DataFrame:
+    """Load the landed products, apply costs to them by exact SKU and return the written product table."""
+    wh = new_warehouse(landed.spark, fresh_dir(landed.spark, "star"))
+    load_products(wh, products_view(landed))
+    updated = apply_costs(wh, costs).extra["updated_products"]
+    log.warning("%d products got a new unit cost", updated)
+    return wh.read("products")
+
+
 def update_product_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Products with merged costs applied by exact SKU (``loads.update_costs`` also observes the match count)."""
+    """Apply the merged cost lists to the stored products; the number of updated products is logged."""
     L = _landed(spark, tables_dir)
-    out, _ = update_costs(products_view(L), prod.merge_cost_sources(L.table("cost_lists")))
-    return out
+    return _priced_products(L, prod.merge_cost_sources(L.table("cost_lists")))
 
 
 def bulk_cost_update(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply each store's bulk price sheet to its stored products and return the written product table."""
+    """Apply each store's bulk price sheet to its stored products; the number of updated products is logged."""
     L = _landed(spark, tables_dir)
-    wh = new_warehouse(spark, fresh_dir(spark, "star"))
-    load_products(wh, products_view(L))
-    prices = prod.last_cost(cost_src.scan_cost_sheet(L.table("cost_lists"), "bulk_sheet"))
-    report = apply_costs(wh, prices)
-    log.info("bulk cost update: %s products updated", report.extra.get("updated_products"))
-    return wh.read("products")
+    return _priced_products(L, prod.last_cost(cost_src.scan_cost_sheet(L.table("cost_lists"), "bulk_sheet")))
 
 
 def upsert_products(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:

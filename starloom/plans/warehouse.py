@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from starloom.schemas import star_schema
 
-ALL_STORES = "*"
+ALL_STORES = "*"  # marks belong to no store
 # Every this many publishes, the whole manifest state is also written as a snapshot, so a reader
 # reads the latest snapshot and the few entries after it instead of every entry ever published.
 SNAPSHOT_EVERY = 20
@@ -85,12 +85,17 @@ class Warehouse:
                 (r["table_name"], r["store"]): r["version"]
                 for r in snaps.filter(F.col("seq") == since).collect()
             }
-        m = self.spark.read.schema(schema).parquet(self._manifest_path()).filter(F.col("seq") > since)
-        rows = (
-            m.groupBy("table_name", "store")
-            .agg(F.max_by("version", "seq").alias("version"), F.max("seq").alias("seq"))
-            .collect()
-        )
+        try:
+            m = self.spark.read.schema(schema).parquet(self._manifest_path()).filter(F.col("seq") > since)
+            rows = (
+                m.groupBy("table_name", "store")
+                .agg(F.max_by("version", "seq").alias("version"), F.max("seq").alias("seq"))
+                .collect()
+            )
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            rows = []  # nothing published yet
         base.update({(r["table_name"], r["store"]): r["version"] for r in rows})
         self._entries = base
         self._seq = max([r["seq"] for r in rows], default=since)
@@ -107,11 +112,6 @@ class Warehouse:
             entries.update(overlay)
         schema = star_schema(table)
         live = {s: v for (t, s), v in entries.items() if t == table and v is not None}
-        if "store" not in schema.fieldNames():
-            v = live.get(ALL_STORES)
-            if v is None:
-                return self.spark.createDataFrame([], schema)
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/v={v}")
         if stores is not None:
             wanted = set(stores)
             live = {s: v for s, v in live.items() if s in wanted}
@@ -135,9 +135,6 @@ class Warehouse:
         schema = star_schema(table)
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         path = f"{self.root}/{table}/v={version}"
-        if "store" not in schema.fieldNames():
-            rows.write.mode("errorifexists").parquet(path)
-            return Staged(table, version, [ALL_STORES], [ALL_STORES], -1)
         obs = Observation(f"write-{table}-{version}")
         observed = rows.observe(obs, F.collect_set("store").alias("stores"), F.count(F.lit(1)).alias("rows"))
         observed.write.mode("errorifexists").partitionBy("store").parquet(path)
@@ -258,15 +255,6 @@ class Txn:
     def publish(self) -> int:
         return self.wh.publish(self.final_staged(), self.marks)
 
-    def child(self) -> "Txn":
-        """A nested transaction that sees this one's versions; ``absorb`` it only when it succeeded."""
-        return Txn(self.wh, {}, dict(self.overlay))
-
-    def absorb(self, child: "Txn") -> None:
-        for table, versions in child.staged.items():
-            self.staged.setdefault(table, []).extend(versions)
-        self.overlay.update(child.overlay)
-
 
 def new_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """A warehouse in a new, empty folder (nothing to read yet)."""

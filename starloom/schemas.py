@@ -66,7 +66,7 @@ LANDED_DDL = {
 STAR_DDL = {
     "customers": "store string, customer_id bigint, nickname string, full_name string",
     "products": f"store string, product_id string, sku string, description string, unit_cost {MONEY}",
-    "channels": "channel_id int, channel_name string",
+    "channels": "store string, channel_id int, channel_name string",
     "listings": "store string, listing_id string, channel_id int, sku string, title string, listing_type string",
     "sales_orders": (
         "store string, order_id string, channel_id int, customer_id bigint, created_at timestamp, "

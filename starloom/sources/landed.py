@@ -8,12 +8,14 @@ inferred, and lets Spark prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+import copy
 import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.schemas import landed_schema
+from starloom.sources.costs import normalize_headers, require_columns
 
 TABLES = (
     "ml_order_records",
@@ -36,8 +38,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One landed table with its declared schema."""
-    return spark.read.schema(landed_schema(name)).parquet(table_path(tables_dir, name))
+    """One landed table with its declared schema; a cost list must have its SKU and cost columns itself."""
+    schema, path = landed_schema(name), table_path(tables_dir, name)
+    if name != "cost_lists":
+        return spark.read.schema(schema).parquet(path)
+    # Sheets are typed by hand: a declared schema would fill a missing or misspelt column with nulls.
+    rows = require_columns(normalize_headers(spark.read.parquet(path)), ["sku", "cost"], "cost list")
+    return rows.select(
+        *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+    )
 
 
 def to_datetime(value) -> _dt.datetime:
@@ -61,15 +70,16 @@ class Landed:
     """The landed tables of one folder, optionally limited to rows landed in ``[since, until)``.
 
     The limit splits the landed history into successive loads: everything
-    before a cut is one load, everything at or after it the next.
+    before a cut is one load, everything at or after it the next. ``stores`` limits every table to some stores.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, since=None, until=None, share: bool = False):
+    def __init__(self, spark: SparkSession, tables_dir: str, since=None, until=None, share: bool = False, stores=None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.since = since
         self.until = until
         self.share = share
+        self.stores = stores
         self._shared: dict[str, DataFrame] = {}
 
     def shared_result(self, name: str, build) -> DataFrame:
@@ -94,7 +104,10 @@ class Landed:
         return self._shared[name]
 
     def whole(self, name: str) -> DataFrame:
-        return read_landed(self.spark, self.tables_dir, name)
+        return self._selected(read_landed(self.spark, self.tables_dir, name))
+
+    def _selected(self, df: DataFrame) -> DataFrame:
+        return df if self.stores is None else df.filter(F.col("store").isin(self.stores))
 
     def table(self, name: str) -> DataFrame:
         df = self.whole(name)
@@ -107,10 +120,23 @@ class Landed:
         return df
 
     def before(self, cut) -> "Landed":
-        return Landed(self.spark, self.tables_dir, self.since, cut, self.share)
+        return self._limited(until=cut)
 
     def after(self, cut) -> "Landed":
-        return Landed(self.spark, self.tables_dir, cut, self.until, self.share)
+        return self._limited(since=cut)
+
+    def of_stores(self, stores: list[str]) -> "Landed":
+        return self._limited(stores=stores)
+
+    def _limited(self, **limits) -> "Landed":
+        part = copy.copy(self)
+        part.__dict__.update(limits, _shared={})
+        return part
+
+    def order_stores(self) -> list[str]:
+        """Every store with landed orders."""
+        names = self.table("ml_order_records").select("store").union(self.table("shopee_order_details").select("store"))
+        return sorted(r["store"] for r in names.where("store is not null").distinct().collect())
 
 
 class BatchLanded(Landed):
@@ -122,5 +148,5 @@ class BatchLanded(Landed):
 
     def table(self, name: str) -> DataFrame:
         if name in self.batches:
-            return self.batches[name]
+            return self._selected(self.batches[name])
         return super().table(name)

@@ -53,10 +53,9 @@ def test_monthly_sales_equal_the_orders(spark, data_root):
 
 
 def test_margin_is_paid_less_fees_and_cost(spark, data_root):
-    rows = report_jobs.order_margin(spark, f"{data_root}/sf0.01").limit(2000).collect()
-    for r in rows:
-        assert r.margin == r.buyer_paid - r.fees - r.product_cost
-        assert r.uncosted_lines >= 0
+    rows = report_jobs.order_margin(spark, f"{data_root}/sf0.01")
+    wrong = "margin is distinct from buyer_paid - fees - product_cost or uncosted_lines < 0"
+    assert rows.where(wrong).isEmpty()
 
 
 def test_roas_is_revenue_over_cost(spark, data_root):
