@@ -34,8 +34,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that high n-gram similarity connects."""
-    return keep(docs, similar_documents(docs).where("doc_id = component_id")).dropDuplicates(["doc_id"])
+    """One document of each group connected by texts that share at least 80 % of their five-word runs."""
+    found = similar_documents(docs, percent=80, words=5)
+    return keep(docs, found.where("doc_id = component_id")).dropDuplicates(["doc_id"])
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

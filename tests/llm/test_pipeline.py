@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, drop_near_copies
 from starloom.llm.common import written
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
@@ -25,3 +25,12 @@ def test_stages_in_turn(spark):
     assert sorted(kept["exact duplicates"]) == list(range(170))
     assert sorted(kept["near duplicates"]) == list(range(150))
     assert set(kept["source mix"]) == set(kept["packing"]) <= set(range(150))
+
+
+def test_near_copies_of_one_changed_word(spark):
+    # Made-up texts of 50 words: they share 46 - 5 of 51 five-word runs (80 %), but 48 - 3 of 51 three-word runs (88 %).
+    words = [f"word{i}" for i in range(50)]
+    changed = [*words[:25], "other", *words[26:]]
+    rows = [(1, " ".join(words), "en", "a", 0), (2, " ".join(changed), "en", "a", 0), (3, "something else", "en", "a", 0)]
+    kept = drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
