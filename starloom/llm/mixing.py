@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.common import WORD, written
@@ -51,6 +51,21 @@ def shard_quotas(quotas: np.ndarray, shards: int, shard: int, seed: int) -> np.n
     return held
 
 
+def last_turns(turns: DataFrame, used: DataFrame) -> DataFrame:
+    """Up to which ``turn`` the partly taken block of each source gives its documents: the one that reaches the target."""
+    partly = used.where("part < 1").select("source", "block", "pass", (F.round("target") - F.col("before")).alias("room"))
+    order = Window.partitionBy("source", "block", "pass").orderBy("turn")
+    return (
+        turns.join(F.broadcast(partly), ["source", "block"])
+        .groupBy("source", "block", "pass", "room", "turn")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("before", F.sum("size").over(order) - F.col("size"))
+        .where("before < room")
+        .groupBy("source", "block", "pass")
+        .agg(F.max("turn").alias("last"))
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
@@ -58,6 +73,7 @@ def mix_sources(
     blocks: int = 1024,
     shards: int = 64,
     seed: int = 17,
+    whole: bool = False,
 ) -> DataFrame:
     """Give every document its part in a mix of ``share`` times the corpus's words.
 
@@ -65,8 +81,9 @@ def mix_sources(
     pieces each source is dealt into. Returns the columns of ``docs`` and a struct column ``mix``: ``size`` (words),
     ``source_size``, ``target`` (words of its source in the mix), ``taken`` and ``draws``, an array with one entry for
     each pass that takes the document: ``shard``, ``position`` (sort key within the shard) and ``words``. The last
-    block of a source is taken in part, each document in proportion. Null texts have size 0; an empty table gives no
-    rows. Only one number per source reaches the driver.
+    block of a source is taken in part: each document in proportion or, if ``whole``, whole documents in the order of
+    a hash of their ids until the target is reached. Null texts have size 0; an empty table gives no rows. Only one
+    number per source reaches the driver.
     """
     spark = docs.sparkSession
     drawn = F.struct(
@@ -95,6 +112,11 @@ def mix_sources(
         .withColumn("part", F.least(F.lit(1.0), (F.round("target") - F.col("before")) / F.col("words")))
         .where("part > 0")
     )
+    if whole:
+        turns = sized.select("_in.*", F.xxhash64("_row.doc_id", F.lit(seed + 2)).alias("turn"))
+        used = used.join(last_turns(turns, used), ["source", "block", "pass"], "left")
+    else:
+        used = used.withColumn("last", F.lit(None).cast("long"))
     counts = {r["number"]: r["count"] for r in used.groupBy("number").count().collect()}
     quotas = np.array([counts.get(i, 0) for i in range(len(sums))], dtype=np.int64)
 
@@ -115,18 +137,25 @@ def mix_sources(
     draws = (
         used.join(owners, ["number", "rank"])
         .groupBy("source", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("pass", "shard", "part"))).alias("passes"))
+        .agg(F.sort_array(F.collect_list(F.struct("pass", "shard", "part", "last"))).alias("passes"))
     )
     rows = sized.withColumns({"source": F.col("_in.source"), "block": F.col("_in.block")})
     rows = rows.select(F.struct("_row", "_in").alias("_doc"), "source", "block")
     joined = rows.join(draws, ["source", "block"], "left").join(F.broadcast(sources), "source")
     size = F.col("_doc._in.size")
+    turn = F.xxhash64("_doc._row.doc_id", F.lit(seed + 2))
+
+    def given(p: Column) -> Column:
+        if whole:
+            return F.when(p["last"].isNull() | (turn <= p["last"]), size).otherwise(0)
+        return F.round(size * p["part"]).cast("long")
+
     entries = F.transform(
-        F.coalesce("passes", F.array().cast("array<struct<pass:int,shard:int,part:double>>")),
+        F.coalesce("passes", F.array().cast("array<struct<pass:int,shard:int,part:double,last:long>>")),
         lambda p: F.struct(
             p["shard"].alias("shard"),
             F.xxhash64(F.col("_doc._row.doc_id"), p["pass"], F.lit(seed + 1)).alias("position"),
-            F.round(size * p["part"]).cast("long").alias("words"),
+            given(p).alias("words"),
         ),
     )
     mix = F.struct(
@@ -142,17 +171,12 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **settings: object) -> DataFrame:
     """The mix itself: the rows of ``docs`` once per pass that takes them, in their shards' shuffled order.
 
-    A document taken in part keeps its first words, joined by single spaces; one of which no word is taken is left out.
+    Every text is whole, so a source may exceed its target by a part of one document. Documents without words are left out.
     """
-    mixed = mix_sources(docs, **settings)
-    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    text = F.when(F.col("draw.words") == F.col("mix.size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, 1, F.col("draw.words").cast("int")), " ")
-    )
     return (
-        mixed.withColumn("draw", F.explode("mix.draws"))
+        mix_sources(docs, whole=True, **settings)
+        .withColumn("draw", F.explode("mix.draws"))
         .where("draw.words > 0")
-        .withColumn("text", text)
         .repartition(F.col("draw.shard"))
         .sortWithinPartitions("draw.shard", "draw.position")
         .select(*docs.columns)

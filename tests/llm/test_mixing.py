@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starloom.llm.mixing import mix_sources, mixed_documents, shard_quotas, targets
 
@@ -50,7 +51,20 @@ def test_documents_and_sources(spark):
     assert sorted(map(str, again)) == sorted(map(str, mixed))
     out = mixed_documents(df, blocks=32, shards=5)
     assert out.columns == df.columns
-    assert sum(len(r.text.split()) for r in out.collect()) == sum(r.taken for r in mixed)
+    taken = mix_sources(df, blocks=32, shards=5, whole=True).agg(F.sum("mix.taken")).first()[0]
+    assert sum(len(r.text.split()) for r in out.collect()) == taken
+
+
+def test_mixed_texts_are_whole(spark):
+    # Made-up documents in few blocks, so that the last block of a source holds many.
+    rows = [(i, f"text  {i}\n" + "w " * (i % 50), "abc"[i % 3], 0) for i in range(600)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    texts, sums = {r[0]: r[1] for r in rows}, defaultdict(int)
+    for r in mixed_documents(df, blocks=4, shards=5).collect():
+        assert r.text == texts[r.doc_id]
+        sums[r.source] += len(r.text.split())
+    targets_of = {r.source: r.target for r in mix_sources(df, blocks=4, shards=5).select("source", "mix.target").collect()}
+    assert all(-1 <= sums[source] - target <= 52 for source, target in targets_of.items())
 
 
 def test_empty_table(spark):
