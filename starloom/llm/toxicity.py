@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.common import bounded_sample, fit_logistic, logistic, texts, written
@@ -24,6 +24,7 @@ MAX_TERMS = 500
 STEM_LENGTHS = (5, 6, 7)
 FUZZY_FROM = 5  # shorter terms allow no error
 CONTEXT = 6
+MIN_HASHES = 4
 QUOTE_MARKS = frozenset("\"“”„«»‹›")
 MARKS = ".,;:!?()[]%&$*#|'\"“”„«»‹›-"
 REPORTING = frozenset("said says wrote quote quoted called dit cite sagte schrieb zitat dijo cita escribió".split())
@@ -119,13 +120,26 @@ def hits(text: str, automaton: TermAutomaton) -> list[float]:
     return [*np.log1p([*counts, quoted]), 10 * len(found) / max(10, len(words))]
 
 
+def signature(text: str) -> Column:
+    """The smallest hashes of a text's pairs of neighbouring words, by several hash functions.
+
+    Near copies mostly share all of them; other texts, whatever words they have in common, hardly ever do.
+    """
+    words = F.split(F.lower(text), r"\s+")
+    following = F.slice(words, F.lit(2), F.size(words))
+
+    def smallest(seed: int) -> Column:
+        return F.array_min(F.zip_with(words, following, lambda a, b: F.xxhash64(a, b, F.lit(seed))))
+
+    return F.array(*map(smallest, range(MIN_HASHES)))
+
+
 def learn_entries(labelled: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
     """Words and stems that occur in at least 20 times as large a share of toxic as of clean texts.
 
-    Of texts that share their smallest word hash and label, as near copies do, one is counted.
+    Of near copies with the same label, one is counted.
     """
-    first = F.array_min(F.transform(F.split("text", r"\s+"), lambda w: F.xxhash64(w)))
-    single = labelled.withColumn("_copy", first).dropDuplicates(["_copy", "toxic"])
+    single = labelled.withColumn("_copy", signature("text")).dropDuplicates(["_copy", "toxic"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -6,7 +6,7 @@ import zlib
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starloom.llm.toxicity import FUZZY_FROM, TermAutomaton, hits, score_toxicity
+from starloom.llm.toxicity import FUZZY_FROM, TermAutomaton, hits, learn_entries, score_toxicity
 
 
 def distance(a, b):
@@ -58,3 +58,15 @@ def test_no_labels_and_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert score_toxicity(docs, none).first().score <= 0.5
     assert score_toxicity(docs.limit(0), none).count() == 0
+
+
+def test_only_real_copies_count_once(spark):
+    rng = random.Random(3)  # made-up words stand for insults and common words
+    common = [f"c{i}" for i in range(30)]
+
+    def text(*own):
+        return " ".join(rng.sample([*common, *own], len(common) + len(own)))
+
+    rows = [(text("grzb"), 1) for _ in range(10)] + [(text("fwtz"), 1)] * 10 + [(text(), 0) for _ in range(60)]
+    entries = learn_entries(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "grzb" in entries and "fwtzi" not in entries and "fwtz" not in entries
