@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from starloom.llm.common import bounded_sample, fit_logistic, logistic, texts, written
 
 TRAINING_ROWS = 20_000
-MAX_TERMS = 500
 STEM_LENGTHS = (5, 6, 7)
 FUZZY_FROM = 5  # shorter terms allow no error
 CONTEXT = 6
@@ -134,7 +133,7 @@ def signature(text: str) -> Column:
     return F.array(*map(smallest, range(MIN_HASHES)))
 
 
-def learn_entries(labelled: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
+def learn_entries(labelled: DataFrame) -> list[str]:
     """Words and stems that occur in at least 20 times as large a share of toxic as of clean texts.
 
     Of near copies with the same label, one is counted.
@@ -153,14 +152,13 @@ def learn_entries(labelled: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
 
     counts = single.select("text", "toxic").mapInPandas(count, "term string, clean long, toxic long")
     sums = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 5")
-    rows = sums.orderBy(F.desc("toxic"), "term").limit(20 * max_terms).collect()
-    whole = next((r for r in rows if r["term"] == ""), None)
+    sums = written(sums, "term-counts")
+    whole = sums.where("term = ''").first()
     if not whole:
         return []
     odds = whole["toxic"] / max(1, whole["clean"])
-    good = [r for r in rows if r["term"] and r["toxic"] > 20 * odds * (r["clean"] + 0.25)]
-    good.sort(key=lambda r: (-r["toxic"], len(r["term"]), r["term"]))
-    return [r["term"] for r in good[:max_terms]]
+    good = sums.where("term != ''").where(F.col("toxic") > 20 * odds * (F.col("clean") + 0.25))
+    return sorted(r["term"] for r in good.select("term").collect())  # bounded, as the labelled texts are
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:

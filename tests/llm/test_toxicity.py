@@ -70,3 +70,10 @@ def test_only_real_copies_count_once(spark):
     rows = [(text("grzb"), 1) for _ in range(10)] + [(text("fwtz"), 1)] * 10 + [(text(), 0) for _ in range(60)]
     entries = learn_entries(spark.createDataFrame(rows, "text string, toxic int"))
     assert "grzb" in entries and "fwtzi" not in entries and "fwtz" not in entries
+
+
+def test_keeps_every_entry_that_marks_toxic_texts(spark):
+    rng = random.Random(4)  # made-up words stand for insults
+    terms = [f"t{i}" for i in range(100, 800)]
+    rows = [(" ".join(rng.sample(terms, 700)), 1) for _ in range(6)] + [(" ".join(rng.sample("abcdefghijklmn", 14)), 0) for _ in range(60)]
+    assert learn_entries(spark.createDataFrame(rows, "text string, toxic int")) == terms
