@@ -11,9 +11,11 @@ from starloom.llm.mixing import mix_sources
 from starloom.llm.neighbours import nearest
 from starloom.llm.ngram_join import similar_documents
 from starloom.llm.packing import pack_documents
+from starloom.llm.personal_data import count_personal_data, find_personal_data
 from starloom.llm.quality import score_quality
 from starloom.llm.repeated_bytes import remove_repeated_bytes
 from starloom.llm.repeated_windows import remove_repeated_windows
+from starloom.llm.token_alignment import align_tokenizers
 from starloom.llm.toxicity import score_toxicity
 
 
@@ -66,3 +68,13 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many bytes of each document belong to a string of 200 bytes that stands somewhere else too."""
     return remove_repeated_bytes(read_table(spark, tables_dir, "documents")).drop("spans")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each other in each document."""
+    return align_tokenizers(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds addresses, card, account, tax and phone numbers."""
+    return count_personal_data(find_personal_data(read_table(spark, tables_dir, "documents")))
