@@ -27,6 +27,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 WORD_START = "▁"
 # A pair of ids is one number: the first id, then this many bits for the second.
 ID_BITS = 20
+# Documents whose links are held in memory together.
+ROWS_AT_ONCE = 500
 
 FACTS = ["n_a", "n_b", "n_groups", "n_links"]
 SCHEMA = (
@@ -67,9 +69,9 @@ class Aligner:
             return bytes([int(piece[3:5], 16)])
         return b"" if self.second.is_control(i) else piece.replace(WORD_START, " ").encode()
 
-    def align(self, text: str, second: list[int]) -> tuple:
+    def align(self, text: str) -> tuple:
         """One document's counts, hash of its groups, and links: ids with their counterpart, and other pairs."""
-        whole = f" {text}".encode()
+        whole, second = f" {text}".encode(), self.second.encode(text)
         a, b = np.array(self.first.encode_ordinary(f" {text}")), np.array(second)
         if (
             not text
@@ -136,12 +138,12 @@ def align_tokenizers(docs: DataFrame, folder: str | None = None) -> DataFrame:
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         both = aligner(*files)
         for batch in batches:
-            second = both.second.encode(list(batch["text"]), num_threads=1)
-            rows = [both.align(text, ids) for text, ids in zip(batch["text"], second, strict=True)]
-            found = pd.DataFrame(rows, columns=names[2:])
-            found.insert(0, "row", batch["row"].to_numpy())
-            found.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield found
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[start : start + ROWS_AT_ONCE]
+                found = pd.DataFrame([both.align(text) for text in part["text"]], columns=names[2:])
+                found.insert(0, "row", part["row"].to_numpy())
+                found.insert(0, "doc_id", part["doc_id"].to_numpy())
+                yield found
 
     rows = texts(docs).withColumn("row", F.monotonically_increasing_id())
     aligned = written(rows.mapInPandas(tokens, SCHEMA), "aligned-tokens")
