@@ -12,6 +12,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -28,34 +29,43 @@ RANK_PARTS = 256
 # A worker keeps the ids of the words met last, in two generations of this size.
 CACHED_WORDS = 300_000
 CLOSING = tuple(",.;:!?")
+SPECIAL, WORD_END = "<|", "\0"
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
 class WordTokenizer(dict):
     """Token ids of texts, as little-endian 32-bit bytes; a dictionary that remembers the ids of recurring words.
 
-    The vocabulary never joins text across white space, so words can be encoded apart.
+    The vocabulary never joins text across white space, so words can be encoded apart. Words of letters alone, nearly
+    all there are, are merged from the same vocabulary by a faster library.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.letters = letter_encoding(self.tokenizer.get_vocab())
         self.older: dict[str, bytes] = {}
 
+    def encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
-        if ids is None and word[-1:] in CLOSING and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]  # a mark after a letter is a token of its own
-        elif ids is None and word[:1].isupper() and word.isascii():
-            ids = self[word.lower()]  # the vocabulary has lower case only
-        elif ids is None:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if ids is None:
+            lower = word.lower()  # the vocabulary has lower case only
+            if word[-1:] in CLOSING and lower[-2:-1].isalpha():
+                ids = self[word[:-1]] + self[word[-1]]  # a mark after a letter is a token of its own
+            elif lower.isalpha() and "Σ" not in word and is_normalized("NFC", word):
+                ids = array("I", self.letters.encode_ordinary(lower + WORD_END)).tobytes()
+            else:
+                ids = self.encode(word)
         self[word] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
+        if SPECIAL in text:  # it may hold a special token, which stands for itself within words too
+            return self.encode(text)
         data = b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
         if len(self) > CACHED_WORDS:
             self.older = dict(self)
@@ -63,6 +73,22 @@ class WordTokenizer(dict):
         return data
 
 
+def letter_encoding(vocabulary: dict[str, int]):
+    """The vocabulary's merges for single lower-case words that ``WORD_END`` closes."""
+    import tiktoken
+
+    # The letters that the vocabulary writes for bytes: printable ones stand for themselves, others follow from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + at): b for at, b in enumerate(others)}
+    ranks = {}
+    for token, i in vocabulary.items():
+        if not token.startswith(SPECIAL):
+            own = token.removesuffix("</w>")
+            ranks[bytes(map(byte.__getitem__, own)) + (WORD_END.encode() if own != token else b"")] = i
+    return tiktoken.Encoding("letters", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+
 def word_tokenizer(path: str) -> WordTokenizer:
     """This worker's tokenizer for a vocabulary, with what it remembers from earlier tasks."""
     if path not in _TOKENIZERS:

@@ -1,6 +1,7 @@
 """Packing: pieces rebuild every document's ids, sequences have no gaps and little padding."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starloom.llm.packing import TOKENIZER, pack_documents, pack_lengths, packed_sequences
+from starloom.llm.packing import TOKENIZER, pack_documents, pack_lengths, packed_sequences, word_tokenizer
 
 SCHEMA = "doc_id long, text string, length int, part string"
 # Made-up texts with odd white space, other scripts, markup of special tokens, repeats, nulls.
@@ -31,7 +32,6 @@ def test_round_trip(spark):
     rows = [(i, TEXTS[i % len(TEXTS)], i, "x") for i in range(60)] + [(6, "same text", 1, "y"), (None, "no id", 1, "y")]
     got = pack_documents(spark.createDataFrame(rows, SCHEMA), size=256, keep_ids=True)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    tokenizer.encode_special_tokens = True
     pieces = got.collect()
     docs, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
@@ -56,5 +56,16 @@ def test_round_trip(spark):
     assert whole == {s: sum(n for _, n in held) for s, held in sequences.items()}
 
 
+def test_ids_equal_the_untouched_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    plain, words = Tokenizer.from_file(path), word_tokenizer(path)
+    chance = random.Random(6)
+    parts = ["the", "Than", "İ", "Σ", "ΑΣ", "é", "e\u0301", "Å", "ß", "한", "\u1112\u1161", "!", ".", ",", "'s", "9", " ", "  ", "\n", "\t",
+             "\u00a0", "\0", "<|endoftext|>", "<|", "😀", "_", "ǅ", "ª", "ﬁ"]
+    for _ in range(20_000):
+        text = "".join(chance.choices(parts, k=chance.randint(1, 8)))
+        assert np.frombuffer(words.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA)).count() == 0
