@@ -168,16 +168,19 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     )
     # Equal sets are one from here on, under their smallest id.
     single = sized.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    firsts = sized.select("doc_id", "digest", "firsts").join(single, "digest").where("doc_id = first_id").dropDuplicates(["doc_id"])
+    chosen = single.select("digest", F.col("first_id").alias("doc_id")).hint("shuffle_hash")
+    firsts = sized.select("doc_id", "digest", "firsts").join(chosen, ["doc_id", "digest"], "left_semi")
     entries = firsts.select("doc_id", F.explode("firsts").alias("region"))
-    shared = entries.groupBy("region").count().where("count > 1").select("region")
+    # A repeated row has the same id, so it does not make a region shared.
+    shared = entries.groupBy("region").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    shared = shared.where("least < most").select("region")
     members = written(entries.join(shared, "region"), "regions")
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "hashes": [shingles(t, words).view(np.int64) for t in batch["text"]]})
 
-    needed = members.select("doc_id").distinct()
+    needed = members.select("doc_id").distinct().hint("shuffle_hash")
     sets = written(
         source.join(needed, "doc_id", "left_semi").mapInPandas(whole, "doc_id long, hashes array<long>"), "sets"
     ).dropDuplicates(["doc_id"])

@@ -171,7 +171,9 @@ def align_tokenizers(docs: DataFrame, folder: str | None = None) -> DataFrame:
         found = [(t[own[i] == best[i]].sum(), (own[i] * t).sum()) for i, t in zip(ids, times, strict=True)]
         return pd.DataFrame(found, columns=["n_best", "count_sum"])
 
-    scored = salted_join(links, counts.withColumn("best", is_best(first_id, "docs")), ["pairs"], "inner", F.col("row"))
+    # The counts grow with the corpus, so they are never sent to all tasks, however few a small corpus has.
+    lookup = counts.withColumn("best", is_best(first_id, "docs")).hint("merge")
+    scored = salted_join(links, lookup, ["pairs"], "inner", F.col("row"))
     others = scored.groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("pair_times"))).alias("n_best"),
         F.sum(F.col("docs") * F.col("pair_times")).alias("count_sum"),
