@@ -30,19 +30,24 @@ UNKNOWN_BUYER = "CLIENTE NÃO INFORMADO"
 DECLARED_SHIPPING_TYPES = ["shipping_fee", "shipping_cost"]
 
 
+def order_values() -> dict:
+    """The columns of an order's header, from its current record."""
+    return {
+        "store": F.col("store"),
+        "order_id": F.col("id"),
+        "customer_id": id_to_long(F.col("buyer.id")),
+        "channel_id": F.lit(CHANNEL_ID),
+        "created_at": parse_iso_timestamp("date_created"),
+        "status": F.col("status"),
+        "goods_amount": money(F.coalesce(F.col("total_amount"), F.lit(0))),
+        "buyer_paid": money(F.coalesce(F.col("paid_amount"), F.lit(0))),
+        "origin": F.lit(ORIGIN),
+    }
+
+
 def ml_orders(current: DataFrame) -> DataFrame:
     """Sales order headers."""
-    return current.select(
-        "store",
-        F.col("id").alias("order_id"),
-        id_to_long(F.col("buyer.id")).alias("customer_id"),
-        F.lit(CHANNEL_ID).alias("channel_id"),
-        parse_iso_timestamp("date_created").alias("created_at"),
-        "status",
-        money(F.coalesce(F.col("total_amount"), F.lit(0))).alias("goods_amount"),
-        money(F.coalesce(F.col("paid_amount"), F.lit(0))).alias("buyer_paid"),
-        F.lit(ORIGIN).alias("origin"),
-    )
+    return current.select(*[value.alias(name) for name, value in order_values().items()])
 
 
 def ml_customers(current: DataFrame) -> DataFrame:
@@ -68,15 +73,22 @@ def _lines(current: DataFrame) -> DataFrame:
     )
 
 
+def line_values(line) -> dict:
+    """Listing, quantity and price of an item element; quantity 0 or null counts 1, price null counts 0."""
+    return {
+        "listing_id": F.coalesce(line["item"]["id"], F.lit("")),
+        "quantity": first_truthy(line["quantity"], default=F.lit(1)).cast("int"),
+        "unit_price": money(F.coalesce(line["unit_price"], F.lit(0))),
+    }
+
+
 def ml_items(current: DataFrame) -> DataFrame:
-    """One order line per item element; quantity 0 or null counts 1, price null counts 0."""
+    """One order line per item element."""
     return _lines(current).select(
         "store",
         "order_id",
         F.col("line_pos").cast("int").alias("line_pos"),
-        F.coalesce(F.col("line.item.id"), F.lit("")).alias("listing_id"),
-        first_truthy(F.col("line.quantity"), default=F.lit(1)).cast("int").alias("quantity"),
-        money(F.coalesce(F.col("line.unit_price"), F.lit(0))).alias("unit_price"),
+        *[value.alias(name) for name, value in line_values(F.col("line")).items()],
     )
 
 
@@ -196,24 +208,30 @@ def ml_fees(current: DataFrame, shipments: DataFrame) -> DataFrame:
 
 def ml_fees_prepared(prepared: DataFrame) -> DataFrame:
     """``ml_fees`` of current records that already carry their shipment ``cost``."""
-    t = _fee_totals_array(prepared, "cost")
-    ship = F.coalesce(F.col("cost"), F.lit(0)).cast(MONEY_IN)
-    computed = F.array(
-        F.struct(F.lit("COMISSAO").alias("fee_type"), F.col("commission").alias("amount")),
-        F.struct(F.lit("FRETE").alias("fee_type"), F.greatest(F.col("declared_shipping"), ship).alias("amount")),
-    )
-    overridden = F.filter(computed, lambda c: ~F.exists(F.col("other_fees"), lambda o: o["fee_type"] == c["fee_type"]))
-    rows = F.concat(overridden, F.col("other_fees"))
     return (
-        t.select("store", "order_id", "date_created", F.inline(rows))
-        .filter(F.col("amount") != 0)
+        with_fees(prepared)
+        .select("store", "order_id", "date_created", F.inline("fees"))
         .select(
             "store",
-            fee_id("ML", "order_id", "fee_type").alias("fee_id"),
+            fee_id("ML", "order_id", "category").alias("fee_id"),
             "order_id",
             F.lit(CHANNEL_ID).alias("channel_id"),
             iso_date_prefix("date_created").alias("fee_date"),
-            F.col("fee_type").alias("category"),
-            money("amount").alias("amount"),
+            "category",
+            "amount",
         )
     )
+
+
+def with_fees(prepared: DataFrame, *extra: str) -> DataFrame:
+    """``store``, ``order_id``, ``date_created``, ``fees`` (array of category and amount) and ``extra`` columns."""
+    t = _fee_totals_array(prepared, "cost", *extra)
+    ship = F.coalesce(F.col("cost"), F.lit(0)).cast(MONEY_IN)
+    computed = F.array(
+        F.struct(F.lit("COMISSAO").alias("fee_type"), F.col("commission").alias("amount")),
+        F.struct(F.lit("FRETE").alias("fee_type"), F.greatest(F.col("declared_shipping"), ship).alias("amount")),
+    )
+    kept = F.filter(computed, lambda c: ~F.exists(F.col("other_fees"), lambda o: o["fee_type"] == c["fee_type"]))
+    nonzero = F.filter(F.concat(kept, F.col("other_fees")), lambda f: f["amount"] != 0)
+    fees = F.transform(nonzero, lambda f: F.struct(f["fee_type"].alias("category"), money(f["amount"]).alias("amount")))
+    return t.select("store", "order_id", "date_created", fees.alias("fees"), *extra)

@@ -89,26 +89,33 @@ def shopee_order_value(current: DataFrame) -> DataFrame:
     )
 
 
-def shopee_orders(current_with_settlement: DataFrame) -> DataFrame:
-    """Sales order headers; buyer paid is the first nonzero of the payment, income and listed totals."""
-    c = current_with_settlement
+def order_values() -> dict:
+    """The columns of an order's header, from its current details with their settlement.
+
+    Buyer paid is the first nonzero of the payment, income and listed totals.
+    """
     paid = first_truthy(
         F.col("buyer_payment_total"),
         F.col("buyer_total_amount"),
         parse_decimal(strip_space("total_amount")),
         default=F.lit(0).cast(MONEY_IN),
     )
-    return c.select(
-        "store",
-        F.col("order_sn").alias("order_id"),
-        id_to_long("buyer_user_id").alias("customer_id"),
-        F.lit(CHANNEL_ID).alias("channel_id"),
-        epoch_to_utc("create_time").alias("created_at"),
-        F.col("order_status").alias("status"),
-        money(goods_value(F.col("item_list"))).alias("goods_amount"),
-        money(paid).alias("buyer_paid"),
-        F.lit(ORIGIN).alias("origin"),
-    )
+    return {
+        "store": F.col("store"),
+        "order_id": F.col("order_sn"),
+        "customer_id": id_to_long("buyer_user_id"),
+        "channel_id": F.lit(CHANNEL_ID),
+        "created_at": epoch_to_utc("create_time"),
+        "status": F.col("order_status"),
+        "goods_amount": money(goods_value(F.col("item_list"))),
+        "buyer_paid": money(paid),
+        "origin": F.lit(ORIGIN),
+    }
+
+
+def shopee_orders(current_with_settlement: DataFrame) -> DataFrame:
+    """Sales order headers."""
+    return current_with_settlement.select(*[value.alias(name) for name, value in order_values().items()])
 
 
 def shopee_customers(current: DataFrame) -> DataFrame:
@@ -134,15 +141,22 @@ def _lines(current: DataFrame) -> DataFrame:
     )
 
 
+def line_values(line) -> dict:
+    """Listing, quantity and price of an item element; quantity 0 or null counts 1, price null counts 0."""
+    return {
+        "listing_id": F.coalesce(line["item_id"], F.lit("")),
+        "quantity": _quantity(line),
+        "unit_price": money(_price(line)),
+    }
+
+
 def shopee_items(current: DataFrame) -> DataFrame:
-    """One order line per item element; quantity 0 or null counts 1, price null counts 0."""
+    """One order line per item element."""
     return _lines(current).select(
         "store",
         "order_id",
         F.col("line_pos").cast("int").alias("line_pos"),
-        F.coalesce(F.col("line.item_id"), F.lit("")).alias("listing_id"),
-        _quantity(F.col("line")).alias("quantity"),
-        money(_price(F.col("line"))).alias("unit_price"),
+        *[value.alias(name) for name, value in line_values(F.col("line")).items()],
     )
 
 
@@ -163,13 +177,17 @@ def shopee_listings(current: DataFrame, keep_arrival: bool = False) -> DataFrame
     return out if keep_arrival else out.drop("page_seq", "position")
 
 
+def fee_array() -> F.Column:
+    """Category and amount of a settlement's nonzero income fields; empty without a settlement."""
+    every = F.array(*[F.struct(F.lit(cat).alias("category"), F.col(f).alias("amount")) for f, cat in INCOME_FEES])
+    nonzero = F.filter(every, lambda fee: F.col("matched") & fee["amount"].isNotNull() & (fee["amount"] != 0))
+    return F.transform(nonzero, lambda fee: F.struct(fee["category"].alias("category"), money(fee["amount"]).alias("amount")))
+
+
 def shopee_fees(current_with_settlement: DataFrame) -> DataFrame:
     """Unpivot the six income fields into the fee ledger; null and zero values are dropped."""
-    c = current_with_settlement.filter(F.col("matched"))
-    rows = F.array(*[F.struct(F.lit(cat).alias("category"), F.col(f).alias("amount")) for f, cat in INCOME_FEES])
     return (
-        c.select("store", "order_sn", "create_time", F.inline(rows))
-        .filter(F.col("amount").isNotNull() & (F.col("amount") != 0))
+        current_with_settlement.select("store", "order_sn", "create_time", F.inline(fee_array()))
         .select(
             "store",
             fee_id("SHP", "order_sn", "category").alias("fee_id"),
@@ -177,6 +195,6 @@ def shopee_fees(current_with_settlement: DataFrame) -> DataFrame:
             F.lit(CHANNEL_ID).alias("channel_id"),
             utc_date(epoch_to_utc("create_time")).alias("fee_date"),
             "category",
-            money("amount").alias("amount"),
+            "amount",
         )
     )

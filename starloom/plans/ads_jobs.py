@@ -49,9 +49,9 @@ def shopee_ads_view(L: Landed, date_from=None, date_to=None) -> DataFrame:
     return ads.shopee_ads_rows(shopee_metrics_view(L), date_from, date_to)
 
 
-def ad_metrics_view(L: Landed) -> DataFrame:
-    """Both channels' ad rows, as the default loads would write them."""
-    return ml_ads_view(L).unionByName(shopee_ads_view(L))
+def ad_metrics_view(L: Landed, date_from=None, date_to=None) -> DataFrame:
+    """Both channels' ad rows that loads of a range of requests write; without dates, of all requests."""
+    return ml_ads_view(L, date_from, date_to).unionByName(shopee_ads_view(L, date_from, date_to))
 
 
 # -- jobs -------------------------------------------------------------------

@@ -11,11 +11,12 @@ rows. Adding a marketplace means writing one spec; the rest of the pipeline
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions import epoch_to_utc, parse_iso_timestamp
 from starloom.operators import ml_channel as ml
 from starloom.operators import shopee_channel as shp
 from starloom.operators.star import last_customer, last_listing, merge_order_items
@@ -32,7 +33,8 @@ class ChannelSpec:
     ``customers`` and ``listings`` must keep ``page_seq``/``position`` (and
     ``line_pos`` for listings) so the last arrival can be chosen; ``items``
     yields ``order_id, listing_id, quantity, unit_price``; ``orders`` and
-    ``fees`` yield star rows.
+    ``fees`` yield star rows. ``created`` gives a prepared order's creation
+    time; loads of a period need it.
     """
 
     channel_id: int
@@ -43,6 +45,7 @@ class ChannelSpec:
     orders: Projection
     items: Projection
     fees: Projection
+    created: Callable[[], Column] | None = None
 
 
 @dataclass
@@ -77,29 +80,50 @@ def _shopee_prepare(landed: Landed) -> DataFrame:
 
 ML = ChannelSpec(
     channel_id=ml.CHANNEL_ID,
-    name="MERCADO LIVRE",
+    name="Mercado Livre",
     prepare=_ml_prepare,
     customers=ml.ml_customers,
     listings=lambda p: ml.ml_listings(p, keep_arrival=True),
     orders=ml.ml_orders,
     items=ml.ml_items,
     fees=ml.ml_fees_prepared,
+    created=lambda: parse_iso_timestamp("date_created"),
 )
 
 SHOPEE = ChannelSpec(
     channel_id=shp.CHANNEL_ID,
-    name="SHOPEE",
+    name="Shopee",
     prepare=_shopee_prepare,
     customers=shp.shopee_customers,
     listings=lambda p: shp.shopee_listings(p, keep_arrival=True),
     orders=shp.shopee_orders,
     items=shp.shopee_items,
     fees=shp.shopee_fees,
+    created=lambda: epoch_to_utc("create_time"),
 )
 
 CHANNELS = [ML, SHOPEE]
 
 
+def created_within(spec: ChannelSpec, start: Column | None, end: Column | None, starts: DataFrame | None = None) -> ChannelSpec:
+    """The channel limited to orders created from ``start`` to ``end`` (inclusive, either may be open).
+
+    ``starts`` may hold a ``starts_at`` of their own for some stores. Orders without a creation time are left out.
+    """
+
+    def prepare(landed: Landed) -> DataFrame:
+        rows = spec.prepare(landed)
+        columns, created = rows.columns, spec.created()
+        rows = rows.where(created.isNotNull() & (created <= end if end is not None else F.lit(True)))
+        first = F.lit(None).cast("timestamp") if start is None else start
+        if starts is not None:
+            rows = rows.join(starts.select("store", "starts_at"), "store", "left")
+            first = F.coalesce("starts_at", first)
+        return rows.where(first.isNull() | (created >= first)).select(*columns)
+
+    return replace(spec, prepare=prepare)
+
+
 def channels_table(spark, channels: list[ChannelSpec], stores: list[str]) -> DataFrame:
     """The channel dimension of some stores, filled from the specs."""
     rows = [(store, c.channel_id, c.name) for store in stores for c in channels]

@@ -21,6 +21,7 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -29,9 +30,9 @@ from starloom.functions import money
 from starloom.operators.audit import check_before_publish
 from starloom.operators.upsert import replace_children, upsert
 from starloom.plans.channels import ChannelSpec, channels_table, orders_to_star
-from starloom.plans.warehouse import Txn, Warehouse
-from starloom.schemas import STAR_KEYS
-from starloom.session import fresh_dir
+from starloom.plans.warehouse import DATED_BY, WITH_ORDER, Part, Txn, Warehouse, as_parts, month_of
+from starloom.schemas import STAR_DDL, STAR_KEYS
+from starloom.session import written
 from starloom.sources.landed import Landed
 
 log = logging.getLogger(__name__)
@@ -60,28 +61,45 @@ def batch_stores(batch: DataFrame) -> list[str]:
     return sorted(r["store"] for r in batch.select("store").distinct().collect())
 
 
-def upserted_rows(txn: Txn, table: str, batch: DataFrame, stores: list[str]) -> DataFrame:
-    """The next content of ``table`` for ``stores`` with ``batch`` upserted."""
-    return upsert(txn.read(table, stores), batch, STAR_KEYS[table], UPDATABLE[table])
+def batch_parts(table: str, batch: DataFrame) -> list[Part]:
+    """Parts of ``table`` that a batch touches (one row per store and month reaches the driver)."""
+    return as_parts([tuple(r) for r in batch.select("store", month_of(table).alias("month")).distinct().collect()])
 
 
-def replaced_rows(txn: Txn, table: str, rows: DataFrame, parents: DataFrame, stores: list[str]) -> DataFrame:
-    """The next content of ``table`` for ``stores`` with the parents' children replaced."""
-    return replace_children(txn.read(table, stores), rows, parents, ["store", "channel_id", "order_id"])
+def upserted_rows(txn: Txn, table: str, batch: DataFrame, touched: list) -> DataFrame:
+    """The next content of the ``touched`` parts (or stores) of ``table`` with ``batch`` upserted."""
+    parts = as_parts(touched)
+    if not set(parts) & set(txn.parts(table)):
+        return batch
+    return upsert(txn.read(table, parts=parts), batch, STAR_KEYS[table], UPDATABLE[table])
 
 
-def _upsert_table(txn: Txn, table: str, batch: DataFrame, stores: list[str]) -> None:
-    txn.stage(table, upserted_rows(txn, table, batch, stores), stores)
+def _upsert_table(txn: Txn, table: str, batch: DataFrame) -> list[str]:
+    """Upsert a batch into the parts it touches; returns its stores."""
+    touched = batch_parts(table, batch)
+    if touched:
+        txn.stage(table, upserted_rows(txn, table, batch, touched), touched)
+    return sorted({store for store, _ in touched})
+
+
+def audited(txn: Txn, tables: list[str]) -> dict[str, DataFrame]:
+    """The tables to audit, limited to what the load may have changed: its parts, and its stores' whole dimensions."""
+    stores = sorted({store for s in txn.staged for store, _ in s.touched})
+    orders = sorted({part for t in ("sales_orders", *WITH_ORDER) for part in txn.touched(t)})
+    found = {}
+    for table in tables:
+        parts = orders if table in {"sales_orders", *WITH_ORDER} else txn.touched(table) if table in DATED_BY else None
+        found[table] = txn.read(table, stores, parts)
+    return found
 
 
 def commit(txn: Txn, audit_tables: list[str]) -> LoadReport:
-    """Audit the stores that the transaction touched, then publish all its versions together."""
+    """Audit what the transaction touched, then publish all its versions together."""
     report = LoadReport()
-    if not any(txn.staged.values()) and not txn.marks:
+    if not txn.staged and not txn.marks:
         return report
     if audit_tables:
-        touched = sorted({store for versions in txn.staged.values() for s in versions for store in s.touched})
-        report.audit = check_before_publish({t: txn.read(t, touched) for t in audit_tables})
+        report.audit = check_before_publish(audited(txn, audit_tables))
         for r in report.audit:
             if r["violations"]:
                 log.warning("audit %s.%s: %d", r["table_name"], r["rule"], r["violations"])
@@ -109,10 +127,7 @@ class Prepared:
 
 def prepare_channel(spec: ChannelSpec, landed: Landed) -> Prepared:
     """Write a channel's prepared orders once to the shared work folder, for its five projections to read."""
-    rows = spec.prepare(landed)
-    path = fresh_dir(landed.spark, "prepared-orders")
-    rows.write.parquet(path)
-    rows = landed.spark.read.schema(rows.schema).parquet(path)
+    rows = written(spec.prepare(landed), "prepared-orders")
     return Prepared(spec, rows, batch_stores(rows))
 
 
@@ -122,97 +137,104 @@ def prepare_channels(parts: list[tuple[ChannelSpec, Landed]]) -> list[Prepared]:
     return [p for p in done.values() if p.stores]
 
 
-def can_load(spec: ChannelSpec, landed: Landed) -> bool:
-    """Whether all of a channel's star rows can be computed and no order key repeats."""
+def can_load(what: str, landed: Landed, tables: Callable[[Landed], dict[str, DataFrame]]) -> bool:
+    """Whether star rows can be computed from some landed tables and no key of the first table repeats."""
     try:
-        tables = orders_to_star(spec, prepare_channel(spec, landed).rows).as_dict()
-        for rows in tables.values():
+        found = tables(landed)
+        for rows in found.values():
             rows.write.format("noop").mode("overwrite").save()
-        return tables["sales_orders"].groupBy(*STAR_KEYS["sales_orders"]).count().where("count > 1").isEmpty()
+        first = next(iter(found))
+        return found[first].groupBy(*STAR_KEYS[first]).count().where("count > 1").isEmpty()
     except Exception:
-        log.exception("channel %s cannot load for %s", spec.name, landed.stores)
+        log.exception("%s cannot load for %s", what, landed.stores)
         return False
 
 
-def loadable_parts(
-    specs: list[ChannelSpec], landed: Landed
-) -> tuple[list[tuple[ChannelSpec, Landed]], list[tuple[str, str]]]:
-    """Each channel limited to the stores it can load, and the (channel, store) pairs it cannot.
+def loadable(
+    what: str, landed: Landed, stores: list[str], tables: Callable[[Landed], dict[str, DataFrame]]
+) -> tuple[Landed, list[tuple[str, str]]]:
+    """The landed tables limited to the stores that can load, and the (what, store) pairs that cannot.
 
-    Meant for after a failure: it computes the rows of one store and channel after another.
+    Meant for after a failure: it computes the rows of one store after another.
     """
-    stores = landed.order_stores()
-    parts, failed = [], []
-    for spec in specs:
-        good = [store for store in stores if can_load(spec, landed.of_stores([store]))]
-        failed += [(spec.name, store) for store in stores if store not in good]
-        if good:
-            parts.append((spec, landed.of_stores(good)))
-    return parts, failed
+    good = [store for store in stores if can_load(what, landed.of_stores([store]), tables)]
+    return landed.of_stores(good), [(what, store) for store in stores if store not in good]
+
+
+def channel_tables(spec: ChannelSpec, landed: Landed) -> dict[str, DataFrame]:
+    """All star rows of a channel's orders, the order headers first."""
+    found = orders_to_star(spec, prepare_channel(spec, landed).rows).as_dict()
+    return {"sales_orders": found.pop("sales_orders"), **found}
 
 
-def order_table_rows(txn: Txn, prepared: list[Prepared]) -> dict[str, tuple[DataFrame, list[str]]]:
-    """The next content of the five order tables for the channels' batches, in channel order.
+def order_months(txn: Txn, orders: DataFrame, stores: list[str]) -> DataFrame:
+    """The month in which each order of a batch lies: where it is stored already, else that of its creation.
+
+    Of the stored orders, only the keys are read.
+    """
+    keys = STAR_KEYS["sales_orders"]
+    months = orders.select(*keys, month_of("sales_orders").alias("month"))
+    if set(stores) & set(txn.stores("sales_orders")):
+        known = txn.read("sales_orders", stores, with_month=True).select(*keys, F.col("month").alias("known"))
+        months = months.join(known, keys, "left").select(*keys, F.coalesce("known", "month").alias("month"))
+    return written(months, "order-months")
+
+
+def order_table_rows(
+    txn: Txn, prepared: list[Prepared], tables: set[str] | None = None
+) -> dict[str, tuple[DataFrame, list]]:
+    """The next content of the five order tables (or some of them) for the channels' batches, in channel order.
 
     Channel batches combine by upserting later channels into earlier ones,
     which equals loading them one after the other (customer and listing keys
-    are shared across channels; order keys carry the channel).
+    are shared across channels; order keys carry the channel). Lines and fees
+    follow their order's stored month, so they need ``sales_orders`` loaded too.
     """
     if not prepared:
         return {}
     stores = sorted({s for p in prepared for s in p.stores})
-    bundles = [orders_to_star(p.spec, p.rows) for p in prepared]
-
-    def combined(table: str, attr: str) -> DataFrame:
-        frames = [getattr(b, attr) for b in bundles]
-        out = frames[0]
-        for f in frames[1:]:
-            out = upsert(out, f, STAR_KEYS[table], UPDATABLE[table])
-        return out
-
-    def stacked(attr: str) -> DataFrame:
-        frames = [getattr(b, attr) for b in bundles]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    orders = stacked("sales_orders")
-    parents = orders.select("store", "channel_id", "order_id")
-    return {
-        "customers": (upserted_rows(txn, "customers", combined("customers", "customers"), stores), stores),
-        "listings": (upserted_rows(txn, "listings", combined("listings", "listings"), stores), stores),
-        "sales_orders": (upserted_rows(txn, "sales_orders", orders, stores), stores),
-        "order_items": (replaced_rows(txn, "order_items", stacked("order_items"), parents, stores), stores),
-        "order_fees": (replaced_rows(txn, "order_fees", stacked("order_fees"), parents, stores), stores),
-    }
-
-
-def stage_channels(txn: Txn, specs: list[ChannelSpec], landed: Landed) -> list[str]:
-    """Stage the five order tables for several channels at once; returns the stores touched."""
+    bundles = [orders_to_star(p.spec, p.rows).as_dict() for p in prepared]
+    wanted = tables or set(bundles[0])
+
+    def stacked(table: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, [b[table] for b in bundles])
+
+    rows = {}
+    for table in wanted & {"customers", "listings"}:
+        combined = reduce(lambda a, b, t=table: upsert(a, b, STAR_KEYS[t], UPDATABLE[t]), [b[table] for b in bundles])
+        rows[table] = upserted_rows(txn, table, combined, stores), stores
+    if wanted <= set(rows):
+        return rows
+    orders, keys = stacked("sales_orders"), STAR_KEYS["sales_orders"]
+    months = order_months(txn, orders, stores)
+    touched = as_parts([tuple(r) for r in months.select("store", "month").distinct().collect()])
+    if "sales_orders" in wanted:
+        rows["sales_orders"] = upserted_rows(txn, "sales_orders", orders, touched), touched
+    for table in wanted & WITH_ORDER:
+        new = stacked(table).join(months, keys)
+        if set(touched) & set(txn.parts(table)):
+            new = replace_children(txn.read(table, parts=touched, with_month=True), new, months, keys)
+        rows[table] = new, touched
+    return rows
+
+
+def stage_channels(txn: Txn, specs: list[ChannelSpec], landed: Landed, tables: set[str] | None = None) -> list[str]:
+    """Stage the order tables (or some of them) for several channels at once; returns the stores touched."""
     prepared = prepare_channels([(spec, landed) for spec in specs])
-    txn.stage_all(order_table_rows(txn, prepared))
+    txn.stage_all(order_table_rows(txn, prepared, tables))
     return sorted({s for p in prepared for s in p.stores})
 
 
-def stage_channel(txn: Txn, spec: ChannelSpec, landed: Landed) -> list[str]:
-    """Stage one channel's five order tables; returns the stores it touched."""
-    return stage_channels(txn, [spec], landed)
-
-
-def load_channel(wh: Warehouse, spec: ChannelSpec, landed: Landed) -> LoadReport:
-    """One channel's landed orders into the five order tables, audited and published together."""
+def load_channel(wh: Warehouse, spec: ChannelSpec, landed: Landed, tables: set[str] | None = None) -> LoadReport:
+    """One channel's landed orders into the order tables (or some of them), audited and published together."""
     txn = wh.begin()
-    stage_channel(txn, spec, landed)
-    return commit(txn, ORDER_AUDIT)
+    stage_channels(txn, [spec], landed, tables)
+    return commit(txn, [t for t in ORDER_AUDIT if not tables or t in tables])
 
 
 def stage_products(txn: Txn, products: DataFrame) -> list[str]:
     """Upsert products: SKU and description change, stored unit costs stay (new ones get the batch's)."""
-    stores = batch_stores(products)
-    if stores:
-        _upsert_table(txn, "products", products, stores)
-    return stores
+    return _upsert_table(txn, "products", products)
 
 
 def update_costs(products: DataFrame, costs: DataFrame):
@@ -265,10 +287,7 @@ def apply_costs(wh: Warehouse, costs: DataFrame) -> LoadReport:
 
 def stage_ad_metrics(txn: Txn, rows: DataFrame) -> list[str]:
     """Stage ad metric rows (upserted by store, day and campaign); returns the stores touched."""
-    stores = batch_stores(rows)
-    if stores:
-        _upsert_table(txn, "ad_metrics", rows, stores)
-    return stores
+    return _upsert_table(txn, "ad_metrics", rows)
 
 
 def load_ad_metrics(wh: Warehouse, rows: DataFrame) -> LoadReport:
@@ -280,15 +299,14 @@ def load_ad_metrics(wh: Warehouse, rows: DataFrame) -> LoadReport:
 
 def stage_operating_costs(txn: Txn, rows: DataFrame) -> dict:
     """Upsert monthly operating costs; returns the loaded totals per cost type."""
-    rows = rows.persist()
-    try:
-        stores = batch_stores(rows)
-        if not stores:
-            return {}
-        _upsert_table(txn, "operating_costs", rows, stores)
-        totals = {r["cost_type"]: r["total"] for r in rows.groupBy("cost_type").agg(F.sum("amount").alias("total")).collect()}
-    finally:
-        rows.unpersist()
+    rows = written(rows, "operating-costs")
+    _upsert_table(txn, "operating_costs", rows)
+    return cost_totals(rows)
+
+
+def cost_totals(rows: DataFrame) -> dict:
+    """Loaded operating costs per type, which are also logged."""
+    totals = {r["cost_type"]: r["total"] for r in rows.groupBy("cost_type").agg(F.sum("amount").alias("total")).collect()}
     for k, v in sorted(totals.items()):
         log.info("operating costs %s: %s", k, v)
     return totals
@@ -304,10 +322,18 @@ def load_operating_costs(wh: Warehouse, rows: DataFrame) -> LoadReport:
 
 
 def create_star_schema(wh: Warehouse, specs: list[ChannelSpec], stores: list[str]) -> LoadReport:
-    """Start a warehouse for some stores: publish their channel dimension.
+    """Create the star tables that a warehouse lacks, and add the channel rows that it lacks for some stores.
 
-    The other tables need no creation step: without a published version they read as empty, with their schema.
+    Existing tables and rows stay as they are, so a second call changes nothing.
     """
     txn = wh.begin()
-    txn.stage("channels", channels_table(txn.spark, specs, stores), stores)
+    for table in STAR_DDL:
+        if not wh.has_table(table):
+            txn.add(wh.create_table(table))
+    held = {(r["store"], r["channel_id"]) for r in wh.read("channels", stores).select("store", "channel_id").collect()}
+    short = [store for store in stores if any((store, spec.channel_id) not in held for spec in specs)]
+    if short:
+        known = wh.read("channels", short)
+        new = channels_table(txn.spark, specs, short).join(known, STAR_KEYS["channels"], "left_anti")
+        txn.stage("channels", known.unionByName(new), short)
     return commit(txn, [])

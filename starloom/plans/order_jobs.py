@@ -245,37 +245,3 @@ def merge_order_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def union_channels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both channels' order headers stacked into one sales orders table."""
     return sales_orders_view(_landed(spark, tables_dir)).select(*ORDER_COLUMNS)
-
-
-def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows each channel's load produces for each of its five star tables, per store (zeros kept)."""
-    L = _landed(spark, tables_dir)
-    parts = []
-    for cid, cur, cust, lst, orders, items, fees in [
-        (1, ml_current(L), ml.ml_customers, ml_last_listings, ml_order_headers, ml_merged_items, ml_fees_view),
-        (2, None, shp.shopee_customers, shopee_last_listings, shopee_order_headers, shopee_merged_items,
-         shopee_fees_view),
-    ]:
-        current = cur if cur is not None else shopee_current(L)
-        tables = {
-            "customers": last_customer(cust(current)),
-            "listings": lst(L),
-            "sales_orders": orders(L),
-            "order_items": items(L),
-            "order_fees": fees(L),
-        }
-        stores = current.select("store").distinct()
-        for name, df in tables.items():
-            counts = df.groupBy("store").agg(F.count(F.lit(1)).alias("row_count"))
-            parts.append(
-                stores.join(counts, "store", "left").select(
-                    "store",
-                    F.lit(cid).alias("channel_id"),
-                    F.lit(name).alias("table_name"),
-                    F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -12,14 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions import normalize_sku, parse_iso_timestamp, utc_date, utc_month
+from starloom.functions import money, normalize_sku, parse_iso_timestamp, utc_date, utc_month
 from starloom.operators import products as prod
 from starloom.operators.latest import distinct_slots
 from starloom.plans.ads_jobs import ad_metrics_view
 from starloom.plans.billing_jobs import DEFAULT_END, DEFAULT_START, monthly_view
-from starloom.plans.loads import update_costs
-from starloom.plans.order_jobs import fees_view, listings_view, merged_items_view, sales_orders_view
-from starloom.plans.product_jobs import products_view
+from starloom.plans.order_facts import order_facts
+from starloom.plans.order_jobs import listings_view, merged_items_view, sales_orders_view
 from starloom.schemas import MONEY
 from starloom.session import ensure_utc
 from starloom.sources.landed import Landed
@@ -39,75 +38,182 @@ def _landed(spark: SparkSession, tables_dir: str, share: bool = False) -> Landed
     return Landed(spark, tables_dir, share=share)
 
 
-def costed_products_view(L: Landed) -> DataFrame:
-    """Products as a full refresh leaves them: consolidated, then merged costs applied by exact SKU."""
-    out, _ = update_costs(products_view(L), prod.merge_cost_sources(L.table("cost_lists")))
-    return out
+def listing_costs(L: Landed) -> DataFrame:
+    """Each listing's normalised SKU and its product's unit cost, as a full refresh leaves it.
+
+    Every usable SKU of a listing is a product; a product that no cost list prices costs 0. Listings without a usable
+    SKU have no product, so their cost is null.
+    """
+    listings = listings_view(L).select("store", "channel_id", "listing_id", normalize_sku("sku").alias("product_sku"))
+    costs = prod.merge_cost_sources(L.table("cost_lists")).select("store", F.col("sku").alias("product_sku"), "cost")
+    usable = (F.col("product_sku") != "") & (F.lower("product_sku") != "nan")
+    return listings.join(costs, ["store", "product_sku"], "left").select(
+        "store", "channel_id", "listing_id", "product_sku",
+        F.when(usable, money(F.coalesce("cost", F.lit(0)))).alias("unit_cost"),
+    )
+
+
+def order_lines(facts: DataFrame, *columns: str) -> DataFrame:
+    """One row per merged order line, beside some columns of its order; an order without lines gives one empty row."""
+    return facts.select("store", "channel_id", "order_id", *columns, F.explode_outer("lines").alias("line")).select(
+        "store", "channel_id", "order_id", *columns, "line.*"
+    )
 
 
-def _line_skus(L: Landed) -> DataFrame:
-    """Merged order lines with the normalised SKU of their listing (null when the listing is unknown)."""
-    lst = listings_view(L).select("store", "channel_id", "listing_id", normalize_sku("sku").alias("product_sku"))
-    return merged_items_view(L).join(lst, ["store", "channel_id", "listing_id"], "left")
+def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each channel's load produces for each of its five star tables, per store (zeros kept)."""
+    facts = order_facts(_landed(spark, tables_dir))
+    group = ["store", "channel_id"]
+    counted = {"sales_orders": F.lit(1), "order_items": F.size(F.coalesce("lines", F.array())), "order_fees": F.col("n_fees")}
+    per_order = F.array(*[F.struct(F.lit(t).alias("table_name"), n.alias("row_count")) for t, n in counted.items()])
+    rows = facts.select(*group, F.inline(per_order)).groupBy(*group, "table_name").agg(F.sum("row_count").alias("row_count"))
+    # Customers and listings have one row per id, so their ids are reduced first, then counted. A listing that counts
+    # nothing gives stores without lines their row.
+    entry = "array<struct<table_name: string, id: string, n: int>>"
+    customer = F.array(F.struct(F.lit("customers"), F.col("customer_id").cast("string"), F.lit(1))).cast(entry)
+    listings = F.transform("lines", lambda line: F.struct(F.lit("listings"), line["listing_id"], F.lit(1))).cast(entry)
+    none = F.array(F.struct(F.lit("listings"), F.lit(None).cast("string"), F.lit(0))).cast(entry)
+    ids = F.concat(customer, F.coalesce(listings, none), none)
+    known = facts.select(*group, F.inline(ids)).distinct().groupBy(*group, "table_name").agg(F.sum("n").alias("row_count"))
+    return rows.unionByName(known).select("store", "channel_id", "table_name", F.col("row_count").cast("bigint").alias("row_count"))
 
 
 def order_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order: buyer paid less marketplace fees less product cost, with uncosted line counts."""
     L = _landed(spark, tables_dir)
-    orders = sales_orders_view(L)
-    fees = fees_view(L).groupBy("store", "channel_id", "order_id").agg(F.sum("amount").alias("fees"))
-    products = costed_products_view(L).select("store", F.col("sku").alias("product_sku"), "unit_cost")
-    lines = _line_skus(L).join(products, ["store", "product_sku"], "left")
-    cost = lines.groupBy("store", "channel_id", "order_id").agg(
-        F.sum(F.coalesce(F.col("quantity") * F.col("unit_cost"), F.lit(0))).alias("product_cost"),
-        F.count_if(F.col("unit_cost").isNull()).cast("int").alias("uncosted_lines"),
+    lines = order_lines(order_facts(L), "buyer_paid", "fees").join(
+        listing_costs(L), ["store", "channel_id", "listing_id"], "left"
     )
-    j = orders.join(fees, ["store", "channel_id", "order_id"], "left").join(
-        cost, ["store", "channel_id", "order_id"], "left"
+    # What belongs to the order is equal on all of its lines.
+    orders = lines.groupBy("store", "channel_id", "order_id").agg(
+        F.max("buyer_paid").alias("buyer_paid"),
+        F.max("fees").alias("fees"),
+        F.sum(F.coalesce(F.col("quantity") * F.col("unit_cost"), F.lit(0))).cast(MONEY).alias("product_cost"),
+        F.count_if(F.col("listing_id").isNotNull() & F.col("unit_cost").isNull()).cast("int").alias("uncosted_lines"),
     )
-    fee = F.coalesce(F.col("fees"), F.lit(0))
-    pc = F.coalesce(F.col("product_cost"), F.lit(0))
-    return j.select(
-        "store",
-        "channel_id",
-        "order_id",
-        "buyer_paid",
-        fee.cast(MONEY).alias("fees"),
-        pc.cast(MONEY).alias("product_cost"),
-        (F.col("buyer_paid") - fee - pc).cast(MONEY).alias("margin"),
-        F.coalesce(F.col("uncosted_lines"), F.lit(0)).cast("int").alias("uncosted_lines"),
+    margin = (F.col("buyer_paid") - F.col("fees") - F.col("product_cost")).cast(MONEY)
+    return orders.select(
+        "store", "channel_id", "order_id", "buyer_paid", "fees", "product_cost", margin.alias("margin"), "uncosted_lines"
+    )
+
+
+def order_line_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order line: its revenue less its share of the order's marketplace fees and less its product cost.
+
+    Fees are shared by revenue (equally where an order has none) and rounded half up to cents. What rounding leaves
+    over goes to the line with the greatest revenue, so an order's shares add up to its fees exactly.
+    """
+    L = _landed(spark, tables_dir)
+    lines = order_lines(order_facts(L), "fees").where("listing_id is not null")
+    order = Window.partitionBy("store", "channel_id", "order_id")
+    first = F.row_number().over(order.orderBy(F.col("revenue").desc(), "listing_id")) == 1
+
+    def cents(amount: str):
+        return (F.col(amount) * 100).cast("decimal(38,0)")
+
+    # In whole cents: the share is fees * part / whole, rounded half away from zero.
+    total = F.sum(cents("revenue")).over(order)
+    whole = F.when(total == 0, F.count("*").over(order)).otherwise(total).cast("decimal(38,0)")
+    part = F.when(total == 0, F.lit(1)).otherwise(cents("revenue")).cast("decimal(38,0)")
+    shared = lines.select(
+        "*", first.alias("takes_rest"), whole.alias("whole"), (cents("fees") * part).cast("decimal(38,0)").alias("share")
+    )
+    rounded = F.expr("sign(share) * ((2 * abs(share) + whole) div (2 * whole))").cast("decimal(18,0)")
+    shared = shared.withColumn("share", (rounded / 100).cast(MONEY))
+    rest = F.when(F.col("takes_rest"), F.col("fees") - F.sum("share").over(order)).otherwise(F.lit(0))
+    shared = shared.withColumn("fee_share", (F.col("share") + rest).cast(MONEY))
+    cost = (F.col("quantity") * F.coalesce("unit_cost", F.lit(0))).cast(MONEY)
+    return (
+        shared.join(listing_costs(L), ["store", "channel_id", "listing_id"], "left")
+        .withColumn("product_cost", cost)
+        .select(
+            "store", "channel_id", "order_id", "listing_id", "quantity", "revenue", "fee_share", "product_cost",
+            (F.col("revenue") - F.col("fee_share") - F.col("product_cost")).cast(MONEY).alias("profit"),
+        )
     )
 
 
+def missing_product_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sold products that no cost list prices, with units sold and the listed cost that probably means them.
+
+    A listed SKU probably means a product when both are equal in lower case and without leading zeros; of several,
+    the first by code points is taken.
+    """
+    L = _landed(spark, tables_dir)
+    costs = prod.merge_cost_sources(L.table("cost_lists")).select("store", "sku", "cost")
+    listings = prod.valid_product_skus(listings_view(L)).select(
+        "store", "channel_id", "listing_id", F.col("product_sku").alias("product_id")
+    )
+    unpriced = listings.join(costs.select("store", F.col("sku").alias("product_id")), ["store", "product_id"], "left_anti")
+    units = merged_items_view(L).groupBy("store", "channel_id", "listing_id").agg(F.sum("quantity").alias("units"))
+    sold = unpriced.join(units, ["store", "channel_id", "listing_id"], "left")
+    products = sold.groupBy("store", "product_id").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
+
+    def folded(sku: str):
+        return F.regexp_replace(F.lower(sku), "^0+", "").alias("folded")
+
+    named = costs.where("sku != ''").select("store", folded("sku"), "sku", "cost")
+    close = named.groupBy("store", "folded").agg(F.min(F.struct("sku", "cost")).alias("found"))
+    return products.select("*", folded("product_id")).join(close, ["store", "folded"], "left").select(
+        "store", "product_id", "units", F.col("found.sku").alias("suggested_sku"), F.col("found.cost").alias("suggested_cost")
+    )
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, channel and month of first purchase: who buys again how many months later, and what they pay.
+
+    Orders are first reduced to one row per customer and month, so a buyer with very many orders is a small group.
+    """
+    customer = ["store", "channel_id", "customer_id"]
+    cohort = ["store", "channel_id", "first_month"]
+    orders = sales_orders_view(_landed(spark, tables_dir)).where("created_at is not null and customer_id != 0")
+    months = orders.groupBy(*customer, utc_month("created_at").alias("month")).agg(F.sum("buyer_paid").alias("paid"))
+    started = months.withColumn("first_month", F.min("month").over(Window.partitionBy(*customer)))
+    later = F.months_between("month", "first_month").cast("int")
+    activity = started.groupBy(*cohort, later.alias("months_later")).agg(
+        F.count("*").alias("n_active"), F.sum("paid").cast(MONEY).alias("total_paid")
+    )
+    # Every customer is active in the cohort's own month.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("n_active"))).over(Window.partitionBy(*cohort))
+    return activity.withColumn("n_customers", size).select(
+        *cohort, "months_later", "n_customers", "n_active", "total_paid",
+        (F.col("n_active") / F.col("n_customers")).alias("retention"),
+    )
+
+
+def month_totals(*parts: tuple[str, DataFrame]) -> DataFrame:
+    """Amounts summed per store and month, one column per part; parts have ``store``, ``month`` and ``amount``."""
+    names = [name for name, _ in parts]
+    rows = [
+        df.where("month is not null").select(
+            "store", "month", *[(F.col("amount") if n == name else F.lit(0)).cast(MONEY).alias(n) for n in names]
+        )
+        for name, df in parts
+    ]
+    return reduce(DataFrame.unionByName, rows).groupBy("store", "month").agg(*[F.sum(n).cast(MONEY).alias(n) for n in names])
+
+
+def by_month(rows: DataFrame, amount: str) -> DataFrame:
+    """``amount`` of rows with a ``metric_date``, by the first day of its month."""
+    return rows.select("store", F.trunc("metric_date", "MM").alias("month"), F.col(amount).alias("amount"))
+
+
 def monthly_store_totals(
     spark: SparkSession, tables_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
     """Per store and month: sales paid, order fees, advertising cost and operating costs billed from start to end."""
     L = _landed(spark, tables_dir)
-    zero = F.lit(0).cast(MONEY)
-
-    def part(df: DataFrame, month, col: str) -> DataFrame:
-        vals = {c: (F.col("v") if c == col else zero) for c in ("sales", "fees", "ad_cost", "operating_costs")}
-        return (
-            df.select("store", month.alias("month"), F.col("_v").alias("v"))
-            .filter(F.col("month").isNotNull())
-            .select("store", "month", *[v.alias(c) for c, v in vals.items()])
-        )
-
-    orders = sales_orders_view(L).select("store", "created_at", F.col("buyer_paid").alias("_v"))
-    fees = fees_view(L).select("store", "fee_date", F.col("amount").alias("_v"))
-    adsm = ad_metrics_view(L).select("store", "metric_date", F.col("cost").alias("_v"))
-    opc = monthly_view(L, start, end).select("store", "metric_date", F.col("amount").alias("_v"))
-    parts = [
-        part(orders, utc_month("created_at"), "sales"),
-        part(fees, F.trunc("fee_date", "MM"), "fees"),
-        part(adsm, F.trunc("metric_date", "MM"), "ad_cost"),
-        part(opc, F.trunc("metric_date", "MM"), "operating_costs"),
-    ]
-    u = reduce(DataFrame.unionByName, parts)
-    return u.groupBy("store", "month").agg(
-        *[F.sum(c).cast(MONEY).alias(c) for c in ("sales", "fees", "ad_cost", "operating_costs")]
+    # An order's sales count in the month of its creation (UTC), its fees in that of their own date.
+    entry = "struct<month: date, sales: decimal(18,2), fees: decimal(18,2)>"
+    sales = F.struct(utc_month("created_at"), "buyer_paid", F.lit(0)).cast(entry)
+    fees = F.when(F.col("n_fees") > 0, F.struct(F.trunc("fee_date", "MM"), F.lit(0), "fees").cast(entry))
+    orders = order_facts(L).select("store", F.inline(F.array_compact(F.array(sales, fees)))).where("month is not null")
+    others = month_totals(
+        ("ad_cost", by_month(ad_metrics_view(L), "cost")), ("operating_costs", by_month(monthly_view(L, start, end), "amount"))
     )
+    names = ("sales", "fees", "ad_cost", "operating_costs")
+    rows = orders.unionByName(others, allowMissingColumns=True)
+    return rows.groupBy("store", "month").agg(*[F.coalesce(F.sum(n), F.lit(0)).cast(MONEY).alias(n) for n in names])
 
 
 def ad_return_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,17 +300,14 @@ def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_skus_by_month(spark: SparkSession, tables_dir: str, k: int = TOP_SKUS) -> DataFrame:
     """The ``k`` best-selling SKUs by quantity per store and month, across both channels."""
     L = _landed(spark, tables_dir)
-    orders = sales_orders_view(L).filter(F.col("created_at").isNotNull()).select(
-        "store", "channel_id", "order_id", utc_month("created_at").alias("month")
-    )
-    lines = _line_skus(L).filter(
-        F.col("product_sku").isNotNull() & (F.col("product_sku") != "") & (F.lower("product_sku") != "nan")
+    facts = order_facts(L).where("created_at is not null").withColumn("month", utc_month("created_at"))
+    listings = prod.valid_product_skus(listings_view(L)).select(
+        "store", "channel_id", "listing_id", F.col("product_sku").alias("sku")
     )
-    per = lines.join(orders, ["store", "channel_id", "order_id"], "inner").groupBy(
-        "store", "month", F.col("product_sku").alias("sku")
-    ).agg(
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        F.count_distinct("channel_id", "order_id").alias("n_orders"),
+    sold = order_lines(facts, "month").join(listings, ["store", "channel_id", "listing_id"])
+    per_order = sold.groupBy("store", "month", "sku", "channel_id", "order_id").agg(F.sum("quantity").alias("quantity"))
+    per = per_order.groupBy("store", "month", "sku").agg(
+        F.sum("quantity").cast("bigint").alias("quantity"), F.count("*").alias("n_orders")
     )
     w = Window.partitionBy("store", "month").orderBy(F.col("quantity").desc(), F.col("sku").asc())
     ranked = per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

@@ -1,18 +1,16 @@
-"""Star tables on shared storage, versioned per (table, store) and published together.
+"""Star tables on shared storage, split by store and month, and published together.
 
 Layout under ``root``::
 
-    <table>/v=<version>/store=<store>/part-*.parquet   data, one folder per write
-    manifest/seq=<n>/part-*.parquet                     (table_name, store, version)
-    manifest_snapshots/seq=<n>/part-*.parquet           the whole state after publish n
-
-A load runs in a ``Txn``: it computes the next content of each table for the
-stores it touches only, writes it to a fresh ``v=`` folder (never over a path
-being read), and reads its own staged versions while it goes on. ``commit``
-audits the result and appends one manifest entry naming every new version at
-once, so readers see all of a load or none of it. Stores a load does not touch
-keep their old versions: a load rewrites only the partitions it changes. The
-manifest is metadata (tables x stores rows) and the only thing collected.
+    <table>/v=<version>/store=<store>/month=<month>/part-*.parquet   data, one version folder per write
+    published/number=<n>/part-*.parquet   the whole state after publish n: (table_name, store, month, version)
+
+Orders lie in the month of their creation, their lines and fees in the same one, ad metrics and operating costs in
+the month of their date; the other tables have one part per store. A load runs in a ``Txn``: it reads and rewrites only
+the parts it touches, each to a fresh version folder (never over a path being read). ``publish`` then writes one entry
+that names the current version of every part, so readers see all of a load or none of it.
+
+A warehouse has one writer at a time. A second one gets a ``ConcurrentLoadError`` when it publishes.
 """
 
 from __future__ import annotations
@@ -21,246 +19,234 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starloom.schemas import star_schema
 
-ALL_STORES = "*"  # marks belong to no store
-# Every this many publishes, the whole manifest state is also written as a snapshot, so a reader
-# reads the latest snapshot and the few entries after it instead of every entry ever published.
-SNAPSHOT_EVERY = 20
-_MANIFEST_DDL = "table_name string, store string, version string"
+# The month of tables that are not split by month, and of rows without a date.
+WHOLE, UNDATED = "all", "none"
+# The store of entries that belong to no store: marks, and tables created empty.
+NO_STORE = "*"
+DATED_BY = {"sales_orders": "created_at", "ad_metrics": "metric_date", "operating_costs": "metric_date"}
+# Rows of these tables lie in their order's month, which their writer adds as a column ``month``.
+WITH_ORDER = {"order_items", "order_fees"}
+_STATE_DDL = "table_name string, store string, month string, version string"
+
+Part = tuple[str, str]
+State = dict[tuple[str, str, str], str]
+
+
+class ConcurrentLoadError(RuntimeError):
+    """Another load published, or began to, since this one read the warehouse."""
+
 
-Versions = dict[tuple[str, str], "str | None"]
+def month_of(table: str) -> Column:
+    """The month whose part a row of ``table`` belongs to."""
+    if table in WITH_ORDER:
+        return F.col("month")
+    if table in DATED_BY:
+        return F.coalesce(F.date_format(DATED_BY[table], "yyyy-MM"), F.lit(UNDATED))
+    return F.lit(WHOLE)
+
+
+def as_parts(touched: list[str] | list[Part]) -> list[Part]:
+    """Parts as they are; a store's name stands for its part of a table that is not split by month."""
+    return sorted({(t, WHOLE) if isinstance(t, str) else (t[0], t[1]) for t in touched})
 
 
 @dataclass
 class Staged:
-    """A written but unpublished table version for some stores."""
+    """A written but unpublished table version: the parts it replaces, and those of them that hold rows."""
 
     table: str
     version: str
-    touched: list[str]
-    written: list[str]
+    touched: list[Part]
+    written: list[Part]
     rows: int
 
 
 @dataclass
 class Warehouse:
+    """``after_stop`` states that whatever run left an unfinished entry is dead, so that its number may be passed over."""
+
     spark: SparkSession
     root: str
-    _entries: Versions | None = field(default=None, repr=False)
-    _seq: int = field(default=-1, repr=False)
-
-    # -- manifest -------------------------------------------------------
-    def _manifest_path(self) -> str:
-        return f"{self.root}/manifest"
-
-    def _snapshot_path(self) -> str:
-        return f"{self.root}/manifest_snapshots"
-
-    def _load_manifest(self) -> None:
-        """Latest snapshot (if any) plus the manifest entries published after it."""
-        if self._entries is not None:
-            return
-        schema = StructType.fromDDL(_MANIFEST_DDL + ", seq bigint")
-        base: Versions = {}
-        since = -1
-        try:
-            snaps = self.spark.read.schema(schema).parquet(self._snapshot_path())
-            last = snaps.agg(F.max("seq")).first()[0]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            last = None
-        if last is not None:
-            since = int(last)
-            base = {
-                (r["table_name"], r["store"]): r["version"]
-                for r in snaps.filter(F.col("seq") == since).collect()
-            }
-        try:
-            m = self.spark.read.schema(schema).parquet(self._manifest_path()).filter(F.col("seq") > since)
-            rows = (
-                m.groupBy("table_name", "store")
-                .agg(F.max_by("version", "seq").alias("version"), F.max("seq").alias("seq"))
-                .collect()
-            )
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            rows = []  # nothing published yet
-        base.update({(r["table_name"], r["store"]): r["version"] for r in rows})
-        self._entries = base
-        self._seq = max([r["seq"] for r in rows], default=since)
-
-    def versions(self) -> Versions:
-        self._load_manifest()
-        return dict(self._entries)
-
-    # -- reading --------------------------------------------------------
-    def read(self, table: str, stores: list[str] | None = None, overlay: Versions | None = None) -> DataFrame:
-        """Rows of ``table`` as published (with ``overlay`` versions on top), optionally of some stores."""
-        entries = self.versions()
-        if overlay:
-            entries.update(overlay)
-        schema = star_schema(table)
-        live = {s: v for (t, s), v in entries.items() if t == table and v is not None}
-        if stores is not None:
-            wanted = set(stores)
-            live = {s: v for s, v in live.items() if s in wanted}
-        if not live:
-            return self.spark.createDataFrame([], schema)
-        # Stores are filtered as partition values, since folder names escape some of their characters.
+    after_stop: bool = False
+    _state: State | None = field(default=None, repr=False)
+    _number: int = field(default=-1, repr=False)
+
+    # -- published state --------------------------------------------------
+    def _published(self, number: int | None = None) -> str:
+        return f"{self.root}/published" + ("" if number is None else f"/number={number}")
+
+    def state(self) -> State:
+        """The current version of every part (tables x stores x months rows)."""
+        if self._state is None:
+            self._state = {}
+            try:
+                entries = self.spark.read.schema(f"{_STATE_DDL}, number bigint").parquet(self._published())
+            except AnalysisException as exc:
+                if "PATH_NOT_FOUND" not in str(exc):
+                    raise
+                return {}  # nothing published yet
+            last = entries.agg(F.max("number")).first()[0]
+            if last is not None:
+                self._number = last
+                rows = entries.where(F.col("number") == last).collect()
+                self._state = {(r["table_name"], r["store"], r["month"]): r["version"] for r in rows}
+        return dict(self._state)
+
+    # -- reading ----------------------------------------------------------
+    def read(
+        self,
+        table: str,
+        stores: list[str] | None = None,
+        overlay: State | None = None,
+        parts: list[Part] | None = None,
+        with_month: bool = False,
+    ) -> DataFrame:
+        """Rows of ``table`` as published (with ``overlay`` versions on top), optionally of some stores or parts."""
         held: dict[str, list[str]] = {}
-        for store, v in sorted(live.items()):
-            held.setdefault(v, []).append(store)
-        paths = [f"{self.root}/{table}/v={v}" for v in held]
-        current = reduce(or_, [(F.col("v") == v) & F.col("store").isin(stores) for v, stores in held.items()])
-        read_schema = StructType([f for f in schema.fields if f.name != "store"]).add("v", "string")
-        read_schema = read_schema.add("store", "string")
+        wanted = None if parts is None else set(as_parts(parts))
+        for (name, store, month), version in (self.state() | (overlay or {})).items():
+            if name == table and version and store != NO_STORE:
+                if (stores is None or store in stores) and (wanted is None or (store, month) in wanted):
+                    held.setdefault(version, []).append(f"{version}/{month}/{store}")
+        schema = star_schema(table)
+        columns = [*schema.fieldNames(), *["month"] * with_month]
+        read_schema = star_schema(table).add("month", "string").add("v", "string")
+        if not held:
+            return self.spark.createDataFrame([], read_schema).select(*columns)
+        # Parts are chosen by their partition values, since folder names escape some characters of store names.
+        paths = [f"{self.root}/{table}/v={version}" for version in held]
         df = self.spark.read.schema(read_schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
-        return df.filter(current).select(*schema.fieldNames())
+        current = F.concat_ws("/", "v", "month", "store").isin([part for found in held.values() for part in found])
+        return df.where(current).select(*columns)
 
-    # -- writing --------------------------------------------------------
-    def write_version(self, table: str, rows: DataFrame, touched: list[str]) -> Staged:
-        """Write the new content of ``table`` for the ``touched`` stores to a fresh version folder."""
+    # -- writing ----------------------------------------------------------
+    def write_version(self, table: str, rows: DataFrame, touched: list[str] | list[Part]) -> Staged:
+        """Write the new content of the ``touched`` parts (or stores) of ``table`` to a fresh version folder."""
         version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        schema = star_schema(table)
-        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        path = f"{self.root}/{table}/v={version}"
-        obs = Observation(f"write-{table}-{version}")
-        observed = rows.observe(obs, F.collect_set("store").alias("stores"), F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("errorifexists").partitionBy("store").parquet(path)
-        metrics = obs.get
-        return Staged(table, version, sorted(touched), sorted(metrics["stores"]), int(metrics["rows"]))
+        columns = [F.col(f.name).cast(f.dataType) for f in star_schema(table).fields]
+        rows = rows.select(*columns, month_of(table).alias("month"))
+        seen = Observation(f"write-{table}-{version}")
+        rows = rows.observe(seen, F.collect_set(F.struct("store", "month")).alias("parts"), F.count("*").alias("rows"))
+        if table in DATED_BY or table in WITH_ORDER:
+            # Few files for small months, and several tasks for a large one.
+            rows = rows.hint("rebalance", F.col("store"), F.col("month"))
+        rows.write.mode("errorifexists").partitionBy("store", "month").parquet(f"{self.root}/{table}/v={version}")
+        return Staged(table, version, as_parts(touched), as_parts([tuple(p) for p in seen.get["parts"]]), seen.get["rows"])
+
+    def create_table(self, table: str) -> Staged:
+        """Write ``table`` without rows, so that its columns and types are on disk before its first load."""
+        version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+        empty = self.spark.createDataFrame([], star_schema(table))
+        empty.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{table}/v={version}")
+        return Staged(table, version, [(NO_STORE, WHOLE)], [(NO_STORE, WHOLE)], 0)
+
+    def has_table(self, table: str) -> bool:
+        return any(name == table for name, *_ in self.state())
 
     def publish(self, staged: list[Staged], marks: dict[str, str] | None = None) -> int:
-        """Make the staged versions (and marks) visible together; returns the manifest sequence number.
+        """Make the staged versions (and marks) visible together; returns the entry's number.
 
-        A mark is a named value published atomically with the data, such as
-        the last micro-batch a stream committed.
+        A mark is a named value published atomically with the data, such as the last micro-batch a stream committed.
         """
-        self._load_manifest()
-        entries = {(f"mark:{k}", ALL_STORES): v for k, v in (marks or {}).items()}
+        state = self.state()
+        state |= {(f"mark:{name}", NO_STORE, WHOLE): value for name, value in (marks or {}).items()}
         for s in staged:
-            written = set(s.written)
-            for store in s.touched:
-                entries[(s.table, store)] = s.version if store in written else None
-        seq = self._seq + 1
-        rows = [(t, st, v) for (t, st), v in entries.items()]
-        df = self.spark.createDataFrame(rows, _MANIFEST_DDL)
+            for part in s.touched:
+                state.pop((s.table, *part), None)
+            state |= {(s.table, *part): s.version for part in s.written if part in s.touched}
+        number = self._number + 1
+        entry = self.spark.createDataFrame([(*key, version) for key, version in state.items()], _STATE_DDL)
         while True:
             try:
-                df.coalesce(1).write.mode("errorifexists").parquet(f"{self._manifest_path()}/seq={seq}")
+                entry.coalesce(1).write.mode("errorifexists").parquet(self._published(number))
                 break
             except AnalysisException as exc:
-                # A folder without a finished entry is left from a stopped publish: take the next number.
-                if "PATH_ALREADY_EXISTS" not in str(exc) or self._finished(seq):
+                if "PATH_ALREADY_EXISTS" not in str(exc):
                     raise
-                seq += 1
-        self._entries.update(entries)
-        self._seq = seq
-        if seq > 0 and seq % SNAPSHOT_EVERY == 0:
-            state = [(t, st, v) for (t, st), v in self._entries.items()]
-            self.spark.createDataFrame(state, _MANIFEST_DDL).coalesce(1).write.mode("errorifexists").parquet(
-                f"{self._snapshot_path()}/seq={seq}"
-            )
-        return seq
-
-    def _finished(self, seq: int) -> bool:
+                if not self.after_stop or self._finished(number):
+                    raise ConcurrentLoadError(f"entry {number} of {self.root} is another load's") from exc
+                number += 1
+        self._state, self._number = state, number
+        return number
+
+    def _finished(self, number: int) -> bool:
         try:
-            entry = self.spark.read.schema(_MANIFEST_DDL).parquet(f"{self._manifest_path()}/seq={seq}")
+            return bool(self.spark.read.schema(_STATE_DDL).parquet(self._published(number)).take(1))
         except AnalysisException:
             return False
-        return bool(entry.take(1))
 
     def mark(self, name: str) -> str | None:
-        return self.versions().get((f"mark:{name}", ALL_STORES))
+        return self.state().get((f"mark:{name}", NO_STORE, WHOLE))
 
-    def begin(self) -> "Txn":
+    def begin(self) -> Txn:
         return Txn(self)
 
 
 @dataclass
 class Txn:
-    """Staged versions of one load; reads see them, other readers do not until ``commit``."""
+    """Staged versions of one load; its own reads see them, other readers do not until ``publish``."""
 
     wh: Warehouse
-    staged: dict[str, list[Staged]] = field(default_factory=dict)
-    overlay: Versions = field(default_factory=dict)
+    staged: list[Staged] = field(default_factory=list)
+    overlay: dict[tuple[str, str, str], str | None] = field(default_factory=dict)
     marks: dict[str, str] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
         return self.wh.spark
 
-    def read(self, table: str, stores: list[str] | None = None) -> DataFrame:
-        return self.wh.read(table, stores, self.overlay)
+    def read(self, table: str, stores: list[str] | None = None, parts: list[Part] | None = None, with_month: bool = False):
+        return self.wh.read(table, stores, self.overlay, parts, with_month)
+
+    def parts(self, table: str) -> list[Part]:
+        """The parts of ``table`` that hold rows."""
+        state = self.wh.state() | self.overlay
+        return sorted((s, m) for (name, s, m), version in state.items() if name == table and version and s != NO_STORE)
 
     def stores(self, table: str) -> list[str]:
-        entries = self.wh.versions()
-        entries.update(self.overlay)
-        return sorted(s for (t, s), v in entries.items() if t == table and v is not None)
+        return sorted({store for store, _ in self.parts(table)})
 
-    def stage(self, table: str, rows: DataFrame, touched: list[str]) -> Staged:
-        s = self.wh.write_version(table, rows, touched)
-        self._record(s)
-        return s
+    def touched(self, table: str) -> list[Part]:
+        """The parts of ``table`` that this load replaces."""
+        return sorted({part for s in self.staged if s.table == table for part in s.touched})
 
-    def stage_all(self, items: dict[str, tuple[DataFrame, list[str]]]) -> list[Staged]:
+    def stage(self, table: str, rows: DataFrame, touched: list[str] | list[Part]) -> Staged:
+        return self.stage_all({table: (rows, touched)})[0]
+
+    def stage_all(self, items: dict[str, tuple[DataFrame, list]]) -> list[Staged]:
         """Stage several independent tables at once: their writes run as concurrent Spark jobs.
 
         Each table's new rows must not read another table staged in the same
         call (they would not see each other's versions).
         """
-        if len(items) <= 1:
-            return [self.stage(t, rows, touched) for t, (rows, touched) in items.items()]
-        with ThreadPoolExecutor(max_workers=len(items)) as pool:
-            futures = {t: pool.submit(self.wh.write_version, t, rows, touched) for t, (rows, touched) in items.items()}
-            written = {t: f.result() for t, f in futures.items()}
-        for t, s in written.items():
-            self._record(s)
-        return list(written.values())
-
-    def _record(self, s: Staged) -> None:
-        self.staged.setdefault(s.table, []).append(s)
-        written = set(s.written)
-        for store in s.touched:
-            self.overlay[(s.table, store)] = s.version if store in written else None
-
-    def final_staged(self) -> list[Staged]:
-        """The last staged version per table and store (earlier ones are superseded)."""
-        out = []
-        for table, versions in self.staged.items():
-            last_for: dict[str, Staged] = {}
-            for s in versions:
-                for store in s.touched:
-                    last_for[store] = s
-            by_version: dict[str, list[str]] = {}
-            for store, s in last_for.items():
-                by_version.setdefault(s.version, []).append(store)
-            for s in versions:
-                if s.version in by_version:
-                    touched = sorted(by_version[s.version])
-                    out.append(Staged(table, s.version, touched, [w for w in s.written if w in touched], s.rows))
-        return out
+        with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+            jobs = [pool.submit(self.wh.write_version, t, rows, touched) for t, (rows, touched) in items.items()]
+            done = [job.result() for job in jobs]
+        for s in done:
+            self.add(s)
+        return done
+
+    def add(self, s: Staged) -> None:
+        self.staged.append(s)
+        self.overlay |= {(s.table, *part): s.version if part in s.written else None for part in s.touched}
 
     def publish(self) -> int:
-        return self.wh.publish(self.final_staged(), self.marks)
+        # Later versions of a part replace earlier ones, in the order of staging.
+        return self.wh.publish(self.staged, self.marks)
 
 
 def new_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """A warehouse in a new, empty folder (nothing to read yet)."""
-    return Warehouse(spark, root.rstrip("/"), _entries={}, _seq=-1)
+    return Warehouse(spark, root.rstrip("/"), _state={})
 
 
-def warehouse_at(spark: SparkSession, root: str) -> Warehouse:
-    """An existing warehouse; its manifest is read on first use."""
-    return Warehouse(spark, root.rstrip("/"))
+def warehouse_at(spark: SparkSession, root: str, after_stop: bool = False) -> Warehouse:
+    """An existing warehouse; its state is read on first use."""
+    return Warehouse(spark, root.rstrip("/"), after_stop)

@@ -89,6 +89,7 @@ STAR_DDL = {
 STAR_KEYS = {
     "customers": ["store", "customer_id"],
     "products": ["store", "product_id"],
+    "channels": ["store", "channel_id"],
     "listings": ["store", "listing_id"],
     "sales_orders": ["store", "channel_id", "order_id"],
     "order_items": ["store", "channel_id", "order_id", "listing_id"],

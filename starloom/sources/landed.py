@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import copy
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,8 +136,12 @@ class Landed:
 
     def order_stores(self) -> list[str]:
         """Every store with landed orders."""
-        names = self.table("ml_order_records").select("store").union(self.table("shopee_order_details").select("store"))
-        return sorted(r["store"] for r in names.where("store is not null").distinct().collect())
+        return self.stores_of("ml_order_records", "shopee_order_details")
+
+    def stores_of(self, *names: str) -> list[str]:
+        """Every store with rows in some landed tables (one row per store reaches the driver)."""
+        stores = reduce(DataFrame.union, [self.table(name).select("store").distinct() for name in names])
+        return sorted({r["store"] for r in stores.where("store is not null").collect()})
 
 
 class BatchLanded(Landed):

@@ -21,6 +21,7 @@ from starloom.operators import ads
 from starloom.plans.loads import commit, stage_ad_metrics
 from starloom.plans.warehouse import Warehouse
 from starloom.schemas import landed_schema
+from starloom.session import written
 from starloom.sources import ads as ads_src
 from starloom.sources.landed import read_landed
 
@@ -48,27 +49,25 @@ def stream_ml_ads(
             log.info("ads batch %d already committed; skipped", batch_id)
             return
         s = batch.sparkSession
-        recs = batch.filter(F.col("channel_id") == 1).persist()
-        try:
-            ads.covered_days(recs).write.mode("overwrite").parquet(f"{days_dir}/batch={batch_id}")
-            covered = (
-                s.read.schema("store string, request_date date, batch bigint")
-                .parquet(days_dir)
-                .filter(F.col("batch") <= batch_id)
-                .select("store", "request_date")
-                .distinct()
-            )
-            campaigns = ads_src.scan_ml_ads(read_landed(s, side_tables_dir, "ad_campaigns"))
-            metrics = ads.ml_ad_metrics(recs, campaigns)
-            fallback = ads.account_fallback_for(read_landed(s, side_tables_dir, "ad_account_metrics"), covered)
-            rows = ads.ml_ads_rows(metrics, fallback)
-            txn = wh.begin()
-            stage_ad_metrics(txn, rows)
-            txn.marks[mark] = str(batch_id)
-            commit(txn, ["ad_metrics"])
-        finally:
-            recs.unpersist()
+        recs = written(batch.filter(F.col("channel_id") == 1), "ads-batch")
+        ads.covered_days(recs).write.mode("overwrite").parquet(f"{days_dir}/batch={batch_id}")
+        covered = (
+            s.read.schema("store string, request_date date, batch bigint")
+            .parquet(days_dir)
+            .filter(F.col("batch") <= batch_id)
+            .select("store", "request_date")
+            .distinct()
+        )
+        campaigns = ads_src.scan_ml_ads(read_landed(s, side_tables_dir, "ad_campaigns"))
+        metrics = ads.ml_ad_metrics(recs, campaigns)
+        fallback = ads.account_fallback_for(read_landed(s, side_tables_dir, "ad_account_metrics"), covered)
+        rows = ads.ml_ads_rows(metrics, fallback)
+        txn = wh.begin()
+        stage_ad_metrics(txn, rows)
+        txn.marks[mark] = str(batch_id)
+        commit(txn, ["ad_metrics"])
 
+    wh.after_stop = True  # a checkpoint has one run at a time, so an unfinished entry is a stopped run's
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
     query = (
         stream.writeStream.foreachBatch(load)

@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.channels import ML, SHOPEE, ChannelSpec
-from starloom.plans.loads import ORDER_AUDIT, commit, stage_channel
+from starloom.plans.loads import ORDER_AUDIT, commit, stage_channels
 from starloom.plans.warehouse import Warehouse
 from starloom.schemas import landed_schema
 from starloom.sources.landed import BatchLanded
@@ -38,7 +38,7 @@ def _batch_loader(wh: Warehouse, spec: ChannelSpec, table: str, side_tables_dir:
             return
         landed = BatchLanded(batch.sparkSession, side_tables_dir, {table: batch})
         txn = wh.begin()
-        stage_channel(txn, spec, landed)
+        stage_channels(txn, [spec], landed)
         txn.marks[mark] = str(batch_id)
         commit(txn, ORDER_AUDIT)
 
@@ -57,6 +57,7 @@ def stream_orders(
 
     ``landing`` maps a streamed table name to its landing folder.
     """
+    wh.after_stop = True  # a checkpoint has one run at a time, so an unfinished entry is a stopped run's
     for spec, table in STREAMED:
         if table not in landing:
             continue

@@ -107,21 +107,17 @@ def test_timestamps_round_trip(spark, data_root):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_manifest_snapshots_give_the_same_state(spark):
-    from starloom.plans import warehouse as W
-
+def test_each_entry_holds_the_whole_state(spark):
     wh = new_warehouse(spark, fresh_dir(spark, "t-star"))
     schema = "store string, product_id string, sku string, description string, unit_cost decimal(18,2)"
-    for i in range(W.SNAPSHOT_EVERY + 3):
+    for i in range(5):
         rows = spark.createDataFrame([(f"s{i % 3}", "P", "P", f"d{i}", Decimal("1.00"))], schema)
         txn = wh.begin()
         txn.stage("products", rows, [f"s{i % 3}"])
         txn.publish()
     fresh = warehouse_at(spark, wh.root)
-    assert fresh.versions() == wh.versions()
-    got = sorted((r.store, r.description) for r in fresh.read("products").collect())
-    n = W.SNAPSHOT_EVERY + 3
-    assert got == sorted((f"s{k}", f"d{max(i for i in range(n) if i % 3 == k)}") for k in range(3))
+    assert fresh.state() == wh.state()
+    assert sorted((r.store, r.description) for r in fresh.read("products").collect()) == [("s0", "d3"), ("s1", "d4"), ("s2", "d2")]
 
 
 def test_refresh_audit_equals_the_audit_of_the_published_tables(spark, data_root):

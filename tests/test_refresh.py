@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from starloom.plans.channels import CHANNELS, ML, SHOPEE
 from starloom.plans.function_jobs import truncate_text_report
-from starloom.plans.loads import create_star_schema
+from starloom.plans.loads import create_star_schema, load_channel
 from starloom.plans.refresh import refresh_stores
 from starloom.plans.warehouse import new_warehouse, warehouse_at
-from starloom.schemas import STAR_DDL
+from starloom.schemas import STAR_DDL, star_schema
 from starloom.session import fresh_dir
 from starloom.sources.costs import MissingColumnError
 from starloom.sources.landed import Landed, read_landed
 
-from tests.landed import ml_order, write_tables
+from tests.landed import D, T0, ml_order, write_tables
 
 
 def rows(wh, table, where="true"):
@@ -47,11 +47,60 @@ def test_a_failing_channel_is_left_out_for_its_store_only(spark, data_root):
     assert {r.store for r in good.read("channels").collect()} == {first, second}
 
 
-def test_a_new_folder_can_be_opened_and_started(spark):
+def test_faulty_ads_or_billing_of_a_store_leave_everything_else(spark):
+    def ad(store, position, clicks):
+        return {
+            "campaign_id": "c", "store": store, "page_seq": 1, "position": position, "channel_id": 1, "landed_at": T0,
+            "request_from": T0.date(), "request_to": T0.date(), "fields": {"clicks": clicks},
+        }
+
+    def charge(store):
+        return {
+            "period_key": "2026-01-01", "store": store, "page_seq": 1, "position": 0, "source": "summary", "landed_at": T0,
+            "charge_type": "CV", "label": "publicidade", "amount": D(5),
+        }
+
+    period = {"period_key": "2026-01-01", "billing_group": "ML", "landed_at": T0}
+    tables = {
+        "ml_order_records": [ml_order("1", "a"), ml_order("1", "b")],
+        "ad_metric_records": [ad("a", 0, "3"), ad("b", 0, "4")],
+        "billing_periods": [{**period, "store": "a"}, {**period, "store": "b"}],
+        "billing_charges": [charge("a"), charge("b")],
+    }
+    folder = write_tables(spark, tables)
+
+    class Faulty(Landed):
+        """Reading a store's table fails, as with damaged records; made up for the test."""
+
+        def table(self, name):
+            rows = super().table(name)
+            store = {"ad_metric_records": "a", "billing_charges": "b"}.get(name)
+            fault = F.when(F.col("store") == store, F.raise_error(F.lit("damaged")).cast("bigint")).otherwise(F.col("page_seq"))
+            return rows.withColumn("page_seq", fault) if store else rows
+
+    wh = new_warehouse(spark, fresh_dir(spark, "star"))
+    assert refresh_stores(wh, Faulty(spark, folder)).extra["failed"] == [("ads", "a"), ("billing", "b")]
+    found = {t: sorted(r.store for r in wh.read(t).collect()) for t in ("sales_orders", "ad_metrics", "operating_costs")}
+    assert found == {"sales_orders": ["a", "b"], "ad_metrics": ["b"], "operating_costs": ["a"]}
+
+
+def test_star_schema_creates_what_is_missing_only(spark):
     root = fresh_dir(spark, "star")
-    create_star_schema(warehouse_at(spark, root), CHANNELS, ["s1"])
+    create_star_schema(warehouse_at(spark, root), CHANNELS[:1], ["s:1"])
     opened = warehouse_at(spark, root)
-    assert {t: opened.read(t).count() for t in STAR_DDL} == {t: 2 if t == "channels" else 0 for t in STAR_DDL}
+    assert {t: opened.read(t).count() for t in STAR_DDL} == {t: int(t == "channels") for t in STAR_DDL}
+    for table in STAR_DDL:  # the declared types are on disk
+        version = opened.state()[table, "*", "all"]
+        assert spark.read.parquet(f"{root}/{table}/v={version}").schema == star_schema(table)
+    create_star_schema(opened, CHANNELS, ["s:1", "t"])
+    names = {1: "Mercado Livre", 2: "Shopee"}
+    every = sorted((s, i, name) for s in ("s:1", "t") for i, name in names.items())
+    assert sorted(map(tuple, opened.read("channels").collect())) == every
+    state = opened.state()
+    create_star_schema(opened, CHANNELS[:1], ["t"])
+    assert opened.state() == state
+    load_channel(opened, ML, Landed(spark, write_tables(spark, {"ml_order_records": [ml_order("1", "t")]})))
+    assert opened.read("sales_orders").count() == 1
 
 
 def test_a_cost_list_needs_its_columns(spark):
