@@ -23,10 +23,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import money
+from starloom.operators import products as prod
 from starloom.operators.audit import check_before_publish
 from starloom.operators.upsert import replace_children, upsert
 from starloom.plans.channels import ChannelSpec, channels_table, orders_to_star
@@ -237,24 +238,13 @@ def stage_products(txn: Txn, products: DataFrame) -> list[str]:
     return _upsert_table(txn, "products", products)
 
 
-def update_costs(products: DataFrame, costs: DataFrame):
-    """Products with matched costs applied (rounded half up to cents), and an observation of matches.
+def update_costs(products: DataFrame, costs: DataFrame) -> DataFrame:
+    """Products with matched costs applied (rounded half up to cents).
 
     ``costs`` holds one row per (store, sku) with a ``cost`` column; products
     without a cost keep theirs, and costs naming no product add nothing.
     """
-    c = costs.select("store", "sku", F.col("cost").alias("__new_cost"))
-    j = products.join(c, ["store", "sku"], "left")
-    obs = Observation(f"cost-matches-{id(j)}")
-    j = j.observe(obs, F.count_if(F.col("__new_cost").isNotNull()).alias("updated"))
-    out = j.select(
-        "store",
-        "product_id",
-        "sku",
-        "description",
-        F.when(F.col("__new_cost").isNotNull(), money("__new_cost")).otherwise(F.col("unit_cost")).alias("unit_cost"),
-    )
-    return out, obs
+    return prod.enrich_product_costs(products, costs).drop("matched")
 
 
 def stage_costs(txn: Txn, costs: DataFrame, stores: list[str] | None = None) -> int:
@@ -262,9 +252,9 @@ def stage_costs(txn: Txn, costs: DataFrame, stores: list[str] | None = None) ->
     stores = stores if stores is not None else txn.stores("products")
     if not stores:
         return 0
-    updated, obs = update_costs(txn.read("products", stores), costs)
-    txn.stage("products", updated, stores)
-    n = int(obs.get["updated"])
+    products, costs = txn.read("products", stores), written(costs, "costs")
+    txn.stage("products", update_costs(products, costs), stores)
+    n = products.join(costs, ["store", "sku"], "left_semi").count()
     log.info("unit costs updated for %d products", n)
     return n
 

@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.schemas import star_schema
@@ -65,7 +65,6 @@ class Staged:
     version: str
     touched: list[Part]
     written: list[Part]
-    rows: int
 
 
 @dataclass
@@ -132,20 +131,21 @@ class Warehouse:
         version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         columns = [F.col(f.name).cast(f.dataType) for f in star_schema(table).fields]
         rows = rows.select(*columns, month_of(table).alias("month"))
-        seen = Observation(f"write-{table}-{version}")
-        rows = rows.observe(seen, F.collect_set(F.struct("store", "month")).alias("parts"), F.count("*").alias("rows"))
         if table in DATED_BY or table in WITH_ORDER:
             # Few files for small months, and several tasks for a large one.
             rows = rows.hint("rebalance", F.col("store"), F.col("month"))
-        rows.write.mode("errorifexists").partitionBy("store", "month").parquet(f"{self.root}/{table}/v={version}")
-        return Staged(table, version, as_parts(touched), as_parts([tuple(p) for p in seen.get["parts"]]), seen.get["rows"])
+        path = f"{self.root}/{table}/v={version}"
+        rows.write.mode("errorifexists").partitionBy("store", "month").parquet(path)
+        # Only the partition values are read back: one row per part reaches the driver.
+        found = self.spark.read.schema("store string, month string").parquet(path).distinct().collect()
+        return Staged(table, version, as_parts(touched), as_parts([tuple(r) for r in found]))
 
     def create_table(self, table: str) -> Staged:
         """Write ``table`` without rows, so that its columns and types are on disk before its first load."""
         version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         empty = self.spark.createDataFrame([], star_schema(table))
         empty.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{table}/v={version}")
-        return Staged(table, version, [(NO_STORE, WHOLE)], [(NO_STORE, WHOLE)], 0)
+        return Staged(table, version, [(NO_STORE, WHOLE)], [(NO_STORE, WHOLE)])
 
     def has_table(self, table: str) -> bool:
         return any(name == table for name, *_ in self.state())
