@@ -57,7 +57,7 @@ def test_faulty_ads_or_billing_of_a_store_leave_everything_else(spark):
     def charge(store):
         return {
             "period_key": "2026-01-01", "store": store, "page_seq": 1, "position": 0, "source": "summary", "landed_at": T0,
-            "charge_type": "CV", "label": "publicidade", "amount": D(5),
+            "charge_type": "STORAGE", "label": "", "amount": D(5),
         }
 
     period = {"period_key": "2026-01-01", "billing_group": "ML", "landed_at": T0}
