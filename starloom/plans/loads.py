@@ -99,7 +99,7 @@ def commit(txn: Txn, audit_tables: list[str]) -> LoadReport:
     report = LoadReport()
     if not txn.staged and not txn.marks:
         return report
-    if audit_tables:
+    if set(audit_tables) - {"listings"}:  # listings have no rule of their own
         report.audit = check_before_publish(audited(txn, audit_tables))
         for r in report.audit:
             if r["violations"]:
