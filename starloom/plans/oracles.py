@@ -1157,3 +1157,103 @@ ORACLES.update(
         "replace_order_fees": REPLACE_ORDER_FEES,
     }
 )
+
+# -- product reports --------------------------------------------------------------------------------
+
+_UTC_MONTH = "date_trunc('month', created_at AT TIME ZONE 'UTC')::DATE"
+
+FEE_LEDGER_BY_MONTH = f"""
+WITH {_ORDERS}, {_FEES},
+sales AS (SELECT store, channel_id, {_UTC_MONTH} AS month, sum(buyer_paid) AS sales FROM orders GROUP BY ALL),
+f AS (
+  SELECT store, channel_id, date_trunc('month', fee_date)::DATE AS month, category, sum(amount)::DECIMAL(18,2) AS amount
+  FROM fees WHERE fee_date IS NOT NULL GROUP BY ALL
+)
+SELECT f.store, f.channel_id, f.month, f.category, f.amount, coalesce(s.sales, 0)::DECIMAL(18,2) AS sales,
+       CASE WHEN s.sales <> 0 THEN f.amount::DOUBLE / s.sales::DOUBLE END AS share
+FROM f LEFT JOIN sales s USING (store, channel_id, month)
+"""
+
+CAMPAIGN_DAILY_ROAS = f"""
+SELECT store, metric_date, campaign_id, CASE WHEN starts_with(campaign_id, 'SHP_') THEN 2 ELSE 1 END AS channel_id,
+       campaign_name, campaign_id = 'CONSOLIDADO' AS is_account_total, cost, revenue,
+       CASE WHEN cost <> 0 THEN revenue::DOUBLE / cost::DOUBLE END AS roas
+FROM ({UNION_AD_METRICS})
+"""
+
+# Every line of both channels at its own price, with the product of its listing.
+_PRODUCT_LINES = f"""
+raw AS (
+  SELECT store, 1 AS channel_id, order_id, listing_id, quantity, unit_price FROM ({ML_ITEMS})
+  UNION ALL
+  SELECT store, 2, order_id, listing_id, quantity, unit_price FROM ({SHOPEE_ITEMS})
+),
+skus AS ({VALID_PRODUCT_SKUS}),
+sold AS (SELECT raw.*, skus.product_sku AS product_id FROM raw JOIN skus USING (store, channel_id, listing_id))"""
+
+PRODUCT_MARGIN_BY_MONTH = f"""
+WITH {_ORDERS}, {_PRODUCT_LINES}, products AS ({UPDATE_PRODUCT_COSTS}),
+per AS (
+  SELECT store, product_id, {_UTC_MONTH} AS month, sum(quantity)::BIGINT AS units,
+         sum(quantity * unit_price)::DECIMAL(18,2) AS revenue
+  FROM sold JOIN orders USING (store, channel_id, order_id) WHERE created_at IS NOT NULL GROUP BY ALL
+)
+SELECT store, product_id, month, units, revenue, (units * unit_cost)::DECIMAL(18,2) AS product_cost,
+       (revenue - units * unit_cost)::DECIMAL(18,2) AS margin
+FROM per JOIN products USING (store, product_id)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH {_PRODUCT_LINES},
+b AS (SELECT DISTINCT store, channel_id, order_id, product_id FROM sold),
+one AS (SELECT store, product_id, count(*) AS n FROM b GROUP BY ALL),
+every AS (SELECT store, count(DISTINCT (channel_id, order_id)) AS n_orders FROM b GROUP BY ALL),
+two AS (
+  SELECT x.store, x.product_id AS product_a, y.product_id AS product_b, count(*) AS n_together
+  FROM b x JOIN b y ON x.store = y.store AND x.channel_id = y.channel_id AND x.order_id = y.order_id
+                   AND x.product_id < y.product_id
+  GROUP BY ALL
+)
+SELECT two.store, product_a, product_b, n_together, a.n AS n_a, b2.n AS n_b,
+       n_together::DOUBLE * n_orders / (a.n::DOUBLE * b2.n) AS lift
+FROM two JOIN every USING (store)
+JOIN one a ON a.store = two.store AND a.product_id = product_a
+JOIN one b2 ON b2.store = two.store AND b2.product_id = product_b
+"""
+
+# Compares every title without a product with every other title of its store.
+SUGGEST_SKUS = f"""
+WITH {_LISTINGS}, {_PRODUCT_LINES},
+units AS (SELECT store, channel_id, listing_id, sum(quantity)::BIGINT AS units FROM raw GROUP BY ALL),
+w AS (
+  SELECT l.store, l.channel_id, l.listing_id, l.title, skus.product_sku AS product_id,
+         list_distinct(regexp_extract_all(strip_accents(lower(coalesce(l.title, ''))), '[\\pL\\p{{Nd}}]+')) AS words
+  FROM listings l LEFT JOIN skus USING (store, channel_id, listing_id)
+),
+known AS (SELECT DISTINCT store, product_id, words FROM w WHERE product_id IS NOT NULL AND len(words) > 0),
+scored AS (
+  SELECT q.store, q.channel_id, q.listing_id, k.product_id,
+         max(len(list_intersect(q.words, k.words))::DOUBLE / len(list_distinct(q.words || k.words))) AS similarity
+  FROM w q JOIN known k ON k.store = q.store WHERE q.product_id IS NULL AND len(q.words) > 0 GROUP BY ALL
+),
+best AS (
+  SELECT store, channel_id, listing_id, min(product_id) AS product_id, min(similarity) AS similarity, count(*) AS n_equal
+  FROM (SELECT * FROM scored WHERE similarity >= 0.5
+        QUALIFY similarity = max(similarity) OVER (PARTITION BY store, channel_id, listing_id))
+  GROUP BY ALL
+)
+SELECT w.store, w.channel_id, w.listing_id, w.title, coalesce(u.units, 0) AS units, b.product_id, b.similarity,
+       coalesce(b.n_equal, 0) AS n_equal
+FROM w LEFT JOIN units u USING (store, channel_id, listing_id) LEFT JOIN best b USING (store, channel_id, listing_id)
+WHERE w.product_id IS NULL
+"""
+
+ORACLES.update(
+    {
+        "fee_ledger_by_month": FEE_LEDGER_BY_MONTH,
+        "campaign_daily_roas": CAMPAIGN_DAILY_ROAS,
+        "product_margin_by_month": PRODUCT_MARGIN_BY_MONTH,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+        "suggest_skus": SUGGEST_SKUS,
+    }
+)

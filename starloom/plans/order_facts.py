@@ -11,6 +11,7 @@ from starloom.functions import iso_date_prefix, utc_date
 from starloom.operators import ml_channel as ml
 from starloom.operators import shopee_channel as shp
 from starloom.plans.channels import ML, SHOPEE
+from starloom.plans.order_jobs import ml_current, shopee_current
 from starloom.schemas import MONEY
 from starloom.sources.landed import Landed
 
@@ -52,12 +53,15 @@ def facts(orders: DataFrame, fee_date: Column) -> DataFrame:
     total = F.aggregate("fees", zero, lambda sum_, fee: (sum_ + fee["amount"]).cast(MONEY))
     return orders.select(
         "store", "order_id", *HEADER, fee_date.alias("fee_date"), total.alias("fees"),
-        F.size("fees").alias("n_fees"), merged_lines("lines").alias("lines"),
+        F.size("fees").alias("n_fees"), F.col("fees").alias("fee_list"), merged_lines("lines").alias("lines"),
     )
 
 
 def order_facts(L: Landed) -> DataFrame:
-    """One row per current order of both channels: its header, ``fee_date``, ``fees`` (their sum), ``n_fees`` and ``lines``."""
+    """One row per current order of both channels, with its fees and merged lines.
+
+    Columns: the header, ``fee_date``, ``fees`` (their sum), ``n_fees``, ``fee_list`` (category and amount) and ``lines``.
+    """
     header = ml.order_values()
     orders = ML.prepare(L).select(
         "*", *[header[c].alias(c) for c in HEADER], line_array(F.col("order_items"), ml.line_values).alias("lines")
@@ -70,3 +74,19 @@ def order_facts(L: Landed) -> DataFrame:
     return facts(ml.with_fees(orders, "lines", *HEADER), iso_date_prefix("date_created")).unionByName(
         facts(details, utc_date("created_at"))
     )
+
+
+def sold_lines(L: Landed) -> DataFrame:
+    """Every line of the current orders of both channels, before merging: ``created_at``, listing, quantity and price.
+
+    Neither fees nor settlements are read.
+    """
+    ml_lines = ml_current(L).select(
+        "store", F.lit(ML.channel_id).alias("channel_id"), F.col("id").alias("order_id"),
+        ml.order_values()["created_at"].alias("created_at"), F.explode(line_array(F.col("order_items"), ml.line_values)).alias("line"),
+    )
+    shopee_lines = shopee_current(L).select(
+        "store", F.lit(SHOPEE.channel_id).alias("channel_id"), F.col("order_sn").alias("order_id"),
+        shp.order_values()["created_at"].alias("created_at"), F.explode(line_array(F.col("item_list"), shp.line_values)).alias("line"),
+    )
+    return ml_lines.unionByName(shopee_lines).select("store", "channel_id", "order_id", "created_at", "line.*")

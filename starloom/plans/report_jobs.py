@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions import money, normalize_sku, parse_iso_timestamp, utc_date, utc_month
 from starloom.operators import products as prod
 from starloom.operators.latest import distinct_slots
+from starloom.operators.sharing import cents, share_out
 from starloom.plans.ads_jobs import ad_metrics_view
 from starloom.plans.billing_jobs import DEFAULT_END, DEFAULT_START, monthly_view
 from starloom.plans.order_facts import order_facts
@@ -97,39 +98,30 @@ def order_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def line_profits(L: Landed) -> DataFrame:
+    """Every merged order line with its order's ``created_at``, its product and the amounts of ``order_line_profit``."""
+    lines = order_lines(order_facts(L), "fees", "created_at").where("listing_id is not null")
+    order = ["store", "channel_id", "order_id"]
+    unsold = F.sum("revenue").over(Window.partitionBy(*order)) == 0
+    shared = share_out(
+        lines, "fees", F.when(unsold, F.lit(1)).otherwise(cents("revenue")), "fee_share", order, [F.desc("revenue"), F.asc("listing_id")]
+    )
+    cost = (F.col("quantity") * F.coalesce("unit_cost", F.lit(0))).cast(MONEY)
+    return (
+        shared.join(listing_costs(L), ["store", "channel_id", "listing_id"], "left")
+        .withColumn("product_cost", cost)
+        .withColumn("profit", (F.col("revenue") - F.col("fee_share") - F.col("product_cost")).cast(MONEY))
+    )
+
+
 def order_line_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order line: its revenue less its share of the order's marketplace fees and less its product cost.
 
     Fees are shared by revenue (equally where an order has none) and rounded half up to cents. What rounding leaves
     over goes to the line with the greatest revenue, so an order's shares add up to its fees exactly.
     """
-    L = _landed(spark, tables_dir)
-    lines = order_lines(order_facts(L), "fees").where("listing_id is not null")
-    order = Window.partitionBy("store", "channel_id", "order_id")
-    first = F.row_number().over(order.orderBy(F.col("revenue").desc(), "listing_id")) == 1
-
-    def cents(amount: str):
-        return (F.col(amount) * 100).cast("decimal(38,0)")
-
-    # In whole cents: the share is fees * part / whole, rounded half away from zero.
-    total = F.sum(cents("revenue")).over(order)
-    whole = F.when(total == 0, F.count("*").over(order)).otherwise(total).cast("decimal(38,0)")
-    part = F.when(total == 0, F.lit(1)).otherwise(cents("revenue")).cast("decimal(38,0)")
-    shared = lines.select(
-        "*", first.alias("takes_rest"), whole.alias("whole"), (cents("fees") * part).cast("decimal(38,0)").alias("share")
-    )
-    rounded = F.expr("sign(share) * ((2 * abs(share) + whole) div (2 * whole))").cast("decimal(18,0)")
-    shared = shared.withColumn("share", (rounded / 100).cast(MONEY))
-    rest = F.when(F.col("takes_rest"), F.col("fees") - F.sum("share").over(order)).otherwise(F.lit(0))
-    shared = shared.withColumn("fee_share", (F.col("share") + rest).cast(MONEY))
-    cost = (F.col("quantity") * F.coalesce("unit_cost", F.lit(0))).cast(MONEY)
-    return (
-        shared.join(listing_costs(L), ["store", "channel_id", "listing_id"], "left")
-        .withColumn("product_cost", cost)
-        .select(
-            "store", "channel_id", "order_id", "listing_id", "quantity", "revenue", "fee_share", "product_cost",
-            (F.col("revenue") - F.col("fee_share") - F.col("product_cost")).cast(MONEY).alias("profit"),
-        )
+    return line_profits(_landed(spark, tables_dir)).select(
+        "store", "channel_id", "order_id", "listing_id", "quantity", "revenue", "fee_share", "product_cost", "profit"
     )
 
 
@@ -198,6 +190,13 @@ def by_month(rows: DataFrame, amount: str) -> DataFrame:
     return rows.select("store", F.trunc("metric_date", "MM").alias("month"), F.col(amount).alias("amount"))
 
 
+def monthly_overheads(L: Landed, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Per store and month: ``ad_cost``, and ``operating_costs`` billed from start to end."""
+    return month_totals(
+        ("ad_cost", by_month(ad_metrics_view(L), "cost")), ("operating_costs", by_month(monthly_view(L, start, end), "amount"))
+    )
+
+
 def monthly_store_totals(
     spark: SparkSession, tables_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
@@ -208,11 +207,8 @@ def monthly_store_totals(
     sales = F.struct(utc_month("created_at"), "buyer_paid", F.lit(0)).cast(entry)
     fees = F.when(F.col("n_fees") > 0, F.struct(F.trunc("fee_date", "MM"), F.lit(0), "fees").cast(entry))
     orders = order_facts(L).select("store", F.inline(F.array_compact(F.array(sales, fees)))).where("month is not null")
-    others = month_totals(
-        ("ad_cost", by_month(ad_metrics_view(L), "cost")), ("operating_costs", by_month(monthly_view(L, start, end), "amount"))
-    )
     names = ("sales", "fees", "ad_cost", "operating_costs")
-    rows = orders.unionByName(others, allowMissingColumns=True)
+    rows = orders.unionByName(monthly_overheads(L, start, end), allowMissingColumns=True)
     return rows.groupBy("store", "month").agg(*[F.coalesce(F.sum(n), F.lit(0)).cast(MONEY).alias(n) for n in names])
 
 
