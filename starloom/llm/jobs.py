@@ -25,9 +25,9 @@ def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words each document gives to a mix of the sources weighted 5, 2, 1 in turn."""
+    """How many words each document gives to a mix of the sources weighted 5, 2, 1 in turn, and in which shards."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    return mix_sources(docs).select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken")
+    return mix_sources(docs).select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "mix.draws")
 
 
 def token_packing(spark: SparkSession, tables_dir: str) -> DataFrame:

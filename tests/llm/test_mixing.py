@@ -55,6 +55,20 @@ def test_documents_and_sources(spark):
     assert sum(len(r.text.split()) for r in out.collect()) == taken
 
 
+def test_shards_draw_every_source_alike(spark):
+    # Made-up documents with one word each, so that every block that is taken shows up in one shard.
+    df = spark.createDataFrame([(i, "w", "ab"[i % 2], 0) for i in range(4000)], SCHEMA)
+    draws = mix_sources(df, blocks=64, shards=4, whole=True).select("doc_id", "source", F.explode("mix.draws").alias("draw"))
+    block = F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(64)).alias("block")
+    drawn = [(r.source, r.block, r.draw.shard) for r in draws.select("source", block, "draw").collect()]
+    shards_of = defaultdict(set)
+    for source, number, shard in drawn:
+        shards_of[source, number].add(shard)
+    assert all(1 <= len(shards) <= 2 for shards in shards_of.values())
+    sizes = [sum(shard == k for *_, shard in drawn) for k in range(4)]
+    assert sum(sizes) == len(drawn) and max(sizes) < 1.3 * min(sizes)
+
+
 def test_mixed_texts_are_whole(spark):
     # Made-up documents in few blocks, so that the last block of a source holds many.
     rows = [(i, f"text  {i}\n" + "w " * (i % 50), "abc"[i % 3], 0) for i in range(600)]
