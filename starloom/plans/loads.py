@@ -47,6 +47,8 @@ UPDATABLE = {
     "operating_costs": ["amount"],
 }
 
+# Marks a warehouse from which customers were erased.
+ERASED = "customers-erased"
 ORDER_AUDIT = ["sales_orders", "customers", "order_items", "listings"]
 
 
@@ -181,6 +183,16 @@ def order_months(txn: Txn, orders: DataFrame, stores: list[str]) -> DataFrame:
     return written(months, "order-months")
 
 
+def without_erased(txn: Txn, customers: DataFrame, orders: DataFrame, stores: list[str]) -> DataFrame:
+    """A batch's customers without those whose orders are all stored under the unknown buyer, as an erasure leaves them."""
+    if txn.wh.mark(ERASED) is None:
+        return customers
+    unknown = txn.read("sales_orders", stores).where("customer_id = 0").select(*STAR_KEYS["sales_orders"])
+    own = orders.join(unknown, STAR_KEYS["sales_orders"], "left_anti").select("store", "customer_id").distinct()
+    same = [customers[key].eqNullSafe(own[key]) for key in STAR_KEYS["customers"]]
+    return customers.join(own, same, "left_semi")
+
+
 def order_table_rows(
     txn: Txn, prepared: list[Prepared], tables: set[str] | None = None
 ) -> dict[str, tuple[DataFrame, list]]:
@@ -203,6 +215,8 @@ def order_table_rows(
     rows = {}
     for table in wanted & {"customers", "listings"}:
         combined = reduce(lambda a, b, t=table: upsert(a, b, STAR_KEYS[t], UPDATABLE[t]), [b[table] for b in bundles])
+        if table == "customers":
+            combined = without_erased(txn, combined, stacked("sales_orders"), stores)
         rows[table] = upserted_rows(txn, table, combined, stores), stores
     if wanted <= set(rows):
         return rows

@@ -39,17 +39,17 @@ def _landed(spark: SparkSession, tables_dir: str, share: bool = False) -> Landed
     return Landed(spark, tables_dir, share=share)
 
 
-def listing_costs(L: Landed) -> DataFrame:
-    """Each listing's normalised SKU and its product's unit cost, as a full refresh leaves it.
+def listing_costs(L: Landed, *columns: str) -> DataFrame:
+    """Each listing's normalised SKU and its product's unit cost, as a full refresh leaves it, beside some of its columns.
 
     Every usable SKU of a listing is a product; a product that no cost list prices costs 0. Listings without a usable
     SKU have no product, so their cost is null.
     """
-    listings = listings_view(L).select("store", "channel_id", "listing_id", normalize_sku("sku").alias("product_sku"))
+    listings = listings_view(L).select("store", "channel_id", "listing_id", *columns, normalize_sku("sku").alias("product_sku"))
     costs = prod.merge_cost_sources(L.table("cost_lists")).select("store", F.col("sku").alias("product_sku"), "cost")
     usable = (F.col("product_sku") != "") & (F.lower("product_sku") != "nan")
     return listings.join(costs, ["store", "product_sku"], "left").select(
-        "store", "channel_id", "listing_id", "product_sku",
+        "store", "channel_id", "listing_id", *columns, "product_sku",
         F.when(usable, money(F.coalesce("cost", F.lit(0)))).alias("unit_cost"),
     )
 

@@ -76,6 +76,8 @@ class Warehouse:
     after_stop: bool = False
     _state: State | None = field(default=None, repr=False)
     _number: int = field(default=-1, repr=False)
+    # Version folders that this object wrote.
+    _made: set[str] = field(default_factory=set, repr=False)
 
     # -- published state --------------------------------------------------
     def _published(self, number: int | None = None) -> str:
@@ -136,6 +138,7 @@ class Warehouse:
             rows = rows.hint("rebalance", F.col("store"), F.col("month"))
         path = f"{self.root}/{table}/v={version}"
         rows.write.mode("errorifexists").partitionBy("store", "month").parquet(path)
+        self._made.add(path)
         # Only the partition values are read back: one row per part reaches the driver.
         found = self.spark.read.schema("store string, month string").parquet(path).distinct().collect()
         return Staged(table, version, as_parts(touched), as_parts([tuple(r) for r in found]))
@@ -147,6 +150,23 @@ class Warehouse:
         empty.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{table}/v={version}")
         return Staged(table, version, [(NO_STORE, WHOLE)], [(NO_STORE, WHOLE)])
 
+    def remove_replaced(self, table: str) -> list[str]:
+        """Remove version folders of ``table`` that no part uses any more, if this object wrote them; returns the others.
+
+        Readers that still hold the state before the last ``publish`` fail afterwards.
+        """
+        root = f"{self.root}/{table}"
+        current = {f"{root}/v={version}" for (name, *_), version in self.state().items() if name == table}
+        if not current:
+            return []
+        # Only the partition values are read: one row per version reaches the driver.
+        held = self.spark.read.schema("v string").option("basePath", root).parquet(root).distinct().collect()
+        replaced = {f"{root}/v={r['v']}" for r in held} - current
+        for folder in sorted(replaced & self._made):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        return sorted(replaced - self._made)
+
     def has_table(self, table: str) -> bool:
         return any(name == table for name, *_ in self.state())
 
