@@ -7,7 +7,9 @@ one of their first pairs; sets that are not alike hardly ever do. Within such a
 regions; documents near the border, by the triangle inequality, join both; and the regions split on until they are
 small and every pair in them is compared.
 
-Regions with documents in common are joined as one. A region that is too large for a task is joined in pairs of parts.
+Near copies share many first pairs, so their regions hold nearly the same documents. Regions with the same smallest
+document become one, which leaves few of them to each document; that step is not repeated, so unrelated texts don't chain
+together through the notices that they quote. A region that is too large for a task is joined in pairs of parts.
 """
 
 from __future__ import annotations
@@ -121,19 +123,19 @@ class Region:
 
 
 def join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between different groups within each region; ``members``: region, doc_id, group."""
-    sizes = members.groupBy("region").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"), F.countDistinct("group").alias("groups"))
+    """Links (``a``, ``b``) that connect the linked documents of each region; ``members``: region, doc_id."""
+    sizes = members.groupBy("region").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), "parts")
     cells = (
-        members.join(sizes.where("groups > 1").drop("groups"), "region")
+        members.join(sizes, "region")
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("region", "doc_id", "group", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .select("region", "doc_id", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
 
     def link(region: pd.DataFrame) -> pd.DataFrame:
         ids = region["doc_id"].to_numpy()
-        joined = Region(list(region["hashes"]), region["group"].to_numpy(), percent)
+        joined = Region(list(region["hashes"]), np.arange(len(ids)), percent)
         joined.join(np.arange(len(ids)))
         return pd.DataFrame([(ids[a], ids[b]) for a, b in joined.links], columns=["a", "b"], dtype="int64")
 
@@ -185,11 +187,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
         source.join(needed, "doc_id", "left_semi").mapInPandas(whole, "doc_id long, hashes array<long>"), "sets"
     ).dropDuplicates(["doc_id"])
 
-    # Regions that have documents in common are joined as one, so that each set travels once.
-    leaders = members.groupBy("region").agg(F.min("doc_id").alias("b"))
-    touching = components(members.join(leaders, "region").select(F.col("doc_id").alias("a"), "b"))
-    regions = touching.select(F.col("component").alias("region"), F.col("node").alias("doc_id"), F.col("node").alias("group"))
-    links = join_regions(regions, sets, percent)
+    leaders = members.groupBy("region").agg(F.min("doc_id").alias("leader"))
+    regions = members.join(leaders, "region").select(F.col("leader").alias("region"), "doc_id").distinct()
+    links = join_regions(written(regions, "led-regions"), sets, percent)
     final = components(links).select(F.col("node").alias("first_id"), "component")
     found = single.join(final, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component"))
     rows = sized.select("doc_id", "n_shingles", F.coalesce("digest", F.lit(b"")).alias("digest"))

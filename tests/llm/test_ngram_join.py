@@ -52,6 +52,22 @@ def test_matches_all_pairs(spark, monkeypatch, part_rows):
     assert sorted(tuple(r) for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()) == plain(rows)
 
 
+def test_shared_notices_do_not_chain_texts_together(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "ORDER_SAMPLE", 20)
+    rng = random.Random(5)
+    notices = [[f"n{n}w{k}" for k in range(25)] for n in range(60)]
+    texts = [
+        " ".join(rng.choice(notices) + [f"own{i}w{k}" for k in range(20)] + rng.choice(notices) + rng.choice(notices))
+        for i in range(600)
+    ]
+    rows = [(i, t, 1, "x") for i, t in enumerate([*texts, *(t + " more" for t in texts[:20])])]
+    seen, join = [], ngram_join.join_regions
+    monkeypatch.setattr(ngram_join, "join_regions", lambda members, *rest: seen.append(members) or join(members, *rest))
+    found = sorted(tuple(r) for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert found == plain(rows)
+    assert 2 <= max(r["count"] for r in seen[0].groupBy("region").count().collect()) < 0.25 * len(rows)
+
+
 def test_regions_lose_no_link():
     rng = np.random.default_rng(6)
     base = rng.integers(0, 5000, (4, 80))
