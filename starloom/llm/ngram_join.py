@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.common import bounded_sample, salted_join, texts, written
@@ -165,31 +165,31 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
             digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "digest": digests, "firsts": firsts})
 
-    sized = written(
-        source.mapInPandas(prefixes, "doc_id long, n_shingles long, digest binary, firsts array<long>"), "first-pairs"
-    )
+    # Computed twice, since the pairs take more room on disk than the texts' second reading costs.
+    paired = source.mapInPandas(prefixes, "doc_id long, n_shingles long, digest binary, firsts array<long>")
+    sized = written(paired.drop("firsts"), "set-sizes")
     # Equal sets are one from here on, under their smallest id.
     single = sized.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    chosen = single.select("digest", F.col("first_id").alias("doc_id")).hint("shuffle_hash")
-    firsts = sized.select("doc_id", "digest", "firsts").join(chosen, ["doc_id", "digest"], "left_semi")
-    entries = firsts.select("doc_id", F.explode("firsts").alias("region"))
-    # A repeated row has the same id, so it does not make a region shared.
-    shared = entries.groupBy("region").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    shared = shared.where("least < most").select("region")
-    members = written(entries.join(shared, "region"), "regions")
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("doc_id"))
+    firsts = paired.where("digest is not null").withColumn("place", place).where("place = 1")
+    # One shuffle and sort of the pairs gives each region's smallest document, its leader.
+    leader = F.min("doc_id").over(Window.partitionBy("region").orderBy("doc_id"))
+    entries = firsts.select("doc_id", F.explode("firsts").alias("region")).withColumn("leader", leader)
+    followers = written(
+        entries.where("leader < doc_id").select(F.col("leader").alias("region"), "doc_id").distinct(), "regions"
+    )
+    regions = followers.union(followers.select("region", "region").distinct())
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "hashes": [shingles(t, words).view(np.int64) for t in batch["text"]]})
 
-    needed = members.select("doc_id").distinct().hint("shuffle_hash")
+    needed = regions.select("doc_id").distinct().hint("shuffle_hash")
     sets = written(
         source.join(needed, "doc_id", "left_semi").mapInPandas(whole, "doc_id long, hashes array<long>"), "sets"
     ).dropDuplicates(["doc_id"])
 
-    leaders = members.groupBy("region").agg(F.min("doc_id").alias("leader"))
-    regions = members.join(leaders, "region").select(F.col("leader").alias("region"), "doc_id").distinct()
-    links = join_regions(written(regions, "led-regions"), sets, percent)
+    links = join_regions(regions, sets, percent)
     final = components(links).select(F.col("node").alias("first_id"), "component")
     found = single.join(final, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component"))
     rows = sized.select("doc_id", "n_shingles", F.coalesce("digest", F.lit(b"")).alias("digest"))
