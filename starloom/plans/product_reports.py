@@ -20,7 +20,7 @@ from starloom.plans.order_facts import order_facts, sold_lines
 from starloom.plans.order_jobs import listings_view
 from starloom.plans.report_jobs import line_profits, listing_costs, monthly_overheads
 from starloom.schemas import MONEY
-from starloom.session import ensure_utc
+from starloom.session import ensure_utc, written
 from starloom.sources.ads import SHOPEE_PREFIX
 from starloom.sources.landed import Landed
 
@@ -177,9 +177,11 @@ def demand_forecast(spark: SparkSession, tables_dir: str, as_of: str = FORECAST_
 
     A forecast is a weighted sum of the product's mean sales over several spans. The weights are fitted by least
     squares on the last months before ``as_of``, each seen from the months before it; Spark sums the equations over all
-    products, and only those few sums reach the driver. No sale from ``as_of`` on is read.
+    products, and only those few sums reach the driver. No sale from ``as_of`` on is read. The monthly units are written
+    once, since the first month, the weights and the forecasts are all taken from them.
     """
-    units = monthly_product_sales(_landed(spark, tables_dir), before=as_of).select("store", "product_id", "month", "units")
+    sales = monthly_product_sales(_landed(spark, tables_dir), before=as_of)
+    units = written(sales.select("store", "product_id", "month", "units"), "monthly-units")
     first = units.agg(F.min("month")).first()[0]
     columns = "store string, product_id string, month date, units_forecast double"
     if first is None:

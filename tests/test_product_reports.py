@@ -100,3 +100,8 @@ def test_empty_tables(spark):
         product_reports.suggest_skus, product_reports.demand_forecast,
     ):
         assert job(spark, folder).isEmpty()
+
+
+def test_forecast_reads_orders_once(spark):
+    forecast = product_reports.demand_forecast(spark, write_tables(spark, tables()))
+    assert not [f for f in forecast.inputFiles() if "ml_order_records" in f]
