@@ -236,7 +236,7 @@ def similar_word_sets(sets: DataFrame, least: float = LEAST_SIMILARITY) -> DataF
     """Pairs of an ``asked`` and a ``known`` word set of one store whose common words are at least ``least`` of all words.
 
     Words are ordered from rare to common. Two sets that are alike enough share a word among the first few of both, so
-    only sets that meet there are compared.
+    only sets that meet there are compared, each pair at the rarest word that it shares.
     """
     entries = sets.select("store", "words", "asked", "known", F.explode("words").alias("word"))
     often = entries.groupBy("store", "word").agg(F.count("*").alias("n"))
@@ -244,31 +244,42 @@ def similar_word_sets(sets: DataFrame, least: float = LEAST_SIMILARITY) -> DataF
         F.sort_array(F.collect_list(F.struct("n", "word"))).alias("ranked")
     )
     first = F.slice("ranked", 1, (F.size("words") - F.ceil(F.size("words") * F.lit(least)) + 1).cast("int"))
-    heads = ranked.select("store", "words", "asked", "known", F.explode(F.transform(first, lambda r: r["word"])).alias("word"))
-    asked = heads.where("asked").select("store", "word", F.col("words").alias("asked_words"))
-    known = heads.where("known").select("store", "word", F.col("words").alias("known_words"))
+    heads = ranked.withColumn("head", F.transform(first, lambda r: r["word"])).withColumn("word", F.explode("head"))
+
+    def side(name: str) -> DataFrame:
+        return heads.where(name).select("store", "word", F.col("words").alias(f"{name}_words"), F.col("head").alias(f"{name}_head"))
+
+    n_asked, n_known = F.size("asked_words"), F.size("known_words")
+    pairs = (
+        side("asked").join(side("known"), ["store", "word"])
+        .where((n_asked >= n_known * F.lit(least)) & (n_known >= n_asked * F.lit(least)))
+        .where(F.array_intersect("asked_head", "known_head")[0] == F.col("word"))
+    )
     shared = F.size(F.array_intersect("asked_words", "known_words"))
-    pairs = asked.join(known, ["store", "word"]).select("store", "asked_words", "known_words").distinct()
-    similarity = shared / (F.size("asked_words") + F.size("known_words") - shared)
-    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= least)
+    similarity = shared / (n_asked + n_known - shared)
+    return pairs.select("store", "asked_words", "known_words", similarity.alias("similarity")).where(F.col("similarity") >= least)
 
 
 def suggest_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every listing without a usable SKU: the product of the same store with the most similar title, if any is close.
 
     Titles are compared by their different words; equal word sets are compared once, whatever the number of listings.
-    Of equally similar products the first by code points is suggested, and ``n_equal`` says how many there are.
+    Of equally similar products the first by code points is suggested, and ``n_equal`` says how many there are. Nothing is
+    more similar than equal words, so only sets of words that no product has are compared with others.
     """
     L = _landed(spark, tables_dir)
     sku = normalize_sku("sku")
     listings = listings_view(L).select(
         *LISTING, "title", sku.alias("product_id"), ((sku != "") & (F.lower(sku) != "nan")).alias("known"), title_words("title").alias("words")
     )
-    listings = listings.withColumn("known", F.coalesce("known", F.lit(False)))
+    listings = written(listings.withColumn("known", F.coalesce("known", F.lit(False))), "listing-words")
     sets = listings.where(F.size("words") > 0).groupBy("store", "words").agg(
         F.max("known").alias("known"), F.max(~F.col("known")).alias("asked")
     )
-    pairs = similar_word_sets(sets)
+    equal = sets.where("asked and known").select(
+        "store", F.col("words").alias("asked_words"), F.col("words").alias("known_words"), F.lit(1.0).alias("similarity")
+    )
+    pairs = similar_word_sets(sets.withColumn("asked", F.expr("asked and not known"))).unionByName(equal)
     best = F.max("similarity").over(Window.partitionBy("store", "asked_words"))
     nearest = pairs.withColumn("best", best).where("similarity = best")
     products = listings.where("known").select("store", F.col("words").alias("known_words"), "product_id").distinct()

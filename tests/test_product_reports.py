@@ -102,6 +102,21 @@ def test_empty_tables(spark):
         assert job(spark, folder).isEmpty()
 
 
+def test_equal_titles_are_not_compared(spark, monkeypatch):
+    compared, similar = [], product_reports.similar_word_sets
+
+    def watched(sets):
+        compared.extend(tuple(r.words) for r in sets.where("asked").collect())
+        return similar(sets)
+
+    monkeypatch.setattr(product_reports, "similar_word_sets", watched)
+    made_up = tables()
+    made_up["ml_order_records"].append(ml_order("4", page_seq=4, items=[ml_line("e", "", "Panela inox preta")]))
+    found = {r.listing_id: tuple(r)[5:] for r in product_reports.suggest_skus(spark, write_tables(spark, made_up)).collect()}
+    assert found == {"c": ("8", 1.0, 1), "d": (None, None, 0), "e": ("8", 0.5, 1)}
+    assert compared == [("inox", "panela", "preta")]
+
+
 def test_forecast_reads_orders_once(spark):
     forecast = product_reports.demand_forecast(spark, write_tables(spark, tables()))
     assert not [f for f in forecast.inputFiles() if "ml_order_records" in f]
