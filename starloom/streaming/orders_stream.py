@@ -51,21 +51,21 @@ def stream_orders(
     landing: dict[str, str],
     side_tables_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
 ) -> None:
     """Process every landed file available now, channel by channel, resuming from the checkpoints.
 
-    ``landing`` maps a streamed table name to its landing folder.
+    ``landing`` maps a streamed table name to its landing folder. Every batch costs a load, so runs over many files that
+    landed together should take more of them at once; None takes all that are there.
     """
     wh.after_stop = True  # a checkpoint has one run at a time, so an unfinished entry is a stopped run's
     for spec, table in STREAMED:
         if table not in landing:
             continue
-        stream = (
-            spark.readStream.schema(landed_schema(table))
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing[table])
-        )
+        files = spark.readStream.schema(landed_schema(table))
+        if max_files_per_trigger is not None:
+            files = files.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = files.parquet(landing[table])
         query = (
             stream.writeStream.foreachBatch(_batch_loader(wh, spec, table, side_tables_dir))
             .option("checkpointLocation", f"{checkpoint_dir}/{table}")
