@@ -38,3 +38,9 @@ def test_first_load_joins_no_lines_or_fees(spark, landed):
     rows = order_table_rows(txn, [prepare_channel(ML, landed)])
     assert "Join" not in plan(rows["order_items"][0]) + plan(rows["order_fees"][0])
     assert {r.month for t in ("order_items", "order_fees") for r in rows[t][0].collect()} == {p[1] for p in rows["sales_orders"][1]}
+
+
+def test_whole_orders_are_not_sorted_before_their_shuffle(landed):
+    steps = plan(ML.prepare(landed)).split("Exchange ")
+    scans = [step for step in steps if "FileScan" in step and "fee_details" in step.split("FileScan")[1]]
+    assert scans and not any(re.search("Sort|WindowGroupLimit", step.split("FileScan")[0]) for step in scans)
