@@ -1,11 +1,12 @@
 """Loads move whole orders once, however large the tables are. All orders are made up for these tests."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from starloom.plans.channels import ML
-from starloom.plans.loads import order_table_rows, prepare_channel
+from starloom.plans.loads import order_table_rows, prepare_channel, stage_channels
 from starloom.plans.warehouse import new_warehouse
 from starloom.session import fresh_dir
 from starloom.sources.landed import Landed
@@ -44,3 +45,21 @@ def test_whole_orders_are_not_sorted_before_their_shuffle(landed):
     steps = plan(ML.prepare(landed)).split("Exchange ")
     scans = [step for step in steps if "FileScan" in step and "fee_details" in step.split("FileScan")[1]]
     assert scans and not any(re.search("Sort|WindowGroupLimit", step.split("FileScan")[0]) for step in scans)
+
+
+def noting(seen):
+    """The channel, which notes the order records that its loads get."""
+
+    def prepare(landed):
+        seen.extend(landed.table("ml_order_records").orderBy("id").collect())
+        return ML.prepare(landed)
+
+    return replace(ML, prepare=prepare)
+
+
+def test_loads_of_fees_move_no_titles(spark, landed):
+    seen, wh = [], new_warehouse(spark, fresh_dir(spark, "star"))
+    txn = wh.begin()
+    stage_channels(txn, [noting(seen)], landed, {"sales_orders", "order_fees"})
+    assert [(line["item"], line["quantity"]) for r in seen for line in r.order_items] == [(None, 1), (None, 1)]
+    assert txn.read("order_fees").count() == 2
