@@ -5,11 +5,11 @@ from dataclasses import replace
 
 import pytest
 
-from starloom.plans.channels import ML
+from starloom.plans.channels import ML, created_within
 from starloom.plans.loads import order_table_rows, prepare_channel, stage_channels
 from starloom.plans.warehouse import new_warehouse
 from starloom.session import fresh_dir
-from starloom.sources.landed import Landed
+from starloom.sources.landed import Landed, as_instant
 
 from tests.landed import fee, ml_line, ml_order, write_tables
 
@@ -63,3 +63,13 @@ def test_loads_of_fees_move_no_titles(spark, landed):
     stage_channels(txn, [noting(seen)], landed, {"sales_orders", "order_fees"})
     assert [(line["item"], line["quantity"]) for r in seen for line in r.order_items] == [(None, 1), (None, 1)]
     assert txn.read("order_fees").count() == 2
+
+
+def test_loads_of_a_period_move_no_content_of_other_orders(spark):
+    # The first order's last record lies outside the period, so neither of its records may load.
+    days = [("1", 1, "2026-04-20"), ("1", 2, "2026-02-20"), ("2", 3, "2026-04-21")]
+    orders = [ml_order(i, page_seq=n, date_created=f"{day}T10:00:00.000-00:00", items=[ml_line("a")]) for i, n, day in days]
+    seen, landed = [], Landed(spark, write_tables(spark, {"ml_order_records": orders}))
+    rows = created_within(noting(seen), as_instant("2026-04-01"), None).prepare(landed).collect()
+    assert sorted((r.page_seq, r.order_items is None) for r in seen) == [(1, False), (2, True), (3, False)]
+    assert [(r.id, len(r.order_items)) for r in rows] == [("2", 1)]
