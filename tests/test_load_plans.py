@@ -7,6 +7,7 @@ import pytest
 
 from starloom.plans.channels import ML, created_within
 from starloom.plans.loads import order_table_rows, prepare_channel, stage_channels
+from starloom.plans.reloads import from_cursors
 from starloom.plans.warehouse import new_warehouse
 from starloom.session import fresh_dir
 from starloom.sources.landed import Landed, as_instant
@@ -73,3 +74,9 @@ def test_loads_of_a_period_move_no_content_of_other_orders(spark):
     rows = created_within(noting(seen), as_instant("2026-04-01"), None).prepare(landed).collect()
     assert sorted((r.page_seq, r.order_items is None) for r in seen) == [(1, False), (2, True), (3, False)]
     assert [(r.id, len(r.order_items)) for r in rows] == [("2", 1)]
+
+
+def test_starts_of_stores_add_no_shuffle(spark, landed):
+    wh = new_warehouse(spark, fresh_dir(spark, "star"))
+    started = from_cursors(wh, "2026-01-01T00:00:00Z", [ML])[0]
+    assert plan(started.prepare(landed)).count("Exchange") == plan(ML.prepare(landed)).count("Exchange")
