@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import iso_date_prefix, utc_date
 from starloom.operators import ml_channel as ml
 from starloom.operators import shopee_channel as shp
+from starloom.operators.star import line_array
 from starloom.plans.channels import ML, SHOPEE
 from starloom.plans.order_jobs import ml_current, shopee_current
 from starloom.schemas import MONEY
@@ -20,11 +19,6 @@ LINE = f"struct<listing_id: string, quantity: bigint, unit_price: {MONEY}, reven
 HEADER = ["channel_id", "customer_id", "created_at", "buyer_paid"]
 
 
-def line_array(elements: Column, values: Callable[[Column], dict[str, Column]]) -> Column:
-    """An order's item elements as lines: listing, quantity and price."""
-    return F.transform(elements, lambda e: F.struct(*[value.alias(name) for name, value in values(e).items()]))
-
-
 def merged_lines(lines: str) -> Column:
     """One line per listing of an order: summed quantity, highest price and summed revenue.
 

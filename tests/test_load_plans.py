@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from starloom.plans.channels import ML, created_within
-from starloom.plans.loads import order_table_rows, prepare_channel, stage_channels
+from starloom.plans.loads import load_channel, order_table_rows, prepare_channel, stage_channels
 from starloom.plans.reloads import from_cursors
 from starloom.plans.warehouse import new_warehouse
 from starloom.session import fresh_dir
@@ -42,6 +42,32 @@ def test_first_load_joins_no_lines_or_fees(spark, landed):
     assert {r.month for t in ("order_items", "order_fees") for r in rows[t][0].collect()} == {p[1] for p in rows["sales_orders"][1]}
 
 
+def test_lines_and_fees_are_dealt_out_by_order(spark, landed):
+    txn = new_warehouse(spark, fresh_dir(spark, "star")).begin()
+    rows = order_table_rows(txn, [prepare_channel(ML, landed)])
+    for table in ("order_items", "order_fees"):
+        above, *below = plan(rows[table][0]).split("Exchange ")
+        assert "Generate" in above and len(below) == 1 and "REBALANCE" in below[0]
+
+
+def test_customers_of_all_channels_are_shuffled_once(spark, landed):
+    wh = new_warehouse(spark, fresh_dir(spark, "star"))
+    load_channel(wh, ML, landed)
+    batches = [prepare_channel(ML, landed), prepare_channel(replace(ML, channel_id=3), landed)]
+    rows, _ = order_table_rows(wh.begin(), batches, {"customers"})["customers"]
+    assert plan(rows).count("Exchange hashpartitioning") == 1 and "Join" not in plan(rows)
+
+
+def test_second_loads_shuffle_no_lines_or_fees_by_order(spark):
+    orders = [ml_order(str(i), page_seq=i, items=[ml_line("a")], fees=[fee("tax", str(i))]) for i in (1, 2)]
+    landed, wh = Landed(spark, write_tables(spark, {"ml_order_records": orders})), new_warehouse(spark, fresh_dir(spark, "star"))
+    load_channel(wh, ML, landed)
+    rows = order_table_rows(wh.begin(), [prepare_channel(ML, landed)])
+    for table in ("order_items", "order_fees"):
+        assert "SortMergeJoin" not in plan(rows[table][0]) and "order_id" not in "".join(re.findall("hashpartitioning.*", plan(rows[table][0])))
+        assert rows[table][0].count() == 2
+
+
 def test_whole_orders_are_not_sorted_before_their_shuffle(landed):
     steps = plan(ML.prepare(landed)).split("Exchange ")
     scans = [step for step in steps if "FileScan" in step and "fee_details" in step.split("FileScan")[1]]
