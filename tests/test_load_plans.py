@@ -68,6 +68,20 @@ def test_second_loads_shuffle_no_lines_or_fees_by_order(spark):
         assert rows[table][0].count() == 2
 
 
+def test_lines_and_fees_stay_in_the_month_of_their_stored_order(spark):
+    wh = new_warehouse(spark, fresh_dir(spark, "star"))
+    for found in ([("1", "2026-02-10", "1")], [("1", "2026-03-10", "5"), ("2", "2026-03-11", "7")]):
+        orders = [
+            ml_order(i, page_seq=n, date_created=f"{day}T10:00:00.000-00:00", items=[ml_line("a")], fees=[fee("tax", amount)])
+            for n, (i, day, amount) in enumerate(found)
+        ]
+        load_channel(wh, ML, Landed(spark, write_tables(spark, {"ml_order_records": orders})))
+    fees = wh.read("order_fees", with_month=True).where("category = 'TAX'").collect()
+    assert sorted((r.order_id, r.month, int(r.amount)) for r in fees) == [("1", "2026-02", 5), ("2", "2026-03", 7)]
+    lines = wh.read("order_items", with_month=True).collect()
+    assert sorted((r.order_id, r.month) for r in lines) == [("1", "2026-02"), ("2", "2026-03")]
+
+
 def test_whole_orders_are_not_sorted_before_their_shuffle(landed):
     steps = plan(ML.prepare(landed)).split("Exchange ")
     scans = [step for step in steps if "FileScan" in step and "fee_details" in step.split("FileScan")[1]]
