@@ -58,6 +58,33 @@ def test_customers_of_all_channels_are_shuffled_once(spark, landed):
     assert plan(rows).count("Exchange hashpartitioning") == 1 and "Join" not in plan(rows)
 
 
+def test_listings_of_all_channels_are_shuffled_once(spark, landed):
+    wh = new_warehouse(spark, fresh_dir(spark, "star"))
+    load_channel(wh, ML, landed)
+    batches = [prepare_channel(ML, landed), prepare_channel(replace(ML, channel_id=3), landed)]
+    rows, _ = order_table_rows(wh.begin(), batches, {"listings"})["listings"]
+    assert plan(rows).count("Exchange hashpartitioning") == 1 and "Join" not in plan(rows)
+    assert [(r.listing_id, r.channel_id) for r in rows.collect()] == [("a", 1)]
+
+
+def test_prepared_orders_keep_no_columns_without_use(landed):
+    assert not {"shipping", "shipping_id", "landed_at"} & set(ML.prepare(landed).columns)
+    scans = re.findall(r"ReadSchema: (.*fee_details.*)", ML.prepare(landed)._jdf.queryExecution().toString())
+    assert not any("shipping" in scan for scan in scans)
+
+
+def test_second_loads_shuffle_stored_orders_only_to_their_months(spark):
+    first, second = (
+        [ml_order(i, page_seq=n, items=[ml_line("a")], status=status) for i in ids] for n, ids, status in ((1, "12", "paid"), (2, "23", "sent"))
+    )
+    wh = new_warehouse(spark, fresh_dir(spark, "star"))
+    load_channel(wh, ML, Landed(spark, write_tables(spark, {"ml_order_records": first})))
+    landed = Landed(spark, write_tables(spark, {"ml_order_records": second}))
+    rows, _ = order_table_rows(wh.begin(), [prepare_channel(ML, landed)])["sales_orders"]
+    assert "SortMergeJoin" not in plan(rows) and "Exchange hashpartitioning" not in plan(rows)
+    assert sorted((r.order_id, r.status) for r in rows.collect()) == [("1", "paid"), ("2", "sent"), ("3", "sent")]
+
+
 def test_second_loads_shuffle_no_lines_or_fees_by_order(spark):
     orders = [ml_order(str(i), page_seq=i, items=[ml_line("a")], fees=[fee("tax", str(i))]) for i in (1, 2)]
     landed, wh = Landed(spark, write_tables(spark, {"ml_order_records": orders})), new_warehouse(spark, fresh_dir(spark, "star"))
